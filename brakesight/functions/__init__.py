@@ -1 +1,5 @@
-"""Column expressions and other small helpers shared by the operators."""
+"""Expressions and other small helpers shared by the operators.
+
+Expressions are SQL text, for ``selectExpr``, ``where`` and ``expr``. One over hundreds of columns takes seconds to
+assemble through the Column API, a JVM call at a time, and milliseconds to parse from a string.
+"""

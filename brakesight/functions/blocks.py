@@ -1,52 +1,44 @@
 """Arrow batches as NumPy blocks, for the steps that are matrix arithmetic inside a task."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# About 70 MB at 170 sensors.
-BLOCK_ROWS = 50_000
 
+def reading_block(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists of doubles as a matrix, with NaN in every gap."""
+    cells = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+    return np.where(np.isinf(cells), np.nan, cells).reshape(len(lists), len(cells) // len(lists))
 
-def reading_block(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """The named double columns as a rows-by-columns matrix, with NaN in every gap."""
-    block = np.empty((batch.num_rows, len(columns)), order="F")
-    for position, name in enumerate(columns):
-        block[:, position] = batch.column(name).to_numpy(zero_copy_only=False)
-    block[np.isinf(block)] = np.nan
-    return block
 
-
-def in_blocks(batches: Iterable[pa.RecordBatch], rows: int = BLOCK_ROWS) -> Iterator[pa.Table]:
-    """Join a task's batches into tables of about ``rows`` rows, holding one at a time."""
-    pending, size = [], 0
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches as tables of ``rows`` rows, the last one shorter. Only one is held at a time."""
+    pending = None
     for batch in batches:
-        pending.append(batch)
-        size += batch.num_rows
-        if size >= rows:
-            yield pa.Table.from_batches(pending)
-            pending, size = [], 0
-    if size:
-        yield pa.Table.from_batches(pending)
+        arrived = pa.Table.from_batches([batch])
+        pending = arrived if pending is None else pa.concat_tables([pending, arrived])
+        while len(pending) >= rows:
+            yield pending.slice(0, rows)
+            pending = pending.slice(rows)
+    if pending:
+        yield pending
 
 
 def lists_of(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as an Arrow list column."""
+    """The rows of a matrix as a list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def matrix_of(lists: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of lists of ``width`` numbers as a matrix; a null list gives a row of zeros."""
-    matrix = np.zeros((len(lists), width))
-    given = lists.is_valid().to_numpy(zero_copy_only=False)
-    matrix[given] = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-    return matrix
+def packed(array: np.ndarray, starts: Iterable[int]) -> pa.Array:
+    """The runs of an array's rows that begin at ``starts`` as a binary column, which Spark moves unopened."""
+    array = np.ascontiguousarray(array)
+    offsets = (np.append(starts, len(array)) * array[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(array)])
 
 
-def pair_rows(matrices: Mapping[str, np.ndarray]) -> pa.RecordBatch:
-    """The upper triangles of equally large square matrices, diagonal included, as rows keyed by ``a <= b``."""
-    a, b = np.triu_indices(len(next(iter(matrices.values()))))
-    entries = {name: matrix[a, b] for name, matrix in matrices.items()}
-    return pa.record_batch({"a": a.astype(np.int32), "b": b.astype(np.int32), **entries})
+def unpacked(runs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers of some :func:`packed` runs, end to end."""
+    return np.frombuffer(b"".join(runs.to_pylist()), dtype)

@@ -1,34 +1,52 @@
-"""What repair decisions cost."""
+"""Repair decisions, their outcomes and what they cost."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from brakesight.functions.sql_text import literal
+
+# The score from which the fleet inspects a truck: about where an inspection pays at the standard prices.
+REPAIR_THRESHOLD = 0.021
+
+# The decision of a model whose training weights already carry the prices.
+MORE_LIKELY_THAN_NOT = "(score > 0.5D)"
+
+
+def reaches(threshold: float, score: str = "score") -> str:
+    """Whether a score calls for an inspection. The threshold itself does."""
+    return f"({score} >= {literal(float(threshold))})"
+
+
+def outcome_counters(flagged: str) -> dict[str, str]:
+    """Aggregates that count true and false positives and false and true negatives, for a decision and ``label``."""
+    return {
+        "tp": f"count_if({flagged} AND label = 1)",
+        "fp": f"count_if({flagged} AND label = 0)",
+        "fn": f"count_if(NOT {flagged} AND label = 1)",
+        "tn": f"count_if(NOT {flagged} AND label = 0)",
+    }
 
 
 @dataclass(frozen=True)
 class Prices:
-    """Dollars per outcome, as numbers or as columns. A sound truck that is left alone costs nothing."""
+    """Dollars per outcome, as numbers or as names of columns. A sound truck that is left alone costs nothing."""
 
-    caught_fault: int | Column = 25
-    needless_inspection: int | Column = 10
-    missed_fault: int | Column = 500
+    caught_fault: int | str = 25
+    needless_inspection: int | str = 10
+    missed_fault: int | str = 500
 
     @property
     def positive_weight(self) -> float:
         """How many sound readouts one faulty readout outweighs in training."""
         return self.missed_fault / self.needless_inspection
 
-    def total(self) -> Column:
-        """The cost of a row of outcome counts ``tp``, ``fp`` and ``fn``."""
-        inspections = F.col("tp") * self.caught_fault + F.col("fp") * self.needless_inspection
-        return inspections + F.col("fn") * self.missed_fault
+    def total(self, tp: str = "tp", fp: str = "fp", fn: str = "fn") -> str:
+        """The cost of so many outcomes of each kind."""
+        return f"({self.caught_fault} * ({tp}) + {self.needless_inspection} * ({fp}) + {self.missed_fault} * ({fn}))"
 
-    def of_decision(self, label: Column, flagged: Column) -> Column:
-        """The cost of one decision."""
-        inspected = F.when(label == 1, self.caught_fault).otherwise(self.needless_inspection)
-        left_alone = F.when(label == 1, self.missed_fault).otherwise(0)
-        return F.when(flagged, inspected).otherwise(left_alone).cast("bigint")
+    def of_decision(self, flagged: str) -> str:
+        """The cost of one decision on a row with a ``label``."""
+        inspected = f"if(label = 1, {self.caught_fault}, {self.needless_inspection})"
+        return f"bigint(if({flagged}, {inspected}, if(label = 1, {self.missed_fault}, 0)))"
 
 
 STANDARD_PRICES = Prices()

@@ -1,26 +1,30 @@
 """Values as reports show them."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def money_label(dollars: str) -> str:
+    """Whole thousands, cut towards zero: 58900 gives '$58k' and -3900 gives '$-3k'.
 
-def money_label(dollars: Column) -> Column:
-    """Whole thousands, cut towards zero: 58900 gives '$58k' and -3900 gives '$-3k'."""
-    thousands = dollars / 1000
-    whole = (thousands - thousands % 1).try_cast("decimal(38,0)")
-    return F.concat(F.lit("$"), whole.cast("string"), F.lit("k"))
+    The amount is first rounded to a millionth, so that a fitted 8000 that came out as 7999.9999999999 gives '$8k'.
+    """
+    thousands = f"(round({dollars}, 6) / 1000)"
+    return f"concat('$', string(try_cast({thousands} - {thousands} % 1 AS decimal(38, 0))), 'k')"
 
 
-def cardinality_grade(n_distinct: Column) -> Column:
+def cardinality_grade(n_distinct: str) -> str:
     """'high' above 100 different values, 'medium' above 10, else 'low'."""
-    return F.when(n_distinct > 100, "high").when(n_distinct > 10, "medium").otherwise("low")
+    return f"CASE WHEN {n_distinct} > 100 THEN 'high' WHEN {n_distinct} > 10 THEN 'medium' ELSE 'low' END"
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def percentage(part: str, whole: str) -> str:
     """``part`` as a percentage of ``whole``; null if that is 0."""
-    return F.try_divide(100.0 * part, whole)
+    return f"try_divide(100D * ({part}), {whole})"
 
 
-def month_start(time: Column | str) -> Column:
+def ratio_or_zero(part: str, whole: str) -> str:
+    """``part`` over ``whole``; 0 if that is 0."""
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
+
+
+def month_start(time: str) -> str:
     """The first day of a timestamp's calendar month."""
-    return F.trunc(F.to_date(time), "month")
+    return f"trunc(date({time}), 'month')"

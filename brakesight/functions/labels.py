@@ -1,28 +1,29 @@
 """From a readout's class text to its 0/1 label."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brakesight.functions.sql_text import literal, one_of, quoted
 from brakesight.functions.values import MISSING_TOKENS
 
 POSITIVE_CLASS = "pos"
 
 
-def is_labelled(column: str = "class") -> Column:
+def is_labelled(column: str = "class") -> str:
     """Whether a class is given at all."""
-    return F.col(column).isNotNull() & ~F.col(column).isin(*MISSING_TOKENS)
+    return f"({quoted(column)} IS NOT NULL AND NOT {one_of(quoted(column), MISSING_TOKENS)})"
 
 
-def label_of(column: str = "class", positive: str = POSITIVE_CLASS) -> Column:
+def label_of(column: str = "class", positive: str = POSITIVE_CLASS) -> str:
     """1 for exactly the positive class, 0 for any other class, null without a class."""
-    return F.when(is_labelled(column), (F.col(column) == positive).cast("int"))
+    return f"if({is_labelled(column)}, int({quoted(column)} = {literal(positive)}), NULL)"
 
 
 def labelled(rows: DataFrame, column: str = "class", positive: str = POSITIVE_CLASS) -> DataFrame:
     """The rows that have a class, with their ``label`` added."""
-    return rows.where(is_labelled(column)).withColumn("label", label_of(column, positive))
+    return rows.where(is_labelled(column)).withColumn("label", F.expr(label_of(column, positive)))
 
 
-def label_weight(positive_weight: float) -> Column:
+def label_weight(positive_weight: float) -> str:
     """A row's weight in training: ``positive_weight`` for label 1, else 1."""
-    return F.when(F.col("label") == 1, float(positive_weight)).otherwise(1.0)
+    return f"if(label = 1, {literal(float(positive_weight))}, 1D)"

@@ -1,14 +1,15 @@
-"""Wide expressions written as SQL text.
-
-An expression over hundreds of columns takes seconds to assemble through the Column API, one JVM call at a time,
-and milliseconds to parse from a single string.
-"""
+"""Names, constants and windows as Spark SQL text."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever dots or spaces it holds."""
@@ -16,21 +17,38 @@ def quoted(name: str) -> str:
 
 
 def literal(value: str | int | float | None) -> str:
-    """A Python value as a SQL literal: string, bigint, or a double with every bit kept."""
+    """A Python value as a constant. A float becomes a double with every bit kept."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, int):
-        return f"{value}L"
-    return f"double('{float(value)!r}')"
+        return str(value)
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def one_of(expression: str, values: Iterable[str | int | float]) -> str:
+    """Whether the expression equals one of the constants."""
+    return f"({expression} IN ({', '.join(map(literal, values))}))"
+
+
+def array_of(expressions: Iterable[str], element_type: str = "double") -> str:
+    """An array that has its element type even when it is empty."""
+    return f"CAST(array({', '.join(expressions)}) AS array<{element_type}>)"
+
+
+def lookup(values: Iterable, index: str, element_type: str = "double") -> str:
+    """``values[index]`` for a zero-based index; the values are a constant of the plan."""
+    return f"{array_of(map(literal, values), element_type)}[{index}]"
 
 
-def array_of(expressions: Iterable[str], element_type: str) -> Column:
-    """An array of SQL expressions, which has its element type even when it is empty."""
-    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<{element_type}>)")
+def over(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """A window over the groups of the ``by`` columns. ``order`` holds sort terms such as 'score DESC'."""
+    partition = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
+    ordering = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER ({partition} {ordering} {frame})"
 
 
-def lookup(values: Sequence, index: str, element_type: str = "double") -> Column:
-    """``values[index]`` for a zero-based index column; the values are a constant of the plan."""
-    return array_of(map(literal, values), element_type)[F.col(index)]
+def exprs(**expressions: str) -> list[Column]:
+    """Named expressions as columns, for ``select`` and ``agg``."""
+    return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]

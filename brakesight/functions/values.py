@@ -1,12 +1,8 @@
 """What counts as missing, and what counts as a number."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from brakesight.functions.sql_text import literal, quoted
+from brakesight.functions.sql_text import literal, one_of
 
 # Whole-cell texts that stand for a missing value in stored tables. Case matters.
 MISSING_TOKENS = ("", "na", "NA")
@@ -39,37 +35,36 @@ CSV_MISSING_TOKENS = (
 NUMBER_PATTERN = r"\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:infinity|inf))\s*+\z"
 
 
-def present_text(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+def present_text(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     """The text itself, or null where it stands for a missing value."""
-    return F.when(~text.isin(*tokens), text)
+    return f"if({one_of(text, tokens)}, NULL, {text})"
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> str:
     """Whether the whole text spells a number."""
-    return text.rlike(NUMBER_PATTERN)
+    return f"({text} RLIKE {literal(NUMBER_PATTERN)})"
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> str:
     """The number that the text spells, or null. Never NaN, and never an error."""
-    return F.when(is_number(text), text.try_cast("double"))
+    return f"if({is_number(text)}, try_cast({text} AS double), NULL)"
 
 
-def reading(value: Column) -> Column:
-    """A finite value, or null: NaN and the infinities are gaps, not readings."""
-    return F.when(F.abs(value) < math.inf, value)
+def reading(value: str, otherwise: str = "NULL") -> str:
+    """A finite value, else ``otherwise``: NaN and the infinities are gaps, not readings."""
+    return f"if(abs({value}) < double('inf'), {value}, {otherwise})"
 
 
-def reading_sql(column: str, otherwise: float | None = None) -> str:
-    """SQL text for a column's reading as a double, with ``otherwise`` in its gaps."""
-    value = f"double({quoted(column)})"
-    return f"if(abs({value}) < double('inf'), {value}, {literal(otherwise)})"
+def count_in(array: str, condition: str) -> str:
+    """The number of an array's elements that meet a condition on ``item``."""
+    return f"size(filter({array}, item -> {condition}))"
 
 
-def round_to_bits(value: Column, bits: int) -> Column:
+def round_to_bits(value: str, bits: int) -> str:
     """Round to ``bits`` significant binary digits, by Veltkamp's splitting.
 
     The result never decreases as the value grows, so it names a bin on a logarithmic scale. It needs no knowledge
     of the data's range and costs three arithmetic operations.
     """
-    scaled = value * float(2 ** (53 - bits) + 1)
-    return F.when(F.abs(scaled) < math.inf, scaled - (scaled - value)).otherwise(scaled)
+    scaled = f"({value} * {literal(float(2 ** (53 - bits) + 1))})"
+    return f"if(abs({scaled}) < double('inf'), {scaled} - ({scaled} - {value}), {scaled})"

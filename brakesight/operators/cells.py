@@ -4,49 +4,73 @@ Statistics of many columns are one grouped aggregate over cells. The cells are n
 straight into the partial aggregate of the task that reads them. The plan stays small enough for code generation,
 which one aggregate per column and statistic does not. Columns are named by their zero-based ``column_no`` until
 the result is small.
+
+The table is scanned in strips of a few columns. From Parquet that reads the same bytes as one wide scan, but each
+scan stays vectorised, and each task's hash table stays in the processor's cache. Store or checkpoint a frame that
+is costly to compute before passing it in.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brakesight.functions.sql_text import array_of, lookup, quoted
 from brakesight.functions.values import present_text, reading
 from brakesight.sources.tables import small_frame
 
-
-def as_doubles(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, then the named columns as doubles."""
-    return rows.selectExpr(*map(quoted, keep), *[f"double({quoted(name)}) AS {quoted(name)}" for name in columns])
+_STRIP_COLUMNS = 24
 
 
-def value_array(columns: Sequence[str], element_type: str = "double") -> Column:
+def value_array(columns: Sequence[str], element_type: str = "double") -> str:
     """The named columns of a row as one array."""
-    return array_of((f"{element_type}({quoted(name)})" for name in columns), element_type)
+    return array_of((f"CAST({quoted(name)} AS {element_type})" for name in columns), element_type)
+
+
+def as_arrays(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and the named numeric columns as the array ``cells``."""
+    return rows.selectExpr(*map(quoted, keep), f"{value_array(columns)} AS cells")
+
+
+def column_strips(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), element_type: str = "double"
+) -> DataFrame:
+    """Per row and strip: the ``keep`` columns, the number of the strip's ``first_column``, and its ``cells``."""
+    n_strips = max(math.ceil(len(columns) / _STRIP_COLUMNS), 1)
+    edges = [len(columns) * strip // n_strips for strip in range(n_strips + 1)]
+    strips = [
+        rows.selectExpr(
+            *map(quoted, keep), f"{start} AS first_column", f"{value_array(columns[start:end], element_type)} AS cells"
+        )
+        for start, end in zip(edges, edges[1:], strict=False)
+    ]
+    return reduce(DataFrame.union, strips)
 
 
-def _cells(rows: DataFrame, values: Column, keep: Sequence[str]) -> DataFrame:
-    return rows.select(*keep, values.alias("_values")).select(*keep, F.posexplode("_values").alias("column_no", "value"))
+def _cells(strips: DataFrame, keep: Sequence[str], value: str) -> DataFrame:
+    exploded = strips.selectExpr(*map(quoted, keep), "first_column", "posexplode(cells) AS (place, cell)")
+    return exploded.selectExpr(*map(quoted, keep), "first_column + place AS column_no", f"{value} AS value")
 
 
 def reading_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, ``column_no`` and the ``value`` of numeric columns, null in every gap."""
-    return _cells(rows, value_array(columns), keep).withColumn("value", reading(F.col("value")))
+    return _cells(column_strips(rows, columns, keep), keep, reading("cell"))
 
 
 def text_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, ``column_no`` and the ``value`` of text columns, null where it is missing."""
-    return _cells(rows, value_array(columns, "string"), keep).withColumn("value", present_text(F.col("value")))
+    return _cells(column_strips(rows, columns, keep, "string"), keep, present_text("cell"))
 
 
 def named(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``column_no`` by the name, ``column``."""
-    names = lookup(columns, "column_no", "string")
-    return rows.withColumn("column_no", names).withColumnRenamed("column_no", "column")
+    name = f"{lookup(columns, 'column_no', 'string')} AS column"
+    return rows.selectExpr(*[name if field == "column_no" else quoted(field) for field in rows.columns])
 
 
 def one_row_per_column(figures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Name the figures of each ``column_no``; a column without any gets a row of nulls, with ``counts`` at 0."""
+    """Name the figures, one row per ``column_no``; a column without any gets nulls, and ``counts`` of 0."""
     names = small_frame(figures.sparkSession, enumerate(columns), "column_no int, column string")
     return names.join(F.broadcast(figures), "column_no", "left").drop("column_no").fillna(0, list(counts))

@@ -6,10 +6,11 @@ Each function takes the profiles of the columns to treat and reads only those co
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brakesight.functions.sql_text import array_of, lookup, reading_sql
+from brakesight.functions.sql_text import array_of, exprs, literal, lookup, quoted
+from brakesight.functions.values import reading
 from brakesight.operators.cells import named, reading_cells
 from brakesight.operators.summary import ColumnProfile, names_of
 from brakesight.sources.tables import small_frame
@@ -26,9 +27,9 @@ _FENCE_IQRS = 1.5
 _FENCE_MARGIN = 1e-6
 
 
-def equal_width_bin(value: Column, low: Column, high: Column, n_bins: Column) -> Column:
+def equal_width_bin(value: str, low: str, high: str, n_bins: str | int) -> str:
     """The value's bin, from 0, among ``n_bins`` from ``low`` to ``high``; the last one includes ``high``."""
-    return F.when(low == high, 0).otherwise(F.least(F.floor((value - low) * n_bins / (high - low)), n_bins - 1))
+    return f"if({low} = {high}, 0, least(floor(({value} - {low}) * {n_bins} / ({high} - {low})), {n_bins} - 1))"
 
 
 def automatic_bin_count(profile: ColumnProfile) -> int:
@@ -49,17 +50,21 @@ def histograms(rows: DataFrame, profiles: Sequence[ColumnProfile]) -> DataFrame:
     Empty bins are left out, because one overflow value can stretch a histogram to billions of them.
     """
     columns = names_of(profiles)
-    low = lookup([profile.min_value for profile in profiles], "column_no")
-    high = lookup([profile.max_value for profile in profiles], "column_no")
-    n_bins = lookup([automatic_bin_count(profile) for profile in profiles], "column_no", "bigint")
+    scales = exprs(
+        low=lookup((profile.min_value for profile in profiles), "column_no"),
+        high=lookup((profile.max_value for profile in profiles), "column_no"),
+        n_bins=lookup(map(automatic_bin_count, profiles), "column_no", "bigint"),
+    )
     counted = (
         reading_cells(rows, columns)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_no", equal_width_bin(F.col("value"), low, high, n_bins).alias("bin"))
-        .agg(F.count("*").alias("n_readings"))
+        .where("value IS NOT NULL")
+        .select("*", *scales)
+        .groupBy("column_no", *exprs(bin=equal_width_bin("value", "low", "high", "n_bins")))
+        .agg(*exprs(n_readings="count(*)"))
+        .select("*", *scales)
+        .selectExpr("column_no", "bin", "n_bins", "low + bin * (high - low) / n_bins AS bin_start", "n_readings")
     )
-    start = (low + F.col("bin") * (high - low) / n_bins).alias("bin_start")
-    return named(counted.select("column_no", "bin", n_bins.alias("n_bins"), start, "n_readings"), columns)
+    return named(counted, columns)
 
 
 def density_curves(rows: DataFrame, profiles: Sequence[ColumnProfile], n_points: int = 200) -> DataFrame:
@@ -69,37 +74,30 @@ def density_curves(rows: DataFrame, profiles: Sequence[ColumnProfile], n_points:
     """
     profiles = [profile for profile in profiles if profile.varies]
     columns = names_of(profiles)
-    n = lookup([profile.n for profile in profiles], "column_no")
-    low = lookup([profile.min_value for profile in profiles], "column_no")
-    step = lookup([(profile.max_value - profile.min_value) / (n_points - 1) for profile in profiles], "column_no")
-    bandwidth = lookup([profile.std * profile.n**-0.2 for profile in profiles], "column_no")
+    n = lookup((profile.n for profile in profiles), "column_no")
+    low = lookup((profile.min_value for profile in profiles), "column_no")
+    step = lookup(((profile.max_value - profile.min_value) / (n_points - 1) for profile in profiles), "column_no")
+    bandwidth = lookup((profile.std * profile.n**-0.2 for profile in profiles), "column_no")
 
-    offset = F.col("value") - low
     clumps = (
         reading_cells(rows, columns)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_no", F.floor(offset / bandwidth * _STEPS_PER_BANDWIDTH))
-        .agg(F.count("*").alias("weight"), F.avg(offset).alias("centre"))
+        .where("value IS NOT NULL")
+        .groupBy("column_no", *exprs(clump=f"floor((value - {low}) / {bandwidth} * {_STEPS_PER_BANDWIDTH})"))
+        .agg(*exprs(weight="count(*)", centre=f"avg(value - {low})"))
     )
-    centre, reach = F.col("centre"), bandwidth * _KERNEL_REACH
-    first = F.greatest(F.floor((centre - reach) / step), F.lit(0)).cast("int")
-    last = F.least(F.ceil((centre + reach) / step), F.lit(n_points - 1)).cast("int")
-    distance = (F.col("idx") * step - centre) / bandwidth
-    heights = (
-        clumps.withColumn("idx", F.explode(F.sequence(first, last)))
-        .groupBy("column_no", "idx")
-        .agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("height"))
+    first = f"int(greatest(floor((centre - {bandwidth} * {_KERNEL_REACH}) / {step}), 0))"
+    last = f"int(least(ceil((centre + {bandwidth} * {_KERNEL_REACH}) / {step}), {n_points - 1}))"
+    kernels = clumps.selectExpr("*", f"explode(sequence({first}, {last})) AS idx").selectExpr(
+        "column_no", "idx", f"weight * exp(-pow((idx * {step} - centre) / {bandwidth}, 2) / 2) AS height"
     )
-    points = [(column_no, idx) for column_no in range(len(columns)) for idx in range(n_points)]
-    grid = small_frame(rows.sparkSession, points, "column_no int, idx int")
-    curves = grid.join(F.broadcast(heights), ["column_no", "idx"], "left").select(
-        "column_no",
-        "idx",
-        (low + F.col("idx") * step).alias("x"),
-        bandwidth.alias("bandwidth"),
-        (F.coalesce("height", F.lit(0.0)) / (n * bandwidth * math.sqrt(math.tau))).alias("density"),
+    points = [(column_no, idx, 0.0) for column_no in range(len(columns)) for idx in range(n_points)]
+    ground = small_frame(rows.sparkSession, points, "column_no int, idx int, height double")
+    curve = exprs(
+        x=f"{low} + idx * {step}",
+        bandwidth=bandwidth,
+        density=f"sum(height) / ({n} * {bandwidth} * {literal(math.sqrt(math.tau))})",
     )
-    return named(curves, columns)
+    return named(kernels.union(ground).groupBy("column_no", "idx").agg(*curve), columns)
 
 
 def fence_outliers(rows: DataFrame, profiles: Sequence[ColumnProfile], source: str) -> DataFrame:
@@ -109,15 +107,15 @@ def fence_outliers(rows: DataFrame, profiles: Sequence[ColumnProfile], source: s
     """
     lows = [profile.q25 - _FENCE_IQRS * (profile.q75 - profile.q25) for profile in profiles]
     highs = [profile.q75 + _FENCE_IQRS * (profile.q75 - profile.q25) for profile in profiles]
-    is_low = F.col("value") < lookup(lows, "column_no") - _FENCE_MARGIN
-    is_high = F.col("value") > lookup(highs, "column_no") + _FENCE_MARGIN
+    is_low = f"value < {lookup((fence - _FENCE_MARGIN for fence in lows), 'column_no')}"
+    is_high = f"value > {lookup((fence + _FENCE_MARGIN for fence in highs), 'column_no')}"
     counts = (
         reading_cells(rows, names_of(profiles), [source])
-        .where(is_low | is_high)
+        .where(f"{is_low} OR {is_high}")
         .groupBy("column_no", source)
-        .agg(F.count_if(is_low).alias("n_low"), F.count_if(is_high).alias("n_high"))
+        .agg(*exprs(n="count(*)", n_low=f"count_if({is_low})"))
         .groupBy("column_no")
-        .agg(F.sum("n_low").alias("n_low"), F.sum("n_high").alias("n_high"), F.count(source).alias("n_sources"))
+        .agg(*exprs(n_low="sum(n_low)", n_high="sum(n - n_low)", n_sources=f"count({quoted(source)})"))
     )
     fences = small_frame(
         rows.sparkSession,
@@ -133,21 +131,15 @@ def pair_grids(rows: DataFrame, pairs: Sequence[tuple[str, str]], n_bins: int =
 
     A grid spans the rows that have both of its readings.
     """
-    both = array_of((f"struct({reading_sql(a)}, {reading_sql(b)})" for a, b in pairs), "struct<a:double,b:double>")
-    points = rows.select(F.posexplode(both).alias("pair_no", "point")).select("pair_no", "point.*").dropna()
-    extents = points.groupBy("pair_no").agg(
-        *[F.min(axis).alias(f"low_{axis}") for axis in "ab"], *[F.max(axis).alias(f"high_{axis}") for axis in "ab"]
-    )
-
-    def cell(axis: str) -> Column:
-        found = equal_width_bin(F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}"), F.lit(n_bins))
-        return found.cast("int").alias(f"bin_{axis}")
-
-    counted = points.join(F.broadcast(extents), "pair_no").groupBy("pair_no", cell("a"), cell("b")).count()
-    return counted.select(
-        lookup([a for a, _ in pairs], "pair_no", "string").alias("column_a"),
-        lookup([b for _, b in pairs], "pair_no", "string").alias("column_b"),
-        "bin_a",
-        "bin_b",
-        F.col("count").alias("n_points"),
+    coordinates = (", ".join(reading(f"double({quoted(name)})") for name in pair) for pair in pairs)
+    both = array_of((f"struct({point})" for point in coordinates), "struct<a: double, b: double>")
+    points = rows.selectExpr(f"posexplode({both}) AS (pair_no, point)").select("pair_no", "point.*").dropna()
+    extents = points.groupBy("pair_no").agg(*exprs(low_a="min(a)", high_a="max(a)", low_b="min(b)", high_b="max(b)"))
+    cell = {f"bin_{axis}": f"int({equal_width_bin(axis, f'low_{axis}', f'high_{axis}', n_bins)})" for axis in "ab"}
+    counted = points.join(F.broadcast(extents), "pair_no").groupBy("pair_no", *exprs(**cell)).count()
+    return counted.selectExpr(
+        f"{lookup((a for a, _ in pairs), 'pair_no', 'string')} AS column_a",
+        f"{lookup((b for _, b in pairs), 'pair_no', 'string')} AS column_b",
+        *cell,
+        "count AS n_points",
     )

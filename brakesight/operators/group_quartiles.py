@@ -5,25 +5,27 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from brakesight.functions.blocks import BLOCK_ROWS, reading_block
+from brakesight.functions.blocks import reading_block
 from brakesight.functions.sql_text import quoted
-from brakesight.operators.cells import as_doubles
+from brakesight.operators.cells import column_strips, named
 from brakesight.operators.joins import broadcast_if_small, join_groups
 from brakesight.operators.quantiles import QUARTILES
 from brakesight.operators.summary import summarise
 from brakesight.sources.workspace import materialise
 
+# A strip of this many rows takes about 20 MB.
+_TASK_ROWS = 100_000
 
-def quartiles_by_group(rows: DataFrame, columns: Sequence[str], group: str, task_rows: int = BLOCK_ROWS) -> DataFrame:
+
+def quartiles_by_group(rows: DataFrame, columns: Sequence[str], group: str, task_rows: int = _TASK_ROWS) -> DataFrame:
     """``n``, ``n_missing``, ``mean``, ``q25``, ``median`` and ``q75`` per ``group`` and ``column``.
 
     A small group's histogram is hardly smaller than its values, so groups counted at no more than ``task_rows``
-    rows are simply sorted, each in one task. Larger groups are never gathered; their quartiles come from
-    histograms.
+    rows are simply sorted, a strip of columns per task. Larger groups are never gathered; their quartiles come
+    from histograms.
     """
-    large = materialise(rows.groupBy(group).count().where(F.col("count") > task_rows).select(group))
+    large = materialise(rows.groupBy(group).count().where(f"count > {task_rows}").select(group))
     n_large = large.count()
     if not n_large:
         return _by_sorting(rows, columns, group)
@@ -34,20 +36,28 @@ def quartiles_by_group(rows: DataFrame, columns: Sequence[str], group: str, task
 
 
 def _by_sorting(rows: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    def describe(members: pa.Table) -> pa.Table:
-        ordered = np.sort(reading_block(members, columns), axis=0)
+    def describe(strip: pa.Table) -> pa.Table:
+        ordered = np.sort(reading_block(strip["cells"]), axis=0)
+        places = np.arange(ordered.shape[1], dtype=np.int32)
         n = np.count_nonzero(~np.isnan(ordered), axis=0)
         figures = {"mean": np.nansum(ordered, axis=0) / np.maximum(n, 1)}
         for name, fraction in QUARTILES.items():
-            place = np.maximum(n - 1, 0) * fraction
-            below, above = (ordered[end(place).astype(int), np.arange(len(columns))] for end in (np.floor, np.ceil))
-            figures[name] = below + (above - below) * (place % 1)
-        counts = {"column": list(columns), "n": n, "n_missing": members.num_rows - n}
-        figures = {name: pa.array(values, mask=n == 0) for name, values in figures.items()}
-        return pa.table({group: pa.repeat(members[group][0], len(columns)), **counts, **figures})
+            rank = np.maximum(n - 1, 0) * fraction
+            below, above = (ordered[end(rank).astype(int), places] for end in (np.floor, np.ceil))
+            figures[name] = below + (above - below) * (rank % 1)
+        return pa.table(
+            {
+                group: pa.repeat(strip[group][0], len(places)),
+                "column_no": places + strip["first_column"][0].as_py(),
+                "n": n,
+                "n_missing": len(strip) - n,
+                **{name: pa.array(values, mask=n == 0) for name, values in figures.items()},
+            }
+        )
 
     schema = (
-        f"{quoted(group)} {rows.schema[group].dataType.simpleString()}, column string, n bigint, n_missing bigint, "
+        f"{quoted(group)} {rows.schema[group].dataType.simpleString()}, column_no int, n bigint, n_missing bigint, "
         "mean double, q25 double, median double, q75 double"
     )
-    return as_doubles(rows, columns, [group]).groupBy(group).applyInArrow(describe, schema)
+    strips = column_strips(rows, columns, [group])
+    return named(strips.groupBy(group, "first_column").applyInArrow(describe, schema), columns)

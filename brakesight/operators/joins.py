@@ -5,20 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brakesight.functions.sql_text import quoted
+
 # The most narrow rows that may be copied to every executor.
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark narrow rows for a broadcast join if they are few; otherwise the join shuffles, and Spark splits skew.
-
-    The rows are counted unless the caller already knows ``n_rows``.
-    """
-    return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark ``n_rows`` narrow rows for a broadcast join if they are few; otherwise Spark shuffles and splits skew."""
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys, where null is a group like any other. The key columns are those of ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+    same_group = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(same_group), how).drop(*aliases.values())

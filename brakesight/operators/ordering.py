@@ -3,83 +3,92 @@
 A plain window sorts each group in a single task. Here the rows are cut into slices of equal size along the group
 and the order, so a group with a third of all rows gets a third of all slices. Each slice is then windowed alone,
 behind one opening row that stands for the slices before it.
+
+An ``order`` is a list of column names, each of which may be followed by ' DESC'.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brakesight.functions.sql_text import EARLIER, SO_FAR, WHOLE, exprs, over, quoted
 from brakesight.sources.workspace import materialise
 
 
-def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # The cuts come from a sample, so they are fixed by a checkpoint before two branches rely on them.
-    ranged = rows.repartitionByRange(*by, *order)
-    return materialise(ranged.withColumn("_slice", F.spark_partition_id()))
+def _sort_column(term: str) -> Column | str:
+    return F.desc(term.removesuffix(" DESC")) if term.endswith(" DESC") else term
 
 
-def _behind_openings(sliced: DataFrame, openings: DataFrame) -> DataFrame:
-    marked = sliced.withColumn("_is_row", F.lit(True))
-    return marked.unionByName(openings.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # The cuts come from a sample, so they are fixed by a checkpoint before two branches rely on them.
+    ranged = rows.repartitionByRange(*by, *map(_sort_column, order))
+    return materialise(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
 
 
-def _within_slice(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy("_slice", *by).orderBy("_is_row", *order)
+def _windowed(sliced: DataFrame, openings: DataFrame, added: Sequence[str]) -> DataFrame:
+    """The sliced rows with the ``added`` window expressions, which see the openings too."""
+    opening_rows = openings.selectExpr("*", "false AS _is_row")
+    both = sliced.selectExpr("*", "true AS _is_row").unionByName(opening_rows, allowMissingColumns=True)
+    return both.selectExpr("_is_row", *map(quoted, sliced.columns), *added).where("_is_row").drop("_is_row", "_slice")
 
 
-def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
-) -> DataFrame:
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add ``running_<amount>``, the group's sum up to and including the row, and ``total_<amount>``.
 
     ``order`` must tell all rows of a group apart.
     """
     sliced = _sliced(rows, by, order)
-    subtotals = sliced.groupBy("_slice", *by).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    group = Window.partitionBy(*by).orderBy("_slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = subtotals.select(
+    subtotals = sliced.groupBy("_slice", *by).agg(*exprs(**{amount: f"sum({amount})" for amount in amounts}))
+    openings = subtotals.selectExpr(
         "_slice",
-        *by,
-        *[F.sum(amount).over(whole).alias(f"total_{amount}") for amount in amounts],
-        *[F.sum(amount).over(earlier).alias(amount) for amount in amounts],
-    )
-    so_far = _within_slice(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = _behind_openings(sliced, openings).select(
-        "_is_row",
-        *rows.columns,
-        *[F.sum(amount).over(so_far).alias(f"running_{amount}") for amount in amounts],
-        *[F.max(f"total_{amount}").over(so_far).alias(f"total_{amount}") for amount in amounts],
+        *map(quoted, by),
+        *[f"sum({amount}) {over(by, ['_slice'], WHOLE)} AS total_{amount}" for amount in amounts],
+        *[f"sum({amount}) {over(by, ['_slice'], EARLIER)} AS {amount}" for amount in amounts],
     )
-    return summed.where("_is_row").drop("_is_row")
+    so_far = over(["_slice", *by], ["_is_row", *order], SO_FAR)
+    running = [f"sum({amount}) {so_far} AS running_{amount}" for amount in amounts]
+    totals = [f"max(total_{amount}) {so_far} AS total_{amount}" for amount in amounts]
+    return _windowed(sliced, openings, running + totals)
 
 
-def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``previous_<value>``: that of the group's row before in ascending ``order``, null for the first row."""
     sliced = _sliced(rows, by, order)
-    closings = sliced.groupBy("_slice", *by).agg(F.max_by(value, F.struct(*order)).alias(value))
-    openings = closings.withColumn(value, F.lag(value).over(Window.partitionBy(*by).orderBy("_slice")))
-    previous = F.lag(value).over(_within_slice(by, order)).alias(f"previous_{value}")
-    shifted = _behind_openings(sliced, openings).select("_is_row", *rows.columns, previous)
-    return shifted.where("_is_row").drop("_is_row")
+    last = {value: f"max_by({value}, struct({', '.join(order)}))" for value in values}
+    closings = sliced.groupBy("_slice", *by).agg(*exprs(**last))
+    openings = closings.selectExpr(
+        "_slice", *map(quoted, by), *[f"lag({value}) {over(by, ['_slice'])} AS {value}" for value in values]
+    )
+    within = over(["_slice", *by], ["_is_row", *order])
+    return _windowed(sliced, openings, [f"lag({value}) {within} AS previous_{value}" for value in values])
+
+
+def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` from 1 within its group, however large that is."""
+    counted = running_totals(rows.selectExpr("*", "1 AS one"), by, order, ["one"])
+    return counted.selectExpr(*map(quoted, rows.columns), "int(running_one) AS position")
 
 
-def top_rows(rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], limit: int) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 1 with a plain window. For groups of a bounded size, such as one row per sensor."""
+    return rows.selectExpr("*", f"row_number() {over(by, order)} AS position")
+
+
+def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """Each group's first ``limit`` rows, with their ``position`` from 1.
 
     Spark applies a limit of up to a thousand in every task before the shuffle, so a hot group sends on only
     ``limit`` rows per task.
     """
-    return with_position(rows, order, by).where(F.col("position") <= limit)
+    return with_position(rows, order, by).where(f"position <= {limit}")
 
 
-def latest_rows(rows: DataFrame, by: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
-    """Each group's row with the greatest values of the ``order`` columns; nulls are oldest."""
-    return top_rows(rows, by, [F.desc(name) for name in order], 1).drop("position")
+def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's first row."""
+    return top_rows(rows, by, order, 1).drop("position")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[Column | str] = ()) -> DataFrame:
-    """Number the rows from 1 with a plain window. For groups of a bounded size, such as one row per sensor."""
-    return rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+def latest_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's row with the greatest values of the ``order`` columns; nulls are oldest."""
+    return first_rows(rows, by, [f"{name} DESC" for name in order])

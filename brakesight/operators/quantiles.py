@@ -7,12 +7,11 @@ shuffled, and a value that fills a third of the column is one bin like any other
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from brakesight.functions.sql_text import lookup
+from brakesight.functions.sql_text import SO_FAR, WHOLE, exprs, literal, lookup, over, quoted
 from brakesight.functions.values import round_to_bits
 from brakesight.operators.cells import reading_cells
 from brakesight.operators.joins import broadcast_if_small, join_groups
@@ -21,72 +20,78 @@ from brakesight.sources.workspace import materialise
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
-_COARSE_BITS = 8
-_FINE_BINS = 2**15
-
+# A value's bin in the first histogram: 128 bins to each doubling.
+COARSE_BIN = round_to_bits("value", 8)
 
-def coarse_bin(value: Column) -> Column:
-    """A value's bin in the first histogram: 128 bins to each doubling."""
-    return round_to_bits(value, _COARSE_BITS)
+_FINE_BINS = 2**15
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], histogram: DataFrame, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    histogram: DataFrame,
+    quantiles: Mapping[str, float],
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per group and ``column_no`` with readings, and one column per named quantile.
+    """One row per group and ``column_no`` of the histogram, and one column per named quantile.
 
-    ``histogram`` has ``n``, ``min_value`` and ``max_value`` per group, ``column_no`` and coarse bin. A quantile
-    ``q`` is interpolated linearly at zero-based rank ``(n - 1) * q``.
+    ``histogram`` has ``n``, ``min_value`` and ``max_value`` per group, ``column_no`` and coarse bin. Its ``carried``
+    columns are the same in all bins and are passed on. A quantile ``q`` is interpolated linearly at zero-based rank
+    ``(n - 1) * q``.
     """
     keys = [*by, "column_no"]
-    last_rank = F.sum("n").over(Window.partitionBy(*keys)) - 1
-    places = {name: F.col("last_rank") * fraction for name, fraction in quantiles.items()}
-    wanted = F.array_distinct(F.array(*[end(place) for place in places.values() for end in (F.floor, F.ceil)]))
-    bins = (
-        histogram.where(F.col("n") > 0)
-        .withColumns({"last_rank": last_rank, "first_rank": _ranks_before(keys)})
-        .withColumn("rank", F.explode(wanted))
-    )
-    passes = [_bins_holding_ranks(bins, keys)]
+    places = {name: f"(last_rank * {literal(float(fraction))})" for name, fraction in quantiles.items()}
+    wanted = ", ".join(f"floor{place}, ceil{place}" for place in places.values())
+    bins = histogram.select(
+        "*", *exprs(last_rank=f"sum(n) {over(keys, ['min_value'], WHOLE)} - 1", first_rank=_ranks_before(keys))
+    ).selectExpr("*", f"explode(array_distinct(array({wanted}))) AS rank")
+    passes = [_ranges_holding_ranks(bins, [*keys, *carried])]
     while (bins := _finer_bins(rows, columns, by, passes[-1])) is not None:
-        passes.append(_bins_holding_ranks(bins, keys))
-    found = reduce(DataFrame.unionByName, passes).where(F.col("low") == F.col("high"))
-    return found.groupBy(*keys).agg(*[_interpolated(place).alias(name) for name, place in places.items()])
-
-
-def _ranks_before(keys: Sequence[str]) -> Column:
-    return F.sum("n").over(Window.partitionBy(*keys).orderBy("min_value")) - F.col("n")
-
-
-def _bins_holding_ranks(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each wanted rank, the range ``low`` to ``high`` in which its value lies."""
-    offset, last = F.col("rank") - F.col("first_rank"), F.col("n") - 1
-    least, greatest = F.col("min_value"), F.col("max_value")
-    low = F.when(offset == last, greatest).otherwise(least).alias("low")
-    high = F.when(offset == 0, least).otherwise(greatest).alias("high")
-    return materialise(bins.where(offset.between(0, last)).select(*keys, "last_rank", "rank", "first_rank", low, high))
+        passes.append(_ranges_holding_ranks(bins, keys))
+    figures = {name: f"first({name}, true)" for name in carried}
+    figures |= {name: _interpolated(place) for name, place in places.items()}
+    ranges = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), passes)
+    return ranges.groupBy(*keys).agg(*exprs(**figures))
+
+
+def _ranks_before(keys: Sequence[str]) -> str:
+    return f"sum(n) {over(keys, ['min_value'], SO_FAR)} - n"
+
+
+def _ranges_holding_ranks(bins: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """For each wanted rank, the range ``low`` to ``high`` in which its value lies; nulls for an empty column."""
+    ranges = bins.where("rank - first_rank BETWEEN 0 AND n - 1 OR last_rank < 0").selectExpr(
+        *map(quoted, kept),
+        "last_rank",
+        "rank",
+        "first_rank",
+        "if(rank = first_rank + n - 1, max_value, min_value) AS low",
+        "if(rank = first_rank, min_value, max_value) AS high",
+    )
+    return materialise(ranges)
 
 
 def _finer_bins(rows: DataFrame, columns: Sequence[str], by: Sequence[str], ranges: DataFrame) -> DataFrame | None:
     """A histogram of each range that still holds several values, or None if there is no such range."""
     keys = [*by, "column_no"]
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    in_doubt = ranges.where(low < high)
+    in_doubt = ranges.where("low < high")
     per_column = dict(in_doubt.groupBy("column_no").count().collect())
     if not per_column:
         return None
     numbers = sorted(per_column)
     cells = reading_cells(rows, [columns[number] for number in numbers], by)
-    cells = cells.withColumn("column_no", lookup(numbers, "column_no", "int"))
+    cells = cells.select(*by, "value", *exprs(column_no=lookup(numbers, "column_no", "int")))
     inside = join_groups(cells, broadcast_if_small(in_doubt, sum(per_column.values())), keys)
+    fine_bin = f"floor((value - low) / (high - low) * {_FINE_BINS})"
     return (
-        inside.where(value.between(low, high))
-        .groupBy(*keys, "last_rank", "rank", "first_rank", F.floor((value - low) / (high - low) * _FINE_BINS))
-        .agg(F.count("*").alias("n"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
-        .withColumn("first_rank", F.col("first_rank") + _ranks_before([*keys, "rank"]))
+        inside.where("value >= low AND value <= high")
+        .groupBy(*keys, "last_rank", "rank", *exprs(ranks_below="first_rank", bin=fine_bin))
+        .agg(*exprs(n="count(*)", min_value="min(value)", max_value="max(value)"))
+        .select("*", *exprs(first_rank=f"ranks_below + {_ranks_before([*keys, 'rank'])}"))
     )
 
 
-def _interpolated(place: Column) -> Column:
-    below, above = (F.max(F.when(F.col("rank") == end(place), F.col("low"))) for end in (F.floor, F.ceil))
-    return below + (above - below) * F.max(place - F.floor(place))
+def _interpolated(place: str) -> str:
+    below, above = (f"max(low) FILTER (WHERE rank = {end}{place} AND low = high)" for end in ("floor", "ceil"))
+    return f"{below} + ({above} - {below}) * max({place} - floor{place})"

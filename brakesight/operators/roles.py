@@ -1,20 +1,26 @@
 """What kind of values each column holds, and cleaning columns accordingly."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from brakesight.functions.formats import percentage
-from brakesight.functions.sql_text import quoted
+from brakesight.functions.sql_text import exprs, quoted
 from brakesight.functions.values import MISSING_TOKENS, present_text, to_number
 from brakesight.operators.cells import one_row_per_column, reading_cells, text_cells
 from brakesight.operators.ordering import with_position
 
 NUMERIC, BINARY, CATEGORICAL = "numeric", "binary", "categorical"
 
+_COUNTS = {
+    "n_rows": "count(*)",
+    "n_present": "count(value)",
+    "n_numbers": "count(number)",
+    "n_flags": "count_if(number = 0 OR number = 1)",
+}
+
 
 def split_by_storage(rows: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
     """The named columns that are stored as text, and those stored as numbers or booleans.
@@ -29,18 +35,22 @@ def split_by_storage(rows: DataFrame, columns: Sequence[str]) -> tuple[list[str]
     return texts, numbers
 
 
+def replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Give some columns new values, each in its place."""
+    if not expressions:
+        return rows
+    return rows.selectExpr(*[f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns])
+
+
 def normalise_missing(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Replace the words for a missing value by null in the named text columns."""
-    return _map_texts(rows, columns, lambda text: present_text(text, tokens))
+    return replace_columns(rows, {name: present_text(quoted(name), tokens) for name in columns})
 
 
 def coerce_to_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the named text columns into doubles, with null for whatever is not a number."""
-    return _map_texts(rows, columns, to_number)
-
-
-def _map_texts(rows: DataFrame, columns: Sequence[str], change) -> DataFrame:
-    return rows.withColumns({name: change(F.col(quoted(name))) for name in columns})
+    """Turn those of the named columns that are text into doubles, with null for whatever is not a number."""
+    texts, _ = split_by_storage(rows, columns)
+    return replace_columns(rows, {name: to_number(quoted(name)) for name in texts})
 
 
 def column_roles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,45 +60,30 @@ def column_roles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     (or nothing at all), else numeric.
     """
     texts, numbers = split_by_storage(rows, columns)
-    value = F.col("value")
     tallies = []
     if texts:
-        tallies.append(_tally(text_cells(rows, texts), texts, to_number(value)))
+        tallies.append(_tally(text_cells(rows, texts), to_number("value"), first_column=0))
     if numbers or not texts:
-        tallies.append(_tally(reading_cells(rows, numbers), numbers, value))
-    role = (
-        F.when(F.col("n_numbers") < F.col("n_present"), CATEGORICAL)
-        .when(F.col("n_flags") == F.col("n_numbers"), BINARY)
-        .otherwise(NUMERIC)
-    )
-    return reduce(DataFrame.unionByName, tallies).withColumn("role", role).drop("n_flags")
-
-
-def _tally(cells: DataFrame, columns: Sequence[str], as_number: Column) -> DataFrame:
-    number = F.col("number")
-    counts = {
-        "n_rows": F.count("*"),
-        "n_present": F.count("value"),
-        "n_numbers": F.count(number),
-        "n_flags": F.count_if((number == 0) | (number == 1)),
-    }
-    grouped = cells.withColumn("number", as_number).groupBy("column_no")
-    return one_row_per_column(grouped.agg(*[count.alias(name) for name, count in counts.items()]), columns, counts)
+        tallies.append(_tally(reading_cells(rows, numbers), "value", first_column=len(texts)))
+    role = f"""CASE WHEN n_numbers < n_present THEN '{CATEGORICAL}'
+        WHEN n_flags = n_numbers THEN '{BINARY}' ELSE '{NUMERIC}' END"""
+    counted = one_row_per_column(reduce(DataFrame.union, tallies), texts + numbers, list(_COUNTS))
+    return counted.select("*", *exprs(role=role)).drop("n_flags")
+
+
+def _tally(cells: DataFrame, number: str, first_column: int) -> DataFrame:
+    numbered = cells.selectExpr(f"column_no + {first_column} AS column_no", "value", f"{number} AS number")
+    return numbered.groupBy("column_no").agg(*exprs(**_COUNTS))
 
 
 def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn those of the named text columns that hold only numbers into doubles; categorical ones stay text."""
     texts, _ = split_by_storage(rows, columns)
-    if not texts:
-        return rows
-    roles = column_roles(rows, texts).collect()
+    roles = column_roles(rows, texts).collect() if texts else []
     return coerce_to_numbers(rows, [found.column for found in roles if found.role != CATEGORICAL])
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column``: ``n_rows``, ``n_missing``, ``missing_pct`` and its ``position``, most gaps first."""
-    n_missing = F.col("n_rows") - F.col("n_present")
-    counted = column_roles(rows, columns).select(
-        "column", "n_rows", n_missing.alias("n_missing"), percentage(n_missing, F.col("n_rows")).alias("missing_pct")
-    )
-    return with_position(counted, [F.desc("n_missing"), "column"])
+    gaps = exprs(n_missing="n_rows - n_present", missing_pct=percentage("n_rows - n_present", "n_rows"))
+    return with_position(column_roles(rows, columns).select("column", "n_rows", *gaps), ["n_missing DESC", "column"])

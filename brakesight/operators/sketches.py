@@ -9,88 +9,82 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brakesight.functions.blocks import in_blocks, reading_block
+from brakesight.functions.blocks import in_blocks
 from brakesight.functions.formats import cardinality_grade
-from brakesight.functions.sql_text import quoted
-from brakesight.operators.cells import as_doubles, named, one_row_per_column, reading_cells, text_cells
-from brakesight.operators.ordering import running_totals
+from brakesight.functions.sql_text import array_of, exprs, literal, lookup, over, quoted
+from brakesight.operators.cells import named, one_row_per_column, reading_cells, text_cells
 from brakesight.operators.roles import normalise_missing, split_by_storage
 from brakesight.sources.workspace import materialise
 
 # 2**14 registers give HyperLogLog a standard error of 0.8%.
 _REGISTER_BITS = 14
-# Spark sorts a task's whole input once it holds 128 sketches, so wider tables are read in groups of columns.
-_SKETCHES_PER_TASK = 90
+_BLOCK_ROWS = 50_000
+_SAMPLES_PER_PART = 16
+
+
+def estimate_percentiles(
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = (25, 50, 75), rank_error: float = 0.0005
+) -> DataFrame:
+    """Per ``column`` with readings and ``pct``: the exact ``n``, and an ``estimate`` within ``rank_error * n`` ranks."""
+    fractions = array_of(literal(percent / 100) for percent in percents)
+    figures = exprs(n="count(*)", estimates=f"percentile_approx(value, {fractions}, {round(1 / rank_error)})")
+    estimates = (
+        reading_cells(rows, columns)
+        .where("value IS NOT NULL")
+        .groupBy("column_no")
+        .agg(*figures)
+        .selectExpr("column_no", "n", "posexplode(estimates) AS (place, estimate)")
+        .selectExpr("column_no", f"{lookup(percents, 'place', 'int')} AS pct", "n", "estimate")
+    )
+    return named(estimates, columns)
 
 
-def estimate_quantiles(rows: DataFrame, columns: Sequence[str], parts: int = 4, rank_error: float = 0.001) -> DataFrame:
-    """The readings that cut each ``column`` into equal ``parts``: ``cut`` from 1, the exact ``n``, and ``estimate``.
+def cut_points(rows: DataFrame, columns: Sequence[str], parts: int, n_rows: int) -> list[np.ndarray]:
+    """For each column, up to ``parts`` ascending readings that cut it into roughly equal parts.
 
-    Each block of rows is sorted and thinned to every ``rank_error``-th share of its readings, which stand in for
-    those skipped. The errors of the blocks add up to at most ``rank_error * n`` ranks, whatever the data's order.
+    They come from a sample whose size depends on ``parts`` alone. A value that fills several parts is repeated.
     """
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            kept = [_thinned(readings, rank_error) for readings in reading_block(block, columns).T]
-            values, weights = (np.concatenate(parts) for parts in zip(*kept, strict=True))
-            numbers = np.repeat(np.arange(len(columns), dtype=np.int32), [len(found) for found, _ in kept])
-            yield pa.record_batch({"column_no": numbers, "value": values, "weight": weights})
-
-    stand_ins = as_doubles(rows, columns).mapInArrow(thin, "column_no int, value double, weight bigint")
-    merged = stand_ins.groupBy("column_no", "value").agg(F.sum("weight").alias("weight"))
-    # Cut c falls on the value whose running weight is the first to reach c / parts of the total.
-    reached = running_totals(merged, ["column_no"], ["value"], ["weight"]).selectExpr(
-        "column_no",
-        "value AS estimate",
-        "total_weight AS n",
-        f"int((running_weight - weight) * {parts} DIV total_weight) + 1 AS first_cut",
-        f"least(int(running_weight * {parts} DIV total_weight), {parts - 1}) AS last_cut",
+    sample = rows.sample(min(1.0, parts * _SAMPLES_PER_PART / max(n_rows, 1)), seed=0)
+    cuts = (
+        reading_cells(sample, columns)
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"ntile({parts}) {over(['column_no'], ['value'])} AS part")
+        .groupBy("column_no", "part")
+        .agg(*exprs(cut="max(value)"))
+        .groupBy("column_no")
+        .agg(*exprs(cuts="collect_list(cut)"))
     )
-    cut = F.explode(F.sequence("first_cut", "last_cut")).alias("cut")
-    return named(reached.where("first_cut <= last_cut").select("column_no", cut, "n", "estimate"), columns)
-
-
-def _thinned(readings: np.ndarray, rank_error: float) -> tuple[np.ndarray, np.ndarray]:
-    """Evenly spaced order statistics of a block's readings, and how many readings each stands for."""
-    ordered = np.sort(readings[~np.isnan(readings)])
-    step = int(len(ordered) * rank_error) + 1
-    values = np.unique(ordered[::-step])
-    return values, np.diff(np.searchsorted(ordered, values, side="right"), prepend=0)
+    found = dict(cuts.collect())
+    return [np.sort(np.array(found.get(number, []), float)) for number in range(len(columns))]
 
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column``: the exact ``n_present``, a HyperLogLog estimate ``n_distinct``, and its ``cardinality``."""
     texts, numbers = split_by_storage(rows, columns)
-    estimates = [
-        _distinct_cells(cells_of(rows, group), group)
-        for cells_of, names in ((text_cells, texts), (reading_cells, numbers))
-        for start in range(0, len(names), _SKETCHES_PER_TASK)
-        for group in [names[start : start + _SKETCHES_PER_TASK]]
-    ]
-    return reduce(DataFrame.unionByName, estimates).withColumn("cardinality", cardinality_grade(F.col("n_distinct")))
+    kinds = ((text_cells, texts), (reading_cells, numbers))
+    estimates = [_distinct_cells(cells_of(rows, names), names) for cells_of, names in kinds if names]
+    return reduce(DataFrame.union, estimates).select("*", *exprs(cardinality=cardinality_grade("n_distinct")))
 
 
 def _distinct_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), _REGISTER_BITS))
-    figures = (
-        cells.where(F.col("value").isNotNull())
-        .groupBy("column_no")
-        .agg(F.count("*").alias("n_present"), F.least(estimate, F.count("*")).alias("n_distinct"))
-    )
+    estimate = f"least(hll_sketch_estimate(hll_sketch_agg(digest, {_REGISTER_BITS})), count(*))"
+    digests = cells.where("value IS NOT NULL").selectExpr("column_no", "xxhash64(value) AS digest")
+    figures = digests.groupBy("column_no").agg(*exprs(n_present="count(*)", n_distinct=estimate))
     return one_row_per_column(figures, columns, ["n_present", "n_distinct"])
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.02, error: float = 0.005) -> DataFrame:
+def frequent_values(
+    rows: DataFrame, columns: Sequence[str], share: float = 0.02, error: float = 0.004, block_rows: int = _BLOCK_ROWS
+) -> DataFrame:
     """Each text ``value`` with at least ``share`` of its ``column``'s ``n_present`` cells, and its count ``n``.
 
     A block of rows reports only the values above ``error`` of its own cells, at most ``1 / error`` per column, so
     the long tail is never shuffled. A count thus falls short by at most ``error * n_present``, and no value below
-    ``share - error`` is returned.
+    ``share - 2 * error`` is returned.
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
+        for block in in_blocks(batches, block_rows):
             for column_no, cells in enumerate(block.columns):
                 present = cells.drop_null()
                 counted = pc.value_counts(present)
@@ -106,8 +100,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.02
 
     cleaned = normalise_missing(rows.selectExpr(*map(quoted, columns)), columns)
     reports = cleaned.mapInArrow(report, "column_no int, value string, n bigint")
-    counts = materialise(reports.groupBy("column_no", "value").agg(F.sum("n").alias("n")))
-    totals = counts.where(F.col("value").isNull()).select("column_no", F.col("n").alias("n_present"))
-    candidates = counts.where(F.col("value").isNotNull()).join(F.broadcast(totals), "column_no")
-    frequent = candidates.where(F.col("n") >= F.col("n_present") * (share - error))
+    counts = materialise(reports.groupBy("column_no", "value").agg(*exprs(n="sum(n)")))
+    totals = counts.where("value IS NULL").selectExpr("column_no", "n AS n_present")
+    candidates = counts.where("value IS NOT NULL").join(F.broadcast(totals), "column_no")
+    frequent = candidates.where(f"n >= n_present * {literal(share - 2 * error)}")
     return named(frequent.select("column_no", "value", "n_present", "n"), columns)

@@ -1,16 +1,40 @@
 """Descriptive statistics of numeric columns."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from brakesight.functions.formats import percentage
-from brakesight.operators.cells import named, one_row_per_column, reading_cells
-from brakesight.operators.joins import join_groups
-from brakesight.operators.quantiles import coarse_bin, exact_quantiles
-from brakesight.sources.workspace import materialise
+from brakesight.functions.sql_text import WHOLE, exprs, over
+from brakesight.operators.cells import named, reading_cells
+from brakesight.operators.quantiles import COARSE_BIN, exact_quantiles
+
+# Counts, extremes, the mean, and the mean squared (m2) and cubed (m3) deviations of some cells.
+_MOMENTS = {
+    "n_rows": "count(*)",
+    "n": "count(value)",
+    "is_numeric": "bool_or(value != 0 AND value != 1)",
+    "min_value": "min(value)",
+    "max_value": "max(value)",
+    "mean": "avg(value)",
+    "m2": "var_pop(value)",
+    "m3": "coalesce(skewness(value), 0D) * pow(var_pop(value), 1.5D)",
+}
+
+_STATISTICS = {
+    "n": "n",
+    "n_missing": "n_rows - n",
+    "missing_pct": percentage("n_rows - n", "n_rows"),
+    "is_numeric": "coalesce(is_numeric, false)",
+    "mean": "if(min_value = max_value, min_value, mean)",
+    "std": "CASE WHEN n < 2 THEN NULL WHEN min_value = max_value THEN 0D ELSE sqrt(m2 * n / (n - 1)) END",
+    "skew": """CASE WHEN n < 3 THEN NULL WHEN min_value = max_value THEN 0D
+        ELSE try_divide(m3 * sqrt(n * (n - 1D)), pow(m2, 1.5D) * (n - 2)) END""",
+    "min_value": "min_value",
+    "max_value": "max_value",
+}
 
 # A distribution whose skewness is smaller than this, either way, counts as symmetric.
 SYMMETRY_LIMIT = 0.5
@@ -21,19 +45,24 @@ class ColumnProfile:
     """One column's row of :func:`summarise`. Quantiles that were not asked for are None."""
 
     column: str
-    n: int
-    n_missing: int
-    missing_pct: float | None
-    is_numeric: bool
-    mean: float | None
-    std: float | None
-    skew: float | None
-    min_value: float | None
-    max_value: float | None
+    n: int = 0
+    n_missing: int = 0
+    missing_pct: float | None = None
+    is_numeric: bool = False
+    mean: float | None = None
+    std: float | None = None
+    skew: float | None = None
+    min_value: float | None = None
+    max_value: float | None = None
     q25: float | None = None
     median: float | None = None
     q75: float | None = None
 
+    @property
+    def n_rows(self) -> int:
+        """The number of rows in the table."""
+        return self.n + self.n_missing
+
     @property
     def varies(self) -> bool:
         """Whether the column has two different readings."""
@@ -44,6 +73,22 @@ class ColumnProfile:
         """Whether there are enough readings to tell the skewness, and it is slight."""
         return self.skew is not None and abs(self.skew) < SYMMETRY_LIMIT
 
+    def filled_with(self, value: float) -> "ColumnProfile":
+        """The counts, mean, spread and range that the column has once a value from its range fills its gaps."""
+        gap = value - self.mean
+        own_spread = self.std or 0.0
+        squares = own_spread * own_spread * (self.n - 1) + gap * gap * self.n * self.n_missing / self.n_rows
+        return ColumnProfile(
+            self.column,
+            self.n_rows,
+            missing_pct=0.0,
+            is_numeric=self.is_numeric,
+            mean=self.mean + gap * self.n_missing / self.n_rows,
+            std=math.sqrt(squares / (self.n_rows - 1)) if self.n_rows > 1 else None,
+            min_value=self.min_value,
+            max_value=self.max_value,
+        )
+
 
 def summarise(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), quantiles: Mapping[str, float] | None = None
@@ -52,27 +97,26 @@ def summarise(
 
     Null, NaN and infinite values are missing. ``std`` is the sample standard deviation. ``skew`` is the
     bias-adjusted sample skewness: null under three readings, 0 for a constant. ``is_numeric`` is false for a
-    column of only zeros and ones.
+    column of only zeros and ones. A table without rows has no summary.
     """
     keys = [*by, "column_no"]
     cells = reading_cells(rows, columns, by)
     if quantiles:
         # The scan that counts the histogram takes the moments of each bin too, which are then pooled.
-        histogram = materialise(cells.groupBy(*keys, coarse_bin(F.col("value")).alias("bin")).agg(*_moments()))
-        found = exact_quantiles(rows, columns, by, histogram, quantiles)
-        moments = join_groups(_pooled(histogram, keys), found, keys, "left")
+        histogram = _with_pooled_moments(cells.groupBy(*keys, *exprs(bin=COARSE_BIN)).agg(*exprs(**_MOMENTS)), keys)
+        moments = exact_quantiles(rows, columns, by, histogram, quantiles, ["pooled"]).selectExpr("*", "pooled.*")
     else:
-        moments = cells.groupBy(*keys).agg(*_moments())
-    moments = named(moments, columns) if by else one_row_per_column(moments, columns, ["n_rows", "n"])
-    return moments.select(*by, "column", *_statistics(), *(quantiles or ()))
+        moments = cells.groupBy(*keys).agg(*exprs(**_MOMENTS))
+    return named(moments.select(*keys, *exprs(**_STATISTICS), *(quantiles or ())), columns)
 
 
 def profile_columns(
     rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] | None = None
 ) -> list[ColumnProfile]:
     """The summary of the whole table as one object per column, in the order of ``columns``."""
-    found = {row.column: row for row in summarise(rows, columns, quantiles=quantiles).collect()}
-    return [ColumnProfile(**found[name].asDict()) for name in columns]
+    summary = summarise(rows, columns, quantiles=quantiles).collect()
+    found = {row.column: ColumnProfile(**row.asDict()) for row in summary}
+    return [found.get(name) or ColumnProfile(name) for name in columns]
 
 
 def most_complete(profiles: Iterable[ColumnProfile], limit: int | None = None) -> list[ColumnProfile]:
@@ -86,59 +130,20 @@ def names_of(profiles: Iterable[ColumnProfile]) -> list[str]:
     return [profile.column for profile in profiles]
 
 
-def _moments() -> list[Column]:
-    """Counts, extremes, the mean, and the mean squared (``m2``) and cubed (``m3``) deviations of ``value``."""
-    value = F.col("value")
-    return [
-        F.count("*").alias("n_rows"),
-        F.count(value).alias("n"),
-        F.bool_or((value != 0) & (value != 1)).alias("is_numeric"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("mean"),
-        F.var_pop(value).alias("m2"),
-        (F.coalesce(F.skewness(value), F.lit(0.0)) * F.var_pop(value) ** 1.5).alias("m3"),
-    ]
-
-
-def _pooled(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The moments of whole groups from the moments of their parts."""
-    n, m2, gap = F.col("n"), F.col("m2"), F.col("gap")
-    group = Window.partitionBy(*keys)
-    centre = F.try_divide(F.sum(n * F.col("mean")).over(group), F.sum(n).over(group))
-
-    def weighted(figure: Column) -> Column:
-        return F.try_divide(F.sum(n * figure), F.sum(n))
-
-    return (
-        parts.withColumn("gap", F.col("mean") - centre)
-        .groupBy(*keys)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(n).alias("n"),
-            F.bool_or("is_numeric").alias("is_numeric"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            weighted(F.col("mean")).alias("mean"),
-            weighted(m2 + gap * gap).alias("m2"),
-            weighted(F.col("m3") + gap * (3 * m2 + gap * gap)).alias("m3"),
-        )
-    )
-
-
-def _statistics() -> list[Column]:
-    n, n_missing = F.col("n").cast("double"), F.col("n_rows") - F.col("n")
-    constant = F.col("min_value") == F.col("max_value")
-    adjusted_skew = F.try_divide(F.col("m3") * F.sqrt(n * (n - 1)), F.col("m2") ** 1.5 * (n - 2))
-    std = F.sqrt(F.try_divide(F.col("m2") * n, n - 1))
-    return [
-        F.col("n"),
-        n_missing.alias("n_missing"),
-        percentage(n_missing, F.col("n_rows")).alias("missing_pct"),
-        F.coalesce("is_numeric", F.lit(False)).alias("is_numeric"),
-        F.when(constant, F.col("min_value")).otherwise(F.col("mean")).alias("mean"),
-        F.when(n < 2, None).when(constant, 0.0).otherwise(std).alias("std"),
-        F.when(n < 3, None).when(constant, 0.0).otherwise(adjusted_skew).alias("skew"),
-        F.col("min_value"),
-        F.col("max_value"),
-    ]
+def _with_pooled_moments(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to every bin ``pooled``, the moments of its whole group."""
+    group = over(keys, ["min_value"], WHOLE)
+
+    def weighted(figure: str) -> str:
+        return f"sum(n * ({figure})) {group} / greatest(sum(n) {group}, 1)"
+
+    pooled = f"""struct(
+        sum(n_rows) {group} AS n_rows,
+        sum(n) {group} AS n,
+        max(is_numeric) {group} AS is_numeric,
+        min(min_value) {group} AS min_value,
+        max(max_value) {group} AS max_value,
+        {weighted("mean")} AS mean,
+        {weighted("m2 + gap * gap")} AS m2,
+        {weighted("m3 + gap * (3 * m2 + gap * gap)")} AS m3)"""
+    return bins.select("*", *exprs(gap=f"mean - {weighted('mean')}")).select("*", *exprs(pooled=pooled))

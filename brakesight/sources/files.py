@@ -1,5 +1,7 @@
 """Small files and folder listings, on whichever file system Spark reaches a path through."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +10,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order."""
-    system, location = _locate(spark, pattern)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, in order."""
+    plain_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{plain_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. It is an error if the file exists."""
     system, location = _locate(spark, path)

@@ -1,8 +1,8 @@
 """The log of risk scores from the models in service."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from brakesight.functions.formats import month_start
 from brakesight.sources.tables import read_table
 
 SCORE_SCHEMA = (
@@ -13,14 +13,20 @@ SCORE_SCHEMA = (
 
 def with_known_outcome(log: DataFrame) -> DataFrame:
     """The entries that a model can be judged by: a score that is a probability, and a label of 0 or 1."""
-    return log.where(F.col("label").isin(0, 1) & F.col("score").between(0.0, 1.0))
+    return log.where("label IN (0, 1) AND score >= 0 AND score <= 1")
 
 
 def on_truck_timeline(log: DataFrame) -> DataFrame:
     """The entries that can be acted on: a probability for a known truck at a known time, whatever the label."""
-    return log.where(F.col("truck_id").isNotNull() & F.col("scored_at").isNotNull() & F.col("score").between(0.0, 1.0))
+    return log.where("truck_id IS NOT NULL AND scored_at IS NOT NULL AND score >= 0 AND score <= 1")
 
 
 def read_judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score log's entries with a known outcome."""
     return with_known_outcome(read_table(spark, data_dir, "score_log"))
+
+
+def read_monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries with a known outcome and a time, and the ``month_start`` of their check."""
+    dated = read_judged_scores(spark, data_dir).where("scored_at IS NOT NULL")
+    return dated.selectExpr("*", f"{month_start('scored_at')} AS month_start")

@@ -8,28 +8,36 @@ overwritten or deleted. A table has one writer at a time.
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from brakesight.functions.formats import month_start
+from brakesight.session import side_by_side
 from brakesight.sources import files
+from brakesight.sources.tables import small_frame
 
 _MARKER = "_COMMITTED"
-_SCHEMA = "_schema.json"
+_CONTENTS = "_contents.json"
 _MONTH = "stored_month"
 
 
-def _month_name(time: Column | str) -> Column:
-    return F.coalesce(month_start(time).cast("string"), F.lit("undated"))
+def _month_name(time: str) -> str:
+    return f"coalesce(replace(string({month_start(time)}), '+'), 'undated')"
 
 
-def months_of(rows: DataFrame, time: Column | str) -> set[str]:
-    """The names of the monthly partitions that the rows fall in. The calendar bounds their number."""
-    return {row[0] for row in rows.select(_month_name(time)).distinct().collect()}
+def months_of(rows: DataFrame, *times: str) -> set[str]:
+    """The names of the monthly partitions in which any of the rows' times fall. The calendar bounds their number."""
+    months = rows.selectExpr(f"explode(array({', '.join(map(_month_name, times))}))")
+    return {row[0] for row in months.distinct().collect()}
+
+
+def _version_number(folder: str) -> int:
+    return int(posixpath.basename(folder)[1:].partition("-")[0])
 
 
 class VersionedFolder:
@@ -41,9 +49,8 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """The folders of the complete versions by number, oldest first."""
-        markers = files.matching_paths(self.spark, f"{self.path}/v[0-9]*/{_MARKER}")
-        folders = map(posixpath.dirname, markers)
-        return {int(posixpath.basename(folder)[1:].partition("-")[0]): folder for folder in folders}
+        markers = files.matching_paths(self.spark, self.path, f"v[0-9]*-*/{_MARKER}")
+        return {_version_number(folder): folder for folder in map(posixpath.dirname, markers)}
 
     def exists(self) -> bool:
         """Whether any version is complete."""
@@ -66,78 +73,88 @@ class VersionedFolder:
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
 
-class _ParquetVersions(VersionedFolder):
-    """Versions that hold Parquet files, partitioned by the month of ``time_column`` if there is one."""
-
-    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
-        super().__init__(spark, path)
-        self.time_column = time_column
+class _Part(NamedTuple):
+    """A folder of Parquet files that belongs to a table: a version, or one month of it."""
 
-    def _write(self, rows: DataFrame, number: int | None = None) -> str:
-        with self.new_version(number) as folder:
-            if self.time_column:
-                # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
-                dated = rows.withColumn(_MONTH, _month_name(self.time_column)).hint("rebalance", _MONTH)
-                dated.write.partitionBy(_MONTH).parquet(folder)
-            else:
-                rows.write.parquet(folder)
-            files.write_text(self.spark, f"{folder}/{_SCHEMA}", rows.schema.json())
-        return folder
-
-    def _partitions(self, folder: str) -> dict[str | None, str]:
-        if not self.time_column:
-            return {None: folder}
-        return {path.rpartition("=")[2]: path for path in files.matching_paths(self.spark, f"{folder}/{_MONTH}=*")}
+    version: str
+    month: str | None
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{self.latest()}/{_SCHEMA}")))
-        return self.spark.read.schema(schema).parquet(*paths)
+    @property
+    def folder(self) -> str:
+        return f"{self.version}/{_MONTH}={self.month}" if self.month else self.version
 
 
-class Table(_ParquetVersions):
-    """A table that each write replaces.
+class Table(VersionedFolder):
+    """A Parquet table, partitioned by the month of ``time_column`` if there is one.
 
-    With a ``time_column`` a write replaces only the months that it holds, so an update costs as much as the
-    months it touches, however long the history is.
+    Each version lists the folders that make up the table, so an update rewrites only the months it touches, however
+    long the history is. With a ``schema``, a table that was never written reads as empty.
     """
 
-    def write(self, rows: DataFrame) -> None:
-        """Store the rows as the table's next version."""
-        self._write(rows)
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all months or of those named."""
-        current = {}
-        for folder in self.versions().values():
-            current.update(self._partitions(folder))
-        return self._scan([path for month, path in current.items() if months is None or month in months])
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows whose keys occur in ``changes`` and add the rest. A key must keep its month."""
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str | None = None, schema: str | StructType | None = None
+    ):
+        super().__init__(spark, path)
+        self.time_column = time_column
+        self.schema = schema
+
+    def read(self, months: Collection[str] | None = None, batches: Collection[int] | None = None) -> DataFrame:
+        """The current rows: all, or just those of the named months and appended batches."""
+        schema, parts = self._contents()
+        if schema is None:
+            raise FileNotFoundError(f"No table has been saved in {self.path}")
+        if months is not None:
+            parts = [part for part in parts if part.month in months]
+        if batches is not None:
+            parts = [part for part in parts if _version_number(part.version) in batches]
+        folders = [f"{self.path}/{part.folder}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+
+    def write(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
+        """Make the rows the content of the table, or of just the named months."""
+        kept = [] if months is None else [part for part in self._contents()[1] if part.month not in months]
+        self._commit(rows, kept)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch. A batch that is replayed is stored only once."""
+        if batch_id not in self.versions():
+            self._commit(rows, self._contents()[1], batch_id)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], keep_if: str = "true") -> None:
+        """Remove the rows whose keys occur in ``changes``, and add those changes that meet ``keep_if``.
+
+        A key must keep its month. ``changes`` is read more than once.
+        """
+        rows, months = changes.where(keep_if), None
         if self.exists():
-            stored = self.read(months_of(changes, self.time_column) if self.time_column else None)
-            unchanged = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
-            changes = unchanged.unionByName(changes)
-        self.write(changes)
-
-
-class BatchLog(_ParquetVersions):
-    """A table that grows by one version per batch of a stream. A batch that is replayed is stored only once."""
+            months = months_of(changes, self.time_column) if self.time_column else None
+            stored = self.read(months)
+            same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+            rows = stored.join(changes, same_key, "left_anti").unionByName(rows)
+        self.write(rows, months)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch unless it is there already, and return its rows as stored."""
-        folder = self.versions().get(batch_id) or self._write(rows, batch_id)
-        return self._scan(list(self._partitions(folder).values()))
+    def _contents(self) -> tuple[str | StructType | None, list[_Part]]:
+        versions = self.versions()
+        if not versions:
+            return self.schema, []
+        contents = json.loads(files.read_text(self.spark, f"{versions[max(versions)]}/{_CONTENTS}"))
+        return StructType.fromJson(contents["schema"]), [_Part(*part) for part in contents["parts"]]
 
-    def months(self) -> set[str]:
-        """The months that hold rows."""
-        return {month for folder in self.versions().values() for month in self._partitions(folder)}
+    def _commit(self, rows: DataFrame, kept: Sequence[_Part], number: int | None = None) -> None:
+        with self.new_version(number) as folder:
+            added = [_Part(posixpath.basename(folder), month) for month in self._write_files(rows, folder)]
+            contents = {"schema": rows.schema.jsonValue(), "parts": [*kept, *added]}
+            files.write_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
 
-    def read(self, months: Collection[str] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The rows of all batches, or just those of the named months and of earlier batches."""
-        folders = [path for number, path in self.versions().items() if before_batch is None or number < before_batch]
-        partitions = [entry for folder in folders for entry in self._partitions(folder).items()]
-        return self._scan([path for month, path in partitions if months is None or month in months])
+    def _write_files(self, rows: DataFrame, folder: str) -> list[str | None]:
+        """Write the rows and tell the months that they fill."""
+        if not self.time_column:
+            rows.write.parquet(folder)
+            return [None]
+        # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
+        dated = rows.selectExpr("*", f"{_month_name(self.time_column)} AS {_MONTH}").hint("rebalance", _MONTH)
+        dated.write.partitionBy(_MONTH).parquet(folder)
+        return [path.rpartition("=")[2] for path in files.matching_paths(self.spark, folder, f"{_MONTH}=*")]
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -145,3 +162,10 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path)
     table.write(rows)
     return table.read()
+
+
+def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write several tables at once, each under its name in ``folder``, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(save_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, side_by_side(spark, writes), strict=True))

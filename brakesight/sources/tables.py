@@ -2,13 +2,16 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from brakesight.functions.sql_text import literal
+from brakesight.sources import files
+
 DATASETS = ("previous", "present")
 
 # Columns that identify or label a row. Every other column of a readout is a sensor, and of a truck an attribute.
@@ -16,8 +19,9 @@ _DESCRIPTIVE_COLUMNS = frozenset(
     {"readout_id", "truck_id", "depot_id", "read_at", "class", "label", "dataset", "line_id", "file_name"}
 )
 
-# Below this many rows a task is over before a shuffle could have helped it.
-_ROWS_WORTH_SPREADING = 5_000
+# Below the first size a task is over before a shuffle could have helped it. The second is a usual row group.
+_BYTES_WORTH_SPREADING = 2 * 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,14 +34,21 @@ def measured_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in _DESCRIPTIVE_COLUMNS]
 
 
-def read_readouts(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """The 'previous' or the 'present' readouts, laid out for work on all their sensors."""
-    return spread(read_table(spark, data_dir, f"readouts_{dataset}"), "readout_id")
+def read_trucks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The truck register and the names of its attributes."""
+    trucks = read_table(spark, data_dir, "trucks")
+    return trucks, measured_columns(trucks)
+
+
+def read_readouts(spark: SparkSession, data_dir: str, dataset: str) -> tuple[DataFrame, list[str]]:
+    """The 'previous' or the 'present' readouts and the names of their sensors."""
+    readouts = read_table(spark, data_dir, f"readouts_{dataset}")
+    return readouts, measured_columns(readouts)
 
 
 def read_both_readouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """The previous readouts, the present readouts, and the sensors that they must have in common."""
-    previous, present = (read_readouts(spark, data_dir, dataset) for dataset in DATASETS)
+    previous, present = (read_table(spark, data_dir, f"readouts_{dataset}") for dataset in DATASETS)
     return previous, present, shared_sensors(previous, present)
 
 
@@ -54,26 +65,26 @@ def shared_sensors(previous: DataFrame, present: DataFrame) -> list[str]:
 
 def stacked(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """The rows of all frames, each marked with its frame's name in a new first column."""
-    marked = [rows.select(F.lit(name).alias(name_column), "*") for name, rows in frames.items()]
+    marked = [rows.selectExpr(f"{literal(name)} AS {name_column}", "*") for name, rows in frames.items()]
     return reduce(DataFrame.unionByName, marked)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition a freshly read table by its unique ``key`` if its files would keep few cores busy.
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Repartition ahead of costly work per row, if the files that the rows come from would keep few cores busy.
 
-    A Parquet row group cannot be split, so a table written as one is read by one task. A table of many files is
-    returned untouched; for the others the check reads no column.
+    A Parquet row group cannot be split, so a small table written as one is read by one task. A table with a file
+    or a row group for every core is returned untouched, so no more than one wave of tasks is ever shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
-        return scan
-    task_rows = [row["count"] for row in scan.groupBy(F.spark_partition_id()).count().collect()]
-    fair_share = max(sum(task_rows) / cores * 3, _ROWS_WORTH_SPREADING)
-    return scan.repartition(cores, key) if max(task_rows, default=0) > fair_share else scan
+    spark = rows.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(paths) >= cores:
+        return rows
+    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    return rows.repartition(cores, *unique_key) if _BYTES_WORTH_SPREADING < size < cores * _ROW_GROUP_BYTES / 2 else rows
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows, such as one per sensor, as a constant relation whose size the optimiser knows."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brakesight.functions.sql_text import quoted
+from brakesight.functions.sql_text import exprs, one_of, quoted
 from brakesight.functions.values import CSV_MISSING_TOKENS, to_number
 
 UPLOAD_SENSORS = tuple(f"s{number:03d}" for number in range(1, 171))
@@ -20,40 +19,42 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Line ids are unique, and the same on every run over the same files with the same split size.
     """
-    return spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz}").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("value").alias("line_text"),
+    return spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz}").selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "value AS line_text",
     )
 
 
 def classify_lines(lines: DataFrame, sensors: Sequence[str] = UPLOAD_SENSORS) -> DataFrame:
     """Add each line's ``class`` (its first field), ``n_fields`` and ``status``, without splitting it yet."""
-    text, first_field = F.col("line_text"), F.col("class")
-    n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    status = (
-        F.when(text.isNull() | (text == "") | (first_field == "class"), SKIPPED)
-        .when(F.col("n_fields") != len(sensors) + 1, MALFORMED)
-        .when(first_field.isin(*CSV_MISSING_TOKENS), UNLABELLED)
-        .otherwise(ACCEPTED)
+    measured = lines.selectExpr(
+        "*",
+        "substring_index(line_text, ',', 1) AS class",
+        "octet_length(line_text) - octet_length(replace(line_text, ',')) + 1 AS n_fields",
     )
-    measured = lines.withColumns({"class": F.substring_index(text, ",", 1), "n_fields": n_commas + 1})
-    return measured.withColumn("status", status)
+    status = f"""CASE
+        WHEN line_text IS NULL OR line_text = '' OR class = 'class' THEN '{SKIPPED}'
+        WHEN n_fields != {len(sensors) + 1} THEN '{MALFORMED}'
+        WHEN {one_of("class", CSV_MISSING_TOKENS)} THEN '{UNLABELLED}'
+        ELSE '{ACCEPTED}' END"""
+    return measured.select("*", *exprs(status=status))
 
 
 def sensor_fields(classified: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """The lines of the given statuses, with the texts after the class as the array ``fields``."""
-    fields = F.slice(F.split("line_text", ","), 2, F.col("n_fields") - 1)
-    return classified.where(F.col("status").isin(*statuses)).withColumn("fields", fields)
+    chosen = classified.where(one_of("status", statuses))
+    return chosen.selectExpr("*", "slice(split(line_text, ','), 2, n_fields - 1) AS fields")
 
 
 def accepted_readouts(classified: DataFrame, sensors: Sequence[str] = UPLOAD_SENSORS) -> DataFrame:
     """The accepted lines as typed rows with one double column per sensor, null where a field is no number."""
-    parsed = sensor_fields(classified, [ACCEPTED]).withColumn("numbers", F.transform("fields", to_number))
+    numbers = f"transform(fields, field -> {to_number('field')}) AS numbers"
     typed = [f"numbers[{position}] AS {quoted(sensor)}" for position, sensor in enumerate(sensors)]
+    parsed = sensor_fields(classified, [ACCEPTED]).selectExpr("*", numbers)
     return parsed.selectExpr("line_id", "file_name", "class", *typed)
 
 
 def malformed_lines(classified: DataFrame) -> DataFrame:
     """The lines with a wrong number of fields, whole, so that the depot can be asked about them."""
-    return classified.where(F.col("status") == MALFORMED).select("line_id", "file_name", "n_fields", "line_text")
+    return classified.where(f"status = '{MALFORMED}'").select("line_id", "file_name", "n_fields", "line_text")
