@@ -20,6 +20,7 @@ PARTIAL_SCHEMA = "first_row bigint, numbers binary"
 _BLOCK_ROWS = 10_000
 _CHUNK_NUMBERS = 4096
 
+type Measure = Callable[[np.ndarray], np.ndarray]
 type Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -52,13 +53,14 @@ def combine_partials(partials: DataFrame, shape: tuple[int, int], merge: Merge =
 
 
 def fold_blocks(
-    rows: DataFrame,
-    columns: Sequence[str],
-    measure: Callable[[np.ndarray], np.ndarray],
-    shape: tuple[int, int],
-    merge: Merge = np.add,
+    rows: DataFrame, columns: Sequence[str], measure: Measure, shape: tuple[int, int], merge: Merge = np.add
 ) -> np.ndarray:
     """Merge ``measure`` of every block of the table, a rows-by-columns matrix with NaN in the gaps."""
+    return fold_arrays(as_arrays(rows, columns), measure, shape, merge)
+
+
+def fold_arrays(arrays: DataFrame, measure: Measure, shape: tuple[int, int], merge: Merge = np.add) -> np.ndarray:
+    """Like :func:`fold_blocks`, for a table whose columns are already the array ``cells``."""
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -68,4 +70,4 @@ def fold_blocks(
         if total is not None:
             yield as_partial(total)
 
-    return combine_partials(as_arrays(rows, columns).mapInArrow(fold, PARTIAL_SCHEMA), shape, merge)
+    return combine_partials(arrays.mapInArrow(fold, PARTIAL_SCHEMA), shape, merge)

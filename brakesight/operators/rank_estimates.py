@@ -10,7 +10,7 @@ because their shared rows crowd into a few bins, are ranked exactly.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,12 +20,9 @@ from brakesight.operators.folding import fold_blocks
 from brakesight.operators.ranks import centred_ranks
 from brakesight.operators.sketches import cut_points
 from brakesight.operators.summary import ColumnProfile, names_of
-from brakesight.sources.tables import spread
 
 # The table of ranks goes to every executor. Wider tables get fewer bins, to keep it within about this many numbers.
 _MOST_RANKS = 32_000_000
-# Few enough rows for all their ranks to stay in the processor's cache.
-_ROWS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -51,14 +48,19 @@ class _Bins:
         return np.append(True, np.nextafter(edges[1:], -np.inf) > edges[:-1])
 
     def of(self, block: np.ndarray) -> np.ndarray:
-        found = [np.searchsorted(edges, readings) for edges, readings in zip(self.upper_edges, block.T, strict=True)]
-        return np.column_stack(found) + self.starts[:-1]
+        """The bin of each cell, as a columns-by-rows matrix."""
+        bins = np.empty(block.shape[::-1], np.intp)
+        for number, (edges, start) in enumerate(zip(self.upper_edges, self.starts, strict=False)):
+            bins[number] = start + np.searchsorted(edges, block[:, number])
+        return bins
 
     def counts(self, block: np.ndarray) -> np.ndarray:
         """For each column, the counts of all bins in the rows where it has a reading."""
-        bins, size = self.of(block), self.starts[-1]
-        in_gaps = np.stack([np.bincount(bins[gaps].ravel(), minlength=size) for gaps in np.isnan(block).T])
-        return np.subtract(np.bincount(bins.ravel(), minlength=size), in_gaps, out=in_gaps)
+        bins, size = self.of(block).T.copy(), self.starts[-1]
+        counts = np.tile(np.bincount(bins.ravel(), minlength=size), (block.shape[1], 1))
+        for number, gaps in enumerate(np.isnan(block).T):
+            counts[number] -= np.bincount(bins[gaps].ravel(), minlength=size)
+        return counts
 
 
 def estimate_spearman(
@@ -78,25 +80,22 @@ def estimate_spearman(
     bins = _Bins.at(cut_points(rows, columns, n_bins, profiles[0].n_rows))
     counts = fold_blocks(rows, columns, bins.counts, (width, bins.starts[-1]))
 
-    ranks = np.zeros((bins.starts[-1], width), np.float32)
+    # Row b of the table holds the ranks of all bins within the rows that have a reading of column b.
+    ranks = np.zeros(counts.shape, np.float32)
     n, squares, hidden_squares = np.zeros((3, width, width))
     for number, (start, end) in enumerate(pairwise(bins.starts)):
         own_counts = counts[:, start : end - 1]
-        own_ranks = centred_ranks(own_counts)
-        ranks[start : end - 1] = own_ranks.T
+        ranks[:, start : end - 1] = own_ranks = centred_ranks(own_counts)
         n[number], squares[number] = own_counts.sum(axis=1), (own_counts * own_ranks**2).sum(axis=1)
         hidden_squares[number] = (own_counts**3 - own_counts) / 3 @ bins.can_differ(number)
 
     def products_of(block: np.ndarray) -> np.ndarray:
-        found, products = bins.of(block), np.zeros((width, width))
-        for first in range(0, len(found), _ROWS_AT_ONCE):
-            ranked = ranks.take(found[first : first + _ROWS_AT_ONCE], axis=0)
-            products += np.einsum("rab,rba->ab", ranked, ranked)
-        return products
+        found = bins.of(block)
+        pairs = combinations_with_replacement(range(width), 2)
+        return np.array([[ranks[b].take(found[a]) @ ranks[a].take(found[b])] for a, b in pairs], float)
 
-    products = fold_blocks(spread(rows), columns, products_of, (width, width))
     a, b = np.triu_indices(width)
-    sums = np.column_stack([n[a, b], squares[a, b], squares[b, a], products[a, b]])
+    sums = np.column_stack([n[a, b], squares[a, b], squares[b, a], fold_blocks(rows, columns, products_of, (len(a), 1))])
     estimates = Correlations.undefined(columns).with_sums(a, b, sums)
 
     angles = np.arctan2(np.sqrt(hidden_squares), np.sqrt(squares))

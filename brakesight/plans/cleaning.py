@@ -10,7 +10,7 @@ from brakesight.operators.cells import value_array
 from brakesight.operators.filling import FillPlan, fit_category_fills, fit_fills
 from brakesight.operators.roles import coerce_to_numbers, column_roles, normalise_missing
 from brakesight.sources.store import Table
-from brakesight.sources.tables import read_both_readouts, read_readouts, read_trucks, spread, stacked
+from brakesight.sources.tables import read_both_readouts, read_readouts, read_trucks, stacked
 from brakesight.sources.workspace import output_folder
 
 NUMBER_ATTRIBUTES = ("payload_kg", "axle_count", "build_year", "odometer_km", "tank_bar", "has_trailer")
@@ -86,5 +86,5 @@ def register_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fill_and_store(readouts: DataFrame, plan: FillPlan, folder: str) -> DataFrame:
-    Table(readouts.sparkSession, f"{folder}/filled").write(plan.apply(spread(readouts, "readout_id")))
+    Table(readouts.sparkSession, f"{folder}/filled").write(plan.apply(readouts))
     return plan.filled_readings(readouts, "readout_id").withColumnRenamed("column", "sensor")

@@ -1,18 +1,22 @@
 """Estimates with known error bounds, for tables on which the exact figures would shuffle too much."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brakesight.operators.rank_estimates import estimate_spearman
 from brakesight.operators.roc import estimate_area
 from brakesight.operators.sketches import estimate_distinct, estimate_percentiles, frequent_values
 from brakesight.operators.summary import profile_columns
+from brakesight.session import side_by_side
 from brakesight.sources.scores import read_monthly_scores
 from brakesight.sources.tables import DATASETS, read_readouts, read_trucks, stacked
 
 
 def approx_sensor_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's quartiles in both readout sets from one scan, each within a thousandth of its readings' ranks."""
-    quartiles = {dataset: estimate_percentiles(*read_readouts(spark, data_dir, dataset)) for dataset in DATASETS}
+    estimates = [partial(estimate_percentiles, *read_readouts(spark, data_dir, dataset)) for dataset in DATASETS]
+    quartiles = dict(zip(DATASETS, side_by_side(spark, estimates), strict=True))
     return stacked(quartiles, "dataset").withColumnRenamed("column", "sensor")
 
 

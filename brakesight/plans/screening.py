@@ -17,7 +17,7 @@ from brakesight.operators.selection import Drop, drop_table, redundant_columns
 from brakesight.operators.summary import ColumnProfile, most_complete, profile_columns
 from brakesight.session import side_by_side
 from brakesight.sources.store import Table
-from brakesight.sources.tables import read_readouts, small_frame, spread
+from brakesight.sources.tables import read_readouts, small_frame
 from brakesight.sources.workspace import output_folder
 
 _SENSOR_PAIR = {"column_a": "sensor_a", "column_b": "sensor_b"}
@@ -66,7 +66,7 @@ def drop_correlated_by_variance(
     """
     previous, sensors = read_readouts(spark, data_dir, "previous")
     numeric = most_complete(profile_columns(previous, sensors, MEDIAN))
-    filled = median_fills(numeric).apply(spread(previous, "readout_id"))
+    filled = median_fills(numeric).apply(previous)
     drops = redundant_columns(filled, [profile.filled_with(profile.median) for profile in numeric], keep=keep)
     return _store_without(previous, drops, output_dir)
 
@@ -108,6 +108,6 @@ def _most_complete_sensors(
 
 def _store_without(readouts: DataFrame, drops: Sequence[Drop], output_dir: str | None) -> DataFrame:
     spark = readouts.sparkSession
-    screened = spread(readouts.drop(*[drop.dropped for drop in drops]), "readout_id")
+    screened = readouts.drop(*[drop.dropped for drop in drops])
     Table(spark, f"{output_folder(spark, output_dir, 'screen')}/screened").write(screened)
     return drop_table(spark, drops)

@@ -1,18 +1,13 @@
 """The cluster's shared folder, where lineage is cut and where output goes by default."""
 
-import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Iterative jobs pay for every task in every step: a small table gets a few tasks, a large one tasks of a fixed size.
-_FEW_TASKS, _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 8, 8_000, 100_000
-
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -39,13 +34,3 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def materialise_evenly(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
-    """Materialise ``n_rows`` rows in a layout that depends on their unique ``keys`` alone.
-
-    Seeded sampling goes by partition and position. On this layout it picks the same rows on every cluster,
-    however the input files were split and whichever tasks had to be run again.
-    """
-    n_tasks = max(math.ceil(n_rows / _MOST_TASK_ROWS), min(math.ceil(n_rows / _FEWEST_TASK_ROWS), _FEW_TASKS), 1)
-    return materialise(rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys))

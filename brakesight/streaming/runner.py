@@ -1,5 +1,6 @@
 """Reading input tables as streams, and running queries on them."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from brakesight.sources.workspace import materialise
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 _POLL_SECONDS = 1
 
 
@@ -76,11 +78,12 @@ def run(spark: SparkSession, folder: str, pace: Pace, **writers: DataStreamWrite
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start queries with RocksDB, unless the session has chosen a store: the ids seen so far outgrow any heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STATE_STORE_SETTING)
