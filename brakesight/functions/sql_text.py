@@ -10,6 +10,9 @@ SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# The dollar sign is escaped because Spark expands ${setting} even inside a string constant.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever dots or spaces it holds."""
@@ -21,7 +24,7 @@ def literal(value: str | int | float | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, int):
         return str(value)
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"

@@ -43,7 +43,7 @@ def _readouts(dice: _Dice, first_id: int, first_year: int, days: int) -> pa.Tabl
     random, n = dice.random, dice.n
     classes = dice.pick(_CLASSES)
     wear = random.normal(size=n) + 2.5 * (np.array(classes.to_pylist()) == "pos")
-    values = np.exp(wear[:, None] * random.uniform(-1, 1, 170) + random.normal(size=(n, 170)) * 0.7).round(1)
+    values = np.exp(wear[:, None] * np.cos(np.arange(170)) + random.normal(size=(n, 170)) * 0.7).round(1)
     values[random.random((n, 170)) < np.linspace(0, 0.4, 170)] = np.nan
     values[:, 0] = 7200.1
     values[:, 1] = 1e9 + wear.round(2)

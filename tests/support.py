@@ -2,13 +2,20 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from brakesight.sources import files
+from brakesight.sources.workspace import materialise
 
 SENSORS = [f"s{number:03d}" for number in range(1, 171)]
 
@@ -67,3 +74,29 @@ def _agree(found: object, wanted: object, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return found == wanted
+
+
+def frame_of(spark: SparkSession, columns: pd.DataFrame | dict, tasks: int = 3) -> DataFrame:
+    """Columns as a stored DataFrame of several partitions, with NaN kept apart from None."""
+    table = pa.table({name: pa.array(values, from_pandas=False) for name, values in dict(columns).items()})
+    return materialise(spark.createDataFrame(table).repartition(tasks))
+
+
+def known_class(readouts: pd.DataFrame) -> pd.DataFrame:
+    """The rows that have a class, with their label."""
+    known = readouts[readouts["class"].notna() & ~readouts["class"].isin(["", "na", "NA"])]
+    return known.assign(label=(known["class"] == "pos").astype(int))
+
+
+@contextmanager
+def stop_before_commit(table: str) -> Iterator[None]:
+    """Make the job in the block fail after it has written the named table's files but before they count."""
+    write_text = files.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if Path(path).match(f"{table}/*/_COMMITTED"):
+            raise InterruptedError("stopped on purpose")
+        write_text(spark, path, text)
+
+    with mock.patch.object(files, "write_text", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
