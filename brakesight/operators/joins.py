@@ -19,5 +19,7 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys, where null is a group like any other. The key columns are those of ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same_group = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
+    # Plain equality is the same where a side has no nulls, and lets Spark use its faster table for integer keys.
+    equals = {key: "<=>" if right.schema[key].nullable else "=" for key in keys}
+    same_group = " AND ".join(f"{quoted(key)} {equals[key]} {quoted(alias)}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(same_group), how).drop(*aliases.values())

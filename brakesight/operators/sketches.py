@@ -34,7 +34,7 @@ def estimate_percentiles(
 
     Each block of rows is sorted and thinned to one reading per ``rank_error`` of its readings, which stands in for
     those skipped. The blocks' errors add up to no more than the bound, whatever the order of the data. Sorting whole
-    blocks takes a fifth of the time that ``percentile_approx`` needs to insert their values one by one.
+    blocks takes less than half the time that ``percentile_approx`` needs to insert their values one by one.
     """
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,7 @@ SYMMETRY_LIMIT = 0.5
 
 @dataclass(frozen=True)
 class ColumnProfile:
-    """One column's row of :func:`summarise`. Quantiles that were not asked for are None."""
+    """One column's row of :func:`summarise`. Figures that were not asked for are None."""
 
     column: str
     n: int = 0
@@ -114,9 +114,12 @@ def profile_columns(
     rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] | None = None
 ) -> list[ColumnProfile]:
     """The summary of the whole table as one object per column, in the order of ``columns``."""
-    summary = summarise(rows, columns, quantiles=quantiles).collect()
-    found = {row.column: ColumnProfile(**row.asDict()) for row in summary}
-    return [found.get(name) or ColumnProfile(name) for name in columns]
+    return _as_profiles(summarise(rows, columns, quantiles=quantiles), columns)
+
+
+def count_readings(rows: DataFrame, columns: Sequence[str]) -> list[ColumnProfile]:
+    """Profiles of just the counts and ``is_numeric``, which is all that choosing the most complete columns takes."""
+    return _as_profiles(summarise(rows, columns).select("column", "n", "n_missing", "is_numeric"), columns)
 
 
 def most_complete(profiles: Iterable[ColumnProfile], limit: int | None = None) -> list[ColumnProfile]:
@@ -130,6 +133,11 @@ def names_of(profiles: Iterable[ColumnProfile]) -> list[str]:
     return [profile.column for profile in profiles]
 
 
+def _as_profiles(summary: DataFrame, columns: Sequence[str]) -> list[ColumnProfile]:
+    found = {row.column: ColumnProfile(**row.asDict()) for row in summary.collect()}
+    return [found.get(name) or ColumnProfile(name) for name in columns]
+
+
 def _with_pooled_moments(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to every bin ``pooled``, the moments of its whole group."""
     group = over(keys, ["min_value"], WHOLE)

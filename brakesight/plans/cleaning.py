@@ -85,6 +85,12 @@ def register_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.where("n_missing > 0").withColumnRenamed("column", "attribute")
 
 
+def fill_truck_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole register with the fills of :func:`register_fill_audit` applied and its numeric attributes typed."""
+    trucks, attributes = read_trucks(spark, data_dir)
+    return fit_fills(trucks, attributes).apply(trucks)
+
+
 def _fill_and_store(readouts: DataFrame, plan: FillPlan, folder: str) -> DataFrame:
     Table(readouts.sparkSession, f"{folder}/filled").write(plan.apply(readouts))
     return plan.filled_readings(readouts, "readout_id").withColumnRenamed("column", "sensor")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brakesight.operators.rank_estimates import estimate_spearman
 from brakesight.operators.roc import estimate_area
 from brakesight.operators.sketches import estimate_distinct, estimate_percentiles, frequent_values
-from brakesight.operators.summary import profile_columns
+from brakesight.operators.summary import count_readings
 from brakesight.session import side_by_side
 from brakesight.sources.scores import read_monthly_scores
 from brakesight.sources.tables import DATASETS, read_readouts, read_trucks, stacked
@@ -37,7 +37,7 @@ def approx_frequent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spearman_all_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of all pairs of numeric training sensors, within 0.03 where they share 200 rows."""
     previous, sensors = read_readouts(spark, data_dir, "previous")
-    numeric = [profile for profile in profile_columns(previous, sorted(sensors)) if profile.is_numeric]
+    numeric = [profile for profile in count_readings(previous, sorted(sensors)) if profile.is_numeric]
     pairs = estimate_spearman(previous, numeric).lower_triangle(spark)
     return pairs.selectExpr("column_b AS sensor_a", "column_a AS sensor_b", "n", "r")
 

@@ -53,9 +53,8 @@ def tune_and_store(
         ],
     )
     best = cheapest(curves, _MODEL)
-    measures = exprs(accuracy=ACCURACY, **{f"pos_{name}": measure for name, measure in class_measures().items()})
     tables = {
-        "evaluation": best.select("*", *measures).join(area_under(points, _MODEL).select(*_MODEL, "roc_auc"), _MODEL),
+        "evaluation": _with_measures(best, points),
         "confusion_matrix": confusion_cells(best, _MODEL),
         "class_report": class_report(best, _MODEL),
         "roc_curve": roc_curves(points, _MODEL),
@@ -75,6 +74,14 @@ def tune_threshold_and_evaluate(
     return tune_and_store(read_judged_scores(spark, data_dir), folder, thresholds, prices)
 
 
+def evaluate_at_threshold(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, prices: Prices = STANDARD_PRICES
+) -> DataFrame:
+    """Each model's outcomes, cost and measures at one given threshold: by default, what it does without tuning."""
+    scores = read_judged_scores(spark, data_dir)
+    return _with_measures(cost_curves(scores, _MODEL, [threshold], prices).drop("idx"), roc_points(scores, _MODEL))
+
+
 def repair_worklist(spark: SparkSession, data_dir: str, threshold: float = REPAIR_THRESHOLD) -> DataFrame:
     """Per model and depot, the trucks whose latest score calls for an inspection, riskiest first.
 
@@ -151,3 +158,8 @@ def threshold_backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 def model_head_to_head(spark: SparkSession, data_dir: str, threshold: float = REPAIR_THRESHOLD) -> DataFrame:
     """Where every two models disagree and what each costs, on just the checks that both scored."""
     return head_to_head(read_judged_scores(spark, data_dir), reaches(threshold))
+
+
+def _with_measures(outcomes: DataFrame, points: DataFrame) -> DataFrame:
+    measures = exprs(accuracy=ACCURACY, **{f"pos_{name}": measure for name, measure in class_measures().items()})
+    return outcomes.select("*", *measures).join(area_under(points, _MODEL).select(*_MODEL, "roc_auc"), _MODEL)

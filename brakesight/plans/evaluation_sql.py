@@ -14,14 +14,21 @@ _ROC_COUNTS = f"""(
 
 COST_CURVES = f"SELECT * FROM {curves('model_name')}"
 
-TUNED_EVALUATION = f"""
-SELECT model_name, idx, threshold, tp, fp, fn, tn, cost, (tp + tn) / (n_pos + n_neg) AS accuracy,
+_MEASURES = """tp, fp, fn, tn, cost, (tp + tn) / (n_pos + n_neg) AS accuracy,
     tp / greatest(tp + fp, 1) AS pos_precision, tp / greatest(tp + fn, 1) AS pos_recall,
-    2 * tp / greatest(2 * tp + fp + fn, 1) AS pos_f1, roc_auc
+    2 * tp / greatest(2 * tp + fp + fn, 1) AS pos_f1, roc_auc"""
+
+TUNED_EVALUATION = f"""
+SELECT model_name, idx, threshold, {_MEASURES}
 FROM {curves("model_name")} JOIN {areas("model_name")} USING (model_name)
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY cost, idx) = 1
 """
 
+UNTUNED_EVALUATION = f"""
+WITH decided AS (SELECT model_name, {outcomes("0.5")} FROM {JUDGED_SCORES} GROUP BY model_name)
+SELECT model_name, 0.5::DOUBLE AS threshold, {_MEASURES} FROM decided JOIN {areas("model_name")} USING (model_name)
+"""
+
 REPAIR_WORKLIST = """
 WITH latest AS (
     SELECT * FROM score_log WHERE truck_id IS NOT NULL AND scored_at IS NOT NULL AND score BETWEEN 0 AND 1

@@ -14,7 +14,7 @@ from brakesight.operators.ordering import with_position
 from brakesight.operators.quantiles import MEDIAN
 from brakesight.operators.roc import area_under, roc_points
 from brakesight.operators.selection import Drop, drop_table, redundant_columns
-from brakesight.operators.summary import ColumnProfile, most_complete, profile_columns
+from brakesight.operators.summary import ColumnProfile, count_readings, most_complete, profile_columns
 from brakesight.session import side_by_side
 from brakesight.sources.store import Table
 from brakesight.sources.tables import read_readouts, small_frame
@@ -103,7 +103,7 @@ def _most_complete_sensors(
     spark: SparkSession, data_dir: str, dataset: str, limit: int | None = None
 ) -> tuple[DataFrame, list[ColumnProfile]]:
     readouts, sensors = read_readouts(spark, data_dir, dataset)
-    return readouts, most_complete(profile_columns(readouts, sensors), limit)
+    return readouts, most_complete(count_readings(readouts, sensors), limit)
 
 
 def _store_without(readouts: DataFrame, drops: Sequence[Drop], output_dir: str | None) -> DataFrame:

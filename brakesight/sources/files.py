@@ -10,11 +10,21 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in a folder that match a glob pattern, in order."""
+def _matches(spark: SparkSession, folder: str, pattern: str):
     plain_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
     system, location = _locate(spark, f"{plain_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    return system.globStatus(location) or ()
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of the :func:`matching_names`, without fetching the others."""
+    matches = _matches(spark, folder, pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -21,7 +21,7 @@ from brakesight.session import side_by_side
 from brakesight.sources import files
 from brakesight.sources.tables import small_frame
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_committed"
 _CONTENTS = "_contents.json"
 _MONTH = "stored_month"
 
@@ -36,8 +36,8 @@ def months_of(rows: DataFrame, *times: str) -> set[str]:
     return {row[0] for row in months.distinct().collect()}
 
 
-def _version_number(folder: str) -> int:
-    return int(posixpath.basename(folder)[1:].partition("-")[0])
+def _version_number(version: str) -> int:
+    return int(version[1:].partition("-")[0])
 
 
 class VersionedFolder:
@@ -47,30 +47,29 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> dict[int, str]:
-        """The folders of the complete versions by number, oldest first."""
-        markers = files.matching_paths(self.spark, self.path, f"v[0-9]*-*/{_MARKER}")
-        return {_version_number(folder): folder for folder in map(posixpath.dirname, markers)}
-
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self.versions())
+        return self._newest() is not None
+
+    def latest(self) -> str | None:
+        """The folder of the newest complete version, if there is one."""
+        newest = self._newest()
+        return newest and f"{self.path}/{newest}"
 
-    def latest(self) -> str:
-        """The folder of the newest complete version."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been saved in {self.path}")
-        return versions[max(versions)]
+    def next_number(self) -> int:
+        """The lowest number that a new version may have."""
+        newest = self._newest()
+        return _version_number(newest) + 1 if newest else 0
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give an unused folder to write to, and mark it complete if the block ends without an error."""
-        if number is None:
-            number = max(self.versions(), default=-1) + 1
-        folder = f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-        yield folder
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        version = f"v{self.next_number() if number is None else number:010d}-{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{version}"
+        files.write_text(self.spark, f"{self.path}/{_MARKERS}/{version}", "")
+
+    def _newest(self) -> str | None:
+        return files.last_name(self.spark, f"{self.path}/{_MARKERS}", "v*")
 
 
 class _Part(NamedTuple):
@@ -88,7 +87,8 @@ class Table(VersionedFolder):
     """A Parquet table, partitioned by the month of ``time_column`` if there is one.
 
     Each version lists the folders that make up the table, so an update rewrites only the months it touches, however
-    long the history is. With a ``schema``, a table that was never written reads as empty.
+    long the history is. A stream numbers its versions by ``batch_id``, so a batch that is replayed is stored only
+    once. With a ``schema``, a table that was never written reads as empty.
     """
 
     def __init__(
@@ -110,15 +110,14 @@ class Table(VersionedFolder):
         folders = [f"{self.path}/{part.folder}" for part in parts]
         return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
-    def write(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
+    def write(self, rows: DataFrame, months: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Make the rows the content of the table, or of just the named months."""
         kept = [] if months is None else [part for part in self._contents()[1] if part.month not in months]
-        self._commit(rows, kept)
+        self._commit(rows, kept, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch. A batch that is replayed is stored only once."""
-        if batch_id not in self.versions():
-            self._commit(rows, self._contents()[1], batch_id)
+        """Add a stream's batch."""
+        self._commit(rows, self._contents()[1], batch_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep_if: str = "true") -> None:
         """Remove the rows whose keys occur in ``changes``, and add those changes that meet ``keep_if``.
@@ -133,15 +132,27 @@ class Table(VersionedFolder):
             rows = stored.join(changes, same_key, "left_anti").unionByName(rows)
         self.write(rows, months)
 
+    def last_changes(self) -> dict[str, int]:
+        """For each month with rows, the number of the version that last wrote to it."""
+        return {part.month: _version_number(part.version) for part in self._contents()[1]}
+
+    def superseded_folders(self) -> list[str]:
+        """The older versions that the table no longer uses. They can be removed once no reader is left on them."""
+        newest = self._newest() or ""
+        in_use = {part.version for part in self._contents()[1]}
+        versions = files.matching_names(self.spark, self.path, "v[0-9]*-*")
+        return [f"{self.path}/{version}" for version in versions if version < newest and version not in in_use]
+
     def _contents(self) -> tuple[str | StructType | None, list[_Part]]:
-        versions = self.versions()
-        if not versions:
+        if not (folder := self.latest()):
             return self.schema, []
-        contents = json.loads(files.read_text(self.spark, f"{versions[max(versions)]}/{_CONTENTS}"))
+        contents = json.loads(files.read_text(self.spark, f"{folder}/{_CONTENTS}"))
         return StructType.fromJson(contents["schema"]), [_Part(*part) for part in contents["parts"]]
 
-    def _commit(self, rows: DataFrame, kept: Sequence[_Part], number: int | None = None) -> None:
-        with self.new_version(number) as folder:
+    def _commit(self, rows: DataFrame, kept: Sequence[_Part], batch_id: int | None) -> None:
+        if batch_id is not None and batch_id < self.next_number():
+            return
+        with self.new_version(batch_id) as folder:
             added = [_Part(posixpath.basename(folder), month) for month in self._write_files(rows, folder)]
             contents = {"schema": rows.schema.jsonValue(), "parts": [*kept, *added]}
             files.write_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
@@ -154,7 +165,7 @@ class Table(VersionedFolder):
         # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
         dated = rows.selectExpr("*", f"{_month_name(self.time_column)} AS {_MONTH}").hint("rebalance", _MONTH)
         dated.write.partitionBy(_MONTH).parquet(folder)
-        return [path.rpartition("=")[2] for path in files.matching_paths(self.spark, folder, f"{_MONTH}=*")]
+        return [name.partition("=")[2] for name in files.matching_names(self.spark, folder, f"{_MONTH}=*")]
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,0 +1,59 @@
+"""Matching workshop verdicts to their readouts when either may arrive first, however late.
+
+Both sides must be kept for good. The state of a stream-stream join would hold every wide readout and could not split
+a hot key. Both are therefore stored as monthly Parquet tables, and each batch is joined, as an ordinary adaptive
+join, with just the months that its times can match.
+"""
+
+from pyspark.sql import DataFrame
+
+from brakesight.functions.labels import labelled
+from brakesight.functions.sql_text import quoted
+from brakesight.session import side_by_side
+from brakesight.sources.store import Table, months_of
+from brakesight.sources.tables import measured_columns
+
+FINDING_SCHEMA = "finding_id bigint, readout_id bigint, class string, found_at timestamp_ntz"
+
+_MATCH_WINDOW = "INTERVAL 30 DAYS"
+
+
+class CaseMatcher:
+    """The table of ``cases`` in a folder, fed by ``arrivals``: a stream of readouts and one of findings as one."""
+
+    def __init__(self, readouts: DataFrame, findings: DataFrame, folder: str):
+        self.spark = readouts.sparkSession
+        dated, verdicts = readouts.where("read_at IS NOT NULL"), labelled(findings).drop("class").dropna()
+        self.arrivals = dated.unionByName(verdicts, allowMissingColumns=True)
+        self.readouts = Table(self.spark, f"{folder}/seen_readouts", "read_at", dated.schema)
+        self.findings = Table(self.spark, f"{folder}/seen_findings", "found_at", verdicts.schema)
+        self.cases = Table(self.spark, f"{folder}/cases", schema=_matches(dated, verdicts).schema)
+
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch of the arrivals and append the cases that it completes."""
+
+        def keep_readouts() -> None:
+            self.readouts.append(batch.where("finding_id IS NULL").drop("finding_id", "found_at", "label"), batch_id)
+
+        def keep_new_findings() -> None:
+            delivered = batch.where("finding_id IS NOT NULL").select(*self.findings.schema.names)
+            known = self.findings.read(months_of(delivered, "found_at"), range(batch_id))
+            self.findings.append(delivered.distinct().join(known, "finding_id", "left_anti"), batch_id)
+
+        side_by_side(self.spark, [keep_readouts, keep_new_findings])
+        new_readouts, new_findings = self.readouts.read(batches=[batch_id]), self.findings.read(batches=[batch_id])
+        all_readouts = self.readouts.read(_months_within_window(new_findings, "found_at", -1))
+        old_findings = self.findings.read(_months_within_window(new_readouts, "read_at", 1), range(batch_id))
+        self.cases.append(_matches(all_readouts, new_findings).union(_matches(new_readouts, old_findings)), batch_id)
+
+
+def _months_within_window(rows: DataFrame, time: str, direction: int) -> set[str]:
+    # The middle of the window catches a February that lies wholly inside it.
+    return months_of(rows, *[f"{time} + {_MATCH_WINDOW} * {direction * share}" for share in (0, 0.5, 1)])
+
+
+def _matches(readouts: DataFrame, findings: DataFrame) -> DataFrame:
+    matched = readouts.join(findings, "readout_id").where(f"found_at BETWEEN read_at AND read_at + {_MATCH_WINDOW}")
+    delay = "(found_at - read_at) DIV INTERVAL 1 SECOND AS delay_seconds"
+    sensors = map(quoted, measured_columns(readouts))
+    return matched.selectExpr("finding_id", "readout_id", "truck_id", "label", delay, *sensors)

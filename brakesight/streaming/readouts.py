@@ -5,21 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from brakesight.functions.costs import MORE_LIKELY_THAN_NOT
-from brakesight.functions.labels import POSITIVE_CLASS, labelled
+from brakesight.functions.labels import POSITIVE_CLASS
 from brakesight.functions.sql_text import exprs, quoted
 from brakesight.models.boosting import COST_WEIGHTED, BoostingSettings, RepairModel
 from brakesight.operators.drift import monthly_shifts
 from brakesight.operators.summary import profile_columns
-from brakesight.session import side_by_side
 from brakesight.sources import uploads
-from brakesight.sources.store import Table, months_of
-from brakesight.sources.tables import measured_columns, read_readouts
+from brakesight.sources.store import Table
+from brakesight.sources.tables import read_readouts
 from brakesight.sources.workspace import output_folder
+from brakesight.streaming.cases import FINDING_SCHEMA, CaseMatcher
 from brakesight.streaming.runner import CATCH_UP, Pace, appending, read_stream, run, upserting
 
-_FINDING_SCHEMA = "finding_id bigint, readout_id bigint, class string, found_at timestamp_ntz"
-_MATCH_WINDOW = "INTERVAL 30 DAYS"
-
 
 def stream_ingest_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -91,48 +88,16 @@ def stream_label_readouts(
 ) -> DataFrame:
     """Append to ``cases`` each workshop verdict given within 30 days of its readout, with that readout's sensors.
 
-    Either side may come first, however late, so both are kept for good. A join's own state would hold every wide
-    readout and could not split a hot key. Both sides are therefore stored as monthly Parquet tables, and a batch is
-    joined with just the months that its times can match.
+    Either side may come first, however late. Each ``finding_id`` counts once.
     """
     folder = output_folder(spark, output_dir, "stream-label")
-    arriving = _readout_stream(spark, data_dir, sensors, pace).where("read_at IS NOT NULL")
-    verdicts = labelled(read_stream(spark, data_dir, "workshop_findings", _FINDING_SCHEMA, pace)).drop("class").dropna()
-    readouts = Table(spark, f"{folder}/seen_readouts", "read_at")
-    findings = Table(spark, f"{folder}/seen_findings", "found_at", verdicts.schema)
-    cases = Table(spark, f"{folder}/cases", schema=_cases(arriving, verdicts).schema)
-
-    def keep_new_findings(batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.where("finding_id IS NOT NULL").select(*verdicts.columns)
-        known = findings.read(months_of(delivered, "found_at"), range(batch_id))
-        findings.append(delivered.distinct().join(known, "finding_id", "left_anti"), batch_id)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.where("finding_id IS NULL").drop("finding_id", "found_at", "label")
-        side_by_side(spark, [lambda: readouts.append(delivered, batch_id), lambda: keep_new_findings(batch, batch_id)])
-        new_readouts, new_findings = readouts.read(batches=[batch_id]), findings.read(batches=[batch_id])
-        all_readouts = readouts.read(_months_within_window(new_findings, "found_at", -1))
-        old_findings = findings.read(_months_within_window(new_readouts, "read_at", 1), range(batch_id))
-        cases.append(_cases(all_readouts, new_findings).union(_cases(new_readouts, old_findings)), batch_id)
-
-    both = arriving.unionByName(verdicts, allowMissingColumns=True)
-    run(spark, folder, pace, cases=both.writeStream.foreachBatch(match))
-    return cases.read().select("finding_id", "readout_id", "truck_id", "label", "delay_seconds")
+    findings = read_stream(spark, data_dir, "workshop_findings", FINDING_SCHEMA, pace)
+    matcher = CaseMatcher(_readout_stream(spark, data_dir, sensors, pace), findings, folder)
+    run(spark, folder, pace, cases=matcher.arrivals.writeStream.foreachBatch(matcher.take_batch))
+    return matcher.cases.read().select("finding_id", "readout_id", "truck_id", "label", "delay_seconds")
 
 
 def _readout_stream(spark: SparkSession, data_dir: str, sensors: Sequence[str], pace: Pace) -> DataFrame:
     fields = ["readout_id bigint", "truck_id bigint", "read_at timestamp_ntz"]
     schema = ", ".join(fields + [f"{quoted(sensor)} double" for sensor in sensors])
     return read_stream(spark, data_dir, "readouts_present", schema, pace)
-
-
-def _months_within_window(rows: DataFrame, time: str, direction: int) -> set[str]:
-    # The middle of the window catches a February that lies wholly inside it.
-    return months_of(rows, *[f"{time} + {_MATCH_WINDOW} * {direction * share}" for share in (0, 0.5, 1)])
-
-
-def _cases(readouts: DataFrame, findings: DataFrame) -> DataFrame:
-    matched = readouts.join(findings, "readout_id").where(f"found_at BETWEEN read_at AND read_at + {_MATCH_WINDOW}")
-    delay = "timestampdiff(SECOND, read_at, found_at) AS delay_seconds"
-    sensors = map(quoted, measured_columns(readouts))
-    return matched.selectExpr("finding_id", "readout_id", "truck_id", "label", delay, *sensors)

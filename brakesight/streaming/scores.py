@@ -4,19 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brakesight.functions.costs import REPAIR_THRESHOLD, STANDARD_PRICES, outcome_counters, reaches
 from brakesight.functions.sql_text import exprs
-from brakesight.operators.ordering import with_previous
 from brakesight.operators.thresholds import cheapest, curves_from_buckets, threshold_buckets
 from brakesight.sources.scores import SCORE_SCHEMA, on_truck_timeline, with_known_outcome
 from brakesight.sources.store import Table
 from brakesight.sources.tables import read_table
-from brakesight.sources.workspace import materialise, output_folder
+from brakesight.sources.workspace import output_folder
+from brakesight.streaming.alerts import ENTRY, AlertLedger
 from brakesight.streaming.runner import CATCH_UP, Pace, read_stream, run, upserting
 
-_TIMELINE = ["model_name", "truck_id"]
-_ENTRY = ["score_id", *_TIMELINE, "score", "scored_at"]
-_ALERT_SCHEMA = (
-    "score_id bigint, model_name string, truck_id bigint, score double, scored_at timestamp_ntz, previous_score double"
-)
 _THRESHOLD_SCHEMA = "model_name string, district string, n bigint, idx int, threshold double, cost bigint"
 
 
@@ -74,34 +69,15 @@ def stream_repair_alerts(
 ) -> DataFrame:
     """Keep ``alerts``: one for each time a model's score for a truck rises to the threshold, not for every high score.
 
-    A late score can land anywhere in a truck's past, so all scores are kept in the table ``seen_scores`` rather than
-    in one state value per truck. A batch reorders only its own trucks, and only a new score or the one right after it
-    can gain or lose an alert.
+    A late score takes its place in the truck's past, and may add or withdraw an alert there.
     """
     folder = output_folder(spark, output_dir, "stream-alerts")
-    seen = Table(spark, f"{folder}/seen_scores")
-    alerts = Table(spark, f"{folder}/alerts", "scored_at", _ALERT_SCHEMA)
-
-    def correct(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id)
-        changes = _high_scores_to_judge(seen.read(batches=[batch_id]), seen.read(batches=range(batch_id)), threshold)
-        is_rise = f"previous_score IS NULL OR NOT {reaches(threshold, 'previous_score')}"
-        alerts.upsert(materialise(changes), ["score_id"], keep_if=is_rise)
-
-    entries = on_truck_timeline(read_stream(spark, data_dir, "score_log", SCORE_SCHEMA, pace)).select(*_ENTRY)
-    run(spark, folder, pace, alerts=entries.writeStream.foreachBatch(correct))
-    return alerts.read().drop("scored_at")
+    ledger = AlertLedger(spark, folder, threshold)
+    entries = on_truck_timeline(read_stream(spark, data_dir, "score_log", SCORE_SCHEMA, pace)).select(*ENTRY)
+    run(spark, folder, pace, alerts=entries.writeStream.foreachBatch(ledger.take_batch))
+    return ledger.alerts.read().drop("scored_at")
 
 
 def _judged_once(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     log = read_stream(spark, data_dir, "score_log", SCORE_SCHEMA, pace)
     return with_known_outcome(log).dropDuplicates(["score_id"])
-
-
-def _high_scores_to_judge(new: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
-    """The high scores that are new or now follow a new score, each with its ``previous_score``."""
-    past = earlier.join(new.select(*_TIMELINE).distinct(), _TIMELINE, "left_semi")
-    both = new.selectExpr("*", "true AS is_new").unionByName(past.selectExpr("*", "false AS is_new"))
-    entries = both.groupBy(*_ENTRY).agg(*exprs(is_new="bool_and(is_new)"))
-    ordered = with_previous(entries, _TIMELINE, ["scored_at", "score_id"], ["score", "is_new"])
-    return ordered.where(f"{reaches(threshold)} AND (is_new OR previous_is_new)").select(*_ENTRY, "previous_score")

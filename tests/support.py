@@ -94,7 +94,7 @@ def stop_before_commit(table: str) -> Iterator[None]:
     write_text = files.write_text
 
     def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
-        if Path(path).match(f"{table}/*/_COMMITTED"):
+        if Path(path).match(f"{table}/_committed/*"):
             raise InterruptedError("stopped on purpose")
         write_text(spark, path, text)
 

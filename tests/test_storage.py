@@ -50,6 +50,15 @@ def test_a_failed_write_leaves_the_last_version_in_force(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_only_versions_that_the_table_has_left_behind_are_superseded(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "at")
+    table.write(visits(spark, (1, JANUARY, "old"), (2, MARCH, "old")))
+    for note in ("newer", "newest"):
+        table.upsert(visits(spark, (2, MARCH, note)), ["id"])
+    assert table.superseded_folders() == [str(folder) for folder in tmp_path.glob("v*1-*")]
+    assert table.last_changes() == {"2025-01-01": 0, "2025-03-01": 2}
+
+
 def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for batch_id in (0, 1, 1):

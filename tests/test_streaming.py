@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from brakesight.models.boosting import RepairModel
@@ -79,6 +80,14 @@ def test_a_late_score_withdraws_an_alert_and_a_later_one_restores_it(spark, tmp_
     assert alerts_after(3, month=3, score=0.01) == {2: None, 1: 0.01}
 
 
+def test_alerts_are_right_when_each_batch_touches_only_some_months(spark, tmp_path):
+    log = awkward_tables()["score_log"]
+    for half, months in ((0, [3, 6]), (0, [1, 4]), (1, [3]), (0, [2, 5]), (1, [4, 7])):
+        data_dir = deliver(tmp_path / "inbox", score_log=log[half::2].filter(pc.month(pc.field("scored_at")).isin(months)))
+        alerts = scores.stream_repair_alerts(spark, data_dir, str(tmp_path))
+    assert_same_rows(alerts, run_sql(scores_sql.REPAIR_ALERTS, data_dir))
+
+
 @pytest.mark.parametrize("order", [("readouts_present", "workshop_findings"), ("workshop_findings", "readouts_present")])
 def test_verdicts_match_across_february_whichever_side_comes_first(spark, tmp_path, order):
     times = [datetime(2025, 2, 14), datetime(2025, 3, 2), datetime(2025, 3, 2, 0, 0, 1)]

@@ -10,7 +10,7 @@ from brakesight.operators.filling import FillPlan, fit_fills
 from brakesight.operators.group_quartiles import quartiles_by_group
 from brakesight.operators.quantiles import QUARTILES
 from brakesight.operators.summary import profile_columns
-from brakesight.plans import profiling, profiling_sql
+from brakesight.plans import cleaning, cleaning_sql, profiling, profiling_sql
 from brakesight.sources.tables import read_both_readouts
 from tests.support import assert_same_rows, frame_of, load_table, readings_of, run_sql
 
@@ -87,3 +87,35 @@ def test_fills_suit_each_column_and_survive_saving(spark, tmp_path):
     fit_fills(rows, names, fill_binary=True).save(spark, str(tmp_path))
     filled = FillPlan.load(spark, str(tmp_path)).apply(rows)
     assert sorted(filled.collect())[3:] == [(4, 5.5, 90, 0, "fr", "b"), (5, 3.125, 1.5, 0, "en", "Missing")]
+
+
+def typed_register(data_dir):
+    """The register's attributes with gaps as NaN, and as numbers where all their values are numbers."""
+    trucks = load_table(data_dir, "trucks").to_pandas().set_index("truck_id").sort_index().drop(columns="depot_id")
+    roles = {row["column_name"]: row["role"] for row in run_sql(cleaning_sql.COLUMN_ROLES, data_dir).to_pylist()}
+    cells = trucks.mask(trucks.isin(["", "na", "NA"]))
+    numbers = cells[[name for name in cells if roles[name] != "categorical"]].astype(float)
+    return cells.assign(**numbers.replace([math.inf, -math.inf], math.nan))
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_register_is_filled_as_its_audit_says(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    before = typed_register(data_dir)
+    after = cleaning.fill_truck_register(spark, data_dir).toPandas().set_index("truck_id").sort_index()
+    for fill in run_sql(cleaning_sql.REGISTER_FILL_AUDIT, data_dir).to_pylist():
+        name = fill["attribute"]
+        pd.testing.assert_series_equal(after[name], before[name].fillna(fill["fill_text"] or fill["fill_number"]))
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_register_report_treats_numbers_held_as_text_as_numbers(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    trucks = typed_register(data_dir)
+    numbers, texts = trucks.select_dtypes(float), trucks.select_dtypes(object)
+    report = profiling.register_summary_report(spark, data_dir).toPandas().set_index(["section", "item"]).value
+    shape = report.loc["shape"]
+    assert (shape.rows, shape.categorical, shape.missing_cells) == (len(trucks), texts.shape[1], trucks.isna().sum().sum())
+    assert list(report.loc["missing"]) == list(trucks.isna().sum().nlargest(5))
+    assert dict(report.loc["skew"]) == pytest.approx(dict(numbers.skew()[report.loc["skew"].index]))
+    assert [report[name, "distinct"] for name in texts.columns[:3]] == list(texts.nunique()[:3])
