@@ -57,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        headline = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("options", nargs="*", metavar="option=value", help="the job's keyword arguments")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")

@@ -39,7 +39,9 @@ def distribution_drift(previous: DataFrame, present: DataFrame, columns: Sequenc
     return one_row_per_column(drift, columns, ["n_previous", "n_present"])
 
 
-def monthly_shifts(readouts: DataFrame, baseline: Sequence[ColumnProfile], alert_shift: float = ALERT_SHIFT) -> DataFrame:
+def monthly_shifts(
+    readouts: DataFrame, baseline: Sequence[ColumnProfile], alert_shift: float = ALERT_SHIFT
+) -> DataFrame:
     """Per month of ``read_at`` and ``column``: its figures, the mean's ``shift`` from the baseline, and ``alert``.
 
     The shift is in baseline standard deviations. This works on a stream, with one row of state per result row.

@@ -95,7 +95,8 @@ def estimate_spearman(
         return np.array([[ranks[b].take(found[a]) @ ranks[a].take(found[b])] for a, b in pairs], float)
 
     a, b = np.triu_indices(width)
-    sums = np.column_stack([n[a, b], squares[a, b], squares[b, a], fold_blocks(rows, columns, products_of, (len(a), 1))])
+    products = fold_blocks(rows, columns, products_of, (len(a), 1))
+    sums = np.column_stack([n[a, b], squares[a, b], squares[b, a], products])
     estimates = Correlations.undefined(columns).with_sums(a, b, sums)
 
     angles = np.arctan2(np.sqrt(hidden_squares), np.sqrt(squares))

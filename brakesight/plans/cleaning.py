@@ -24,10 +24,13 @@ def normalise_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class each column of the register and of the training set as numeric, binary or categorical, by all its values."""
+    """Class each column of the register and the training set as numeric, binary or categorical, by all its values."""
     trucks, attributes = read_trucks(spark, data_dir)
     previous, sensors = read_readouts(spark, data_dir, "previous")
-    roles = {"trucks": column_roles(trucks, attributes), "readouts_previous": column_roles(previous, ["class", *sensors])}
+    roles = {
+        "trucks": column_roles(trucks, attributes),
+        "readouts_previous": column_roles(previous, ["class", *sensors]),
+    }
     return stacked(roles, "table_name").drop("n_rows").withColumnRenamed("column", "column_name")
 
 

@@ -56,14 +56,16 @@ FROM {sensor_cells("readouts_present")} JOIN stats USING (sensor) WHERE x IS NUL
 """
 
 FILLED_CATEGORIES = f"""
-SELECT truck_id, attribute, coalesce(cells.value, dominant_value, 'Missing') AS value, cells.value IS NULL AS was_missing
+SELECT truck_id, attribute, coalesce(cells.value, dominant_value, 'Missing') AS value,
+    cells.value IS NULL AS was_missing
 FROM {ATTRIBUTE_CELLS} AS cells JOIN {CATEGORIES} USING (attribute)
 """
 
 REGISTER_FILL_AUDIT = f"""
 WITH categories AS {CATEGORIES},
 cells AS (
-    SELECT attribute, if(isfinite(number), number, NULL) AS x FROM {ATTRIBUTE_CELLS} ANTI JOIN categories USING (attribute))
+    SELECT attribute, if(isfinite(number), number, NULL) AS x
+    FROM {ATTRIBUTE_CELLS} ANTI JOIN categories USING (attribute))
 SELECT attribute, 'numeric' AS role, n_missing, method, fill_value AS fill_number, NULL::VARCHAR AS fill_text,
     skew AS statistic
 FROM {statistics("cells", "attribute")} WHERE is_numeric AND n_missing > 0

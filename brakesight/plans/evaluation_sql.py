@@ -45,7 +45,8 @@ FROM {JUDGED_SCORES} GROUP BY model_name, depot_id
 """
 
 CONFUSION_MATRICES = f"""
-SELECT model_name, cell.label, prediction, count(*) FILTER (log.label = cell.label AND (score >= 0.5)::INT = prediction) AS n
+SELECT model_name, cell.label, prediction,
+    count(*) FILTER (log.label = cell.label AND (score >= 0.5)::INT = prediction) AS n
 FROM {JUDGED_SCORES} AS log, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cell (label, prediction) GROUP BY ALL
 """
 

@@ -30,7 +30,8 @@ def _trends(owner: str) -> str:
             SELECT owner, step / 50 AS b, {_error_falls("step / 50")} AS falls
             FROM points, range(-1000, 1001) AS steps (step) GROUP BY owner, step),
         brackets (owner, b, width) AS (
-            SELECT owner, b, 0.02::DOUBLE FROM scan QUALIFY falls AND NOT lead(falls) OVER (PARTITION BY owner ORDER BY b)
+            SELECT owner, b, 0.02::DOUBLE FROM scan
+            QUALIFY falls AND NOT lead(falls) OVER (PARTITION BY owner ORDER BY b)
             UNION ALL
             SELECT owner, if({_error_falls("(b + width / 2)")}, b + width / 2, b), width / 2
             FROM brackets JOIN points USING (owner) WHERE width > 1e-15 GROUP BY owner, b, width),
@@ -40,7 +41,8 @@ def _trends(owner: str) -> str:
             QUALIFY row_number() OVER (
                 PARTITION BY owner ORDER BY round(a * sum(y * exp(b * x)) / sum(y * y), 13) DESC, b) = 1),
         projected AS (
-            SELECT owner, future.year, if(future.year = 2025, coalesce(cost, 0), a * exp(b * (future.year - 2017))) AS cost
+            SELECT owner, future.year,
+                if(future.year = 2025, coalesce(cost, 0), a * exp(b * (future.year - 2017))) AS cost
             FROM owners LEFT JOIN fits USING (owner) LEFT JOIN (FROM yearly WHERE year = 2025) USING (owner),
                 (VALUES (2025), (2026), (2027)) AS future (year))"""
 

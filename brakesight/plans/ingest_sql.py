@@ -3,7 +3,8 @@
 from brakesight.plans.shared_sql import CSV_MISSING, SENSOR_NAMES, number
 
 _COMPLETE_LINES = """(
-    SELECT *, string_split(line_text, ',') AS fields FROM upload_lines WHERE len(fields) = 171 AND fields[1] != 'class')"""
+    SELECT *, string_split(line_text, ',') AS fields FROM upload_lines
+    WHERE len(fields) = 171 AND fields[1] != 'class')"""
 
 INGESTED_READOUTS = f"""
 SELECT *, (170 - list_count(sensors))::INT AS n_missing

@@ -35,7 +35,7 @@ def _strong(correlations: str) -> str:
 
 
 def drops(correlations: str, merit: str, figures: str = "numerics") -> str:
-    """Recursive table expressions ending in ``drops``: of each intact strong pair, the sensor of less ``merit`` goes."""
+    """Recursive table expressions ending in ``drops``: of each intact strong pair, the one of less ``merit`` goes."""
     return f"""
         merits AS MATERIALIZED (SELECT sensor, {merit} AS merit FROM {figures}),
         strong AS MATERIALIZED {_strong(correlations)},

@@ -63,7 +63,7 @@ def statistics(cells: str, keys: str = "sensor") -> str:
 
 
 def profiled(readouts: str = "readouts_previous") -> str:
-    """Common table expressions: ``cells``, their ``stats``, and the ``numerics`` with their ``place`` by completeness."""
+    """Table expressions: ``cells``, their ``stats``, and the ``numerics`` with their ``place`` by completeness."""
     return f"""
         cells AS MATERIALIZED {sensor_cells(readouts)},
         stats AS MATERIALIZED {statistics("cells")},
@@ -83,7 +83,8 @@ def outcomes(threshold: str) -> str:
 
 def curves(keys: str, scores: str = JUDGED_SCORES) -> str:
     """Each group's outcomes at every threshold of the grid."""
-    return f"(SELECT {keys}, idx, threshold, {outcomes('threshold')} FROM {scores}, {GRID} GROUP BY {keys}, idx, threshold)"
+    return f"""(
+        SELECT {keys}, idx, threshold, {outcomes("threshold")} FROM {scores}, {GRID} GROUP BY {keys}, idx, threshold)"""
 
 
 def areas(keys: str, scores: str = JUDGED_SCORES) -> str:
@@ -97,4 +98,5 @@ def areas(keys: str, scores: str = JUDGED_SCORES) -> str:
 
 def mean_rank(value: str, keys: str) -> str:
     """A value's rank in its group, equal values sharing their average."""
-    return f"rank() OVER (PARTITION BY {keys} ORDER BY {value}) + (count(*) OVER (PARTITION BY {keys}, {value}) - 1) / 2"
+    n_equal = f"count(*) OVER (PARTITION BY {keys}, {value})"
+    return f"rank() OVER (PARTITION BY {keys} ORDER BY {value}) + ({n_equal} - 1) / 2"

@@ -80,7 +80,8 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     if len(paths) >= cores:
         return rows
     size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    return rows.repartition(cores, *unique_key) if _BYTES_WORTH_SPREADING < size < cores * _ROW_GROUP_BYTES / 2 else rows
+    is_underused = _BYTES_WORTH_SPREADING < size < cores * _ROW_GROUP_BYTES / 2
+    return rows.repartition(cores, *unique_key) if is_underused else rows
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

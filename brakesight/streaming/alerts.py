@@ -34,7 +34,8 @@ class AlertLedger:
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store new scores and correct the alerts. Only a new score or the one right after it can gain or lose one."""
         self.seen.append(batch, batch_id)
-        ordered = with_previous(self._among_neighbours(batch_id), _TIMELINE, ["scored_at", "score_id"], ["score", "is_new"])
+        entries = self._among_neighbours(batch_id)
+        ordered = with_previous(entries, _TIMELINE, ["scored_at", "score_id"], ["score", "is_new"])
         affected = ordered.where(f"{reaches(self.threshold)} AND (is_new OR previous_is_new)")
         is_rise = f"previous_score IS NULL OR NOT {reaches(self.threshold, 'previous_score')}"
         self.alerts.upsert(materialise(affected.select(*ENTRY, "previous_score")), ["score_id"], keep_if=is_rise)

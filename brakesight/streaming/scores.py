@@ -56,7 +56,8 @@ def stream_best_threshold(
 
     located = _judged_once(spark, data_dir, pace).join(read_table(spark, data_dir, "depots"), "depot_id", "left")
     table = Table(spark, f"{folder}/thresholds", schema=_THRESHOLD_SCHEMA)
-    run(spark, folder, pace, thresholds=upserting(threshold_buckets(located, groups), table, groups, "complete", choose))
+    writer = upserting(threshold_buckets(located, groups), table, groups, "complete", choose)
+    run(spark, folder, pace, thresholds=writer)
     return table.read()
 
 

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows
 
 
 def test_options_are_typed_and_can_set_single_fields():
-    given = ["train=false", "output_dir=/data/out", "budget.min_rounds=50", "budget.max_rounds=500", "budget.trials=200"]
+    given = "train=false output_dir=/data/out budget.min_rounds=50 budget.max_rounds=500 budget.trials=200".split()
     options = cli.job_options(study.repair_study_end_to_end, given)
     assert options == {"train": False, "output_dir": "/data/out", "budget": SearchBudget(200, 50, 500)}
 

@@ -49,7 +49,8 @@ def test_sensor_quartiles(spark, data_dir):
 
 
 def test_the_errors_of_many_blocks_stay_within_the_bound(spark):
-    rows = spark.range(0, 90_000, 1, 3).selectExpr("id AS rising", "pmod(hash(id), 50000) AS mixed", "id DIV 60000 AS flat")
+    columns = ["id AS rising", "pmod(hash(id), 50000) AS mixed", "id DIV 60000 AS flat"]
+    rows = spark.range(0, 90_000, 1, 3).selectExpr(*columns)
     values = rows.toPandas()
     found = estimate_percentiles(rows, rows.columns, (0, 1, 50, 99, 100), block_rows=7000).collect()
     assert len(found) == 15

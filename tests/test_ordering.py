@@ -1,7 +1,6 @@
 """Sliced windows give what a plain window gives, without putting a hot group in one task."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from brakesight.operators import ordering
@@ -12,7 +11,7 @@ from tests.support import assert_same_rows, frame_of
 def rows(spark):
     random, n = np.random.default_rng(7), 6000
     groups = random.choice(np.array(["hot"] * 20 + [None] * 5 + list("abcde"), object), n)
-    return frame_of(spark, pd.DataFrame({"team": groups, "turn": random.permutation(n), "score": random.integers(9, size=n)}))
+    return frame_of(spark, {"team": groups, "turn": random.permutation(n), "score": random.integers(9, size=n)})
 
 
 def test_a_hot_group_is_cut_into_slices(rows):

@@ -1,7 +1,6 @@
 """Principal components against a singular value decomposition, and the neighbour map against true neighbours."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from brakesight.operators.neighbour_map import neighbour_map
@@ -49,7 +48,8 @@ def test_scores_and_loadings(spark, data_dir):
     scores = projection.pca_scores(spark, data_dir).toPandas().sort_values("readout_id")
     np.testing.assert_allclose(scores[["pc1", "pc2"]], plain.scores(previous), atol=1e-6)
     table = projection.pca_explained_variance(spark, data_dir).toPandas()
-    np.testing.assert_allclose(table.pivot(index="component", columns="sensor", values="loading"), plain.loadings, atol=1e-7)
+    loadings = table.pivot(index="component", columns="sensor", values="loading")
+    np.testing.assert_allclose(loadings, plain.loadings, atol=1e-7)
     np.testing.assert_allclose(table.groupby("component").variance_ratio.max(), plain.ratios, rtol=1e-6)
     np.testing.assert_allclose(table.total_ratio, plain.ratios.sum(), rtol=1e-6)
 

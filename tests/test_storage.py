@@ -85,14 +85,16 @@ def test_csv_files_are_ingested_and_a_rerun_leaves_the_same_tables(spark, tmp_pa
     good, short = "pos, 42 ,ERR,inf" + ",1" * 167, "neg,1,2"
     files = tmp_path / "delivered"
     files.mkdir()
-    (files / "depot 1+2.csv").write_text("\r\n".join([",".join(["class", *SENSORS]), good, "", short, "na" + ",0" * 170]))
+    header, unlabelled = ",".join(["class", *SENSORS]), "na" + ",0" * 170
+    (files / "depot 1+2.csv").write_text("\r\n".join([header, good, "", short, unlabelled]))
     (files / "packed.csv.gz").write_bytes(gzip.compress(good.encode()))
     runs = [sorted(ingest.ingest_readout_files(spark, "", str(tmp_path), str(files)).collect()) for _ in range(2)]
     assert runs[0] == runs[1]
     assert {row.file_name for row in runs[0]} == {"depot 1+2.csv", "packed.csv.gz"}
     assert runs[0][0].sensors[:4] == [42, None, float("inf"), 1]
     assert stored(spark, tmp_path, "readouts").dtypes[2:] == [("class", "string")] + [(s, "double") for s in SENSORS]
-    assert stored(spark, tmp_path, "quarantine").select("file_name", "line_text").collect() == [("depot 1+2.csv", short)]
+    set_aside = stored(spark, tmp_path, "quarantine").select("file_name", "line_text")
+    assert set_aside.collect() == [("depot 1+2.csv", short)]
 
 
 def test_any_csv_table_can_be_imported_but_none_is_replaced(spark, tmp_path):
@@ -124,7 +126,8 @@ def test_saved_fills_are_applied_without_the_previous_years(spark, awkward, tmp_
 
 
 @pytest.mark.parametrize(
-    "job", [screening.drop_correlated_by_variance, screening.drop_correlated_by_name, screening.drop_correlated_by_missing]
+    "job",
+    [screening.drop_correlated_by_variance, screening.drop_correlated_by_name, screening.drop_correlated_by_missing],
 )
 def test_the_screened_table_lacks_just_the_dropped_sensors(spark, awkward, tmp_path, job):
     dropped = [row.dropped for row in job(spark, awkward, str(tmp_path)).collect()]

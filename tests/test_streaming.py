@@ -1,6 +1,7 @@
 """Streams end at the batch answer, however their rows are split, repeated and delayed, and wherever they stop."""
 
 from datetime import datetime
+from itertools import permutations
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,7 +34,7 @@ def deliver_part(data_dir, part, of=4):
         pytest.param(readouts.stream_sensor_drift, readouts_sql.MONTHLY_DRIFT, "monthly_drift", id="drift"),
         pytest.param(readouts.stream_label_readouts, readouts_sql.LABELLED_CASES, "cases", id="cases"),
         pytest.param(scores.stream_daily_model_cost, scores_sql.DAILY_COSTS, "daily_costs", id="costs"),
-        pytest.param(scores.stream_best_threshold, scores_sql.BEST_THRESHOLD_BY_DISTRICT, "thresholds", id="thresholds"),
+        pytest.param(scores.stream_best_threshold, scores_sql.BEST_THRESHOLD_BY_DISTRICT, "thresholds", id="tuning"),
         pytest.param(scores.stream_repair_alerts, scores_sql.REPAIR_ALERTS, "alerts", id="alerts"),
     ],
 )
@@ -46,7 +47,8 @@ def test_a_stream_resumes_after_a_stop_in_the_middle_of_a_batch(spark, tmp_path,
         job(spark, data_dir, output)
     deliver_part(inbox, 2)
     deliver_part(inbox, 3)
-    assert_same_rows(job(spark, data_dir, output, Pace(files_per_batch=1)), run_sql(statement, data_dir), tolerance=1e-6)
+    resumed = job(spark, data_dir, output, Pace(files_per_batch=1))
+    assert_same_rows(resumed, run_sql(statement, data_dir), tolerance=1e-6)
 
 
 def test_streamed_uploads_fill_the_same_tables_as_a_batch_load(spark, tmp_path):
@@ -55,7 +57,8 @@ def test_streamed_uploads_fill_the_same_tables_as_a_batch_load(spark, tmp_path):
         readouts.stream_ingest_uploads(spark, data_dir, str(tmp_path / "stream"))
     ingest.ingest_readout_files(spark, data_dir, str(tmp_path / "batch"))
     for name in ("readouts", "quarantine"):
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/stream/{name}"), Table(spark, f"{tmp_path}/batch/{name}").read())
+        loaded_at_once = Table(spark, f"{tmp_path}/batch/{name}").read()
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/stream/{name}"), loaded_at_once)
 
 
 def test_streamed_readouts_are_scored_once_and_by_one_model(spark, tmp_path):
@@ -71,7 +74,8 @@ def test_streamed_readouts_are_scored_once_and_by_one_model(spark, tmp_path):
 def test_a_late_score_withdraws_an_alert_and_a_later_one_restores_it(spark, tmp_path):
     def alerts_after(score_id, month, score):
         entry = {"score_id": score_id, "model_name": "m", "truck_id": 1, "score": score}
-        log = pa.Table.from_pylist([entry | {"scored_at": datetime(2025, month, 1)}], awkward_tables()["score_log"].schema)
+        entry["scored_at"] = datetime(2025, month, 1)
+        log = pa.Table.from_pylist([entry], awkward_tables()["score_log"].schema)
         alerts = scores.stream_repair_alerts(spark, deliver(tmp_path / "inbox", score_log=log), str(tmp_path))
         return {row.score_id: row.previous_score for row in alerts.collect()}
 
@@ -83,18 +87,19 @@ def test_a_late_score_withdraws_an_alert_and_a_later_one_restores_it(spark, tmp_
 def test_alerts_are_right_when_each_batch_touches_only_some_months(spark, tmp_path):
     log = awkward_tables()["score_log"]
     for half, months in ((0, [3, 6]), (0, [1, 4]), (1, [3]), (0, [2, 5]), (1, [4, 7])):
-        data_dir = deliver(tmp_path / "inbox", score_log=log[half::2].filter(pc.month(pc.field("scored_at")).isin(months)))
+        arriving = log[half::2].filter(pc.month(pc.field("scored_at")).isin(months))
+        data_dir = deliver(tmp_path / "inbox", score_log=arriving)
         alerts = scores.stream_repair_alerts(spark, data_dir, str(tmp_path))
     assert_same_rows(alerts, run_sql(scores_sql.REPAIR_ALERTS, data_dir))
 
 
-@pytest.mark.parametrize("order", [("readouts_present", "workshop_findings"), ("workshop_findings", "readouts_present")])
+@pytest.mark.parametrize("order", list(permutations(["readouts_present", "workshop_findings"])))
 def test_verdicts_match_across_february_whichever_side_comes_first(spark, tmp_path, order):
     times = [datetime(2025, 2, 14), datetime(2025, 3, 2), datetime(2025, 3, 2, 0, 0, 1)]
     rows = {
         "readouts_present": [{"readout_id": 1, "truck_id": 9, "read_at": datetime(2025, 1, 31), "s170": 4.5}],
         "workshop_findings": [
-            {"finding_id": number, "readout_id": 1, "class": "pos", "found_at": time} for number, time in enumerate(times)
+            {"finding_id": number, "readout_id": 1, "class": "pos", "found_at": at} for number, at in enumerate(times)
         ],
     }
     tables = {name: pa.Table.from_pylist(rows[name], awkward_tables()[name].schema) for name in order}

@@ -34,12 +34,14 @@ def test_quartiles_are_exact_however_closely_values_crowd(spark):
         "tiny": random.integers(1, 5000, n) * 5e-324,
     }
     for profile in profile_columns(frame_of(spark, columns), list(columns), QUARTILES):
-        assert [profile.q25, profile.median, profile.q75] == list(np.quantile(columns[profile.column], [0.25, 0.5, 0.75]))
+        expected = np.quantile(columns[profile.column], [0.25, 0.5, 0.75])
+        assert [profile.q25, profile.median, profile.q75] == list(expected)
 
 
 def test_an_offset_changes_neither_spread_nor_skew(spark):
     values = np.random.default_rng(1).gamma(2, 8, 3000).round()
-    plain, moved = profile_columns(frame_of(spark, {"plain": values, "moved": values + 4e9}), ["plain", "moved"], QUARTILES)
+    rows = frame_of(spark, {"plain": values, "moved": values + 4e9})
+    plain, moved = profile_columns(rows, rows.columns, QUARTILES)
     assert (moved.std, moved.skew) == pytest.approx((plain.std, plain.skew), rel=1e-6)
 
 
@@ -67,7 +69,8 @@ def test_density_curves_follow_the_sum_over_all_readings(spark, request, tables)
     for sensor, curve in curves.groupby("sensor"):
         values = readings[sensor].dropna().to_numpy()
         bandwidth, grid = values.std(ddof=1) * len(values) ** -0.2, np.linspace(values.min(), values.max(), 200)
-        exact = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / math.sqrt(math.tau)
+        kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2)
+        exact = kernels.mean(axis=1) / bandwidth / math.sqrt(math.tau)
         np.testing.assert_allclose(curve.x, grid, atol=1e-9)
         np.testing.assert_allclose(curve.bandwidth, bandwidth, rtol=1e-6)
         np.testing.assert_allclose(curve.density, exact, atol=0.001 * exact.max())
@@ -115,7 +118,8 @@ def test_the_register_report_treats_numbers_held_as_text_as_numbers(spark, reque
     numbers, texts = trucks.select_dtypes(float), trucks.select_dtypes(object)
     report = profiling.register_summary_report(spark, data_dir).toPandas().set_index(["section", "item"]).value
     shape = report.loc["shape"]
-    assert (shape.rows, shape.categorical, shape.missing_cells) == (len(trucks), texts.shape[1], trucks.isna().sum().sum())
+    assert (shape.rows, shape.categorical) == texts.shape
+    assert shape.missing_cells == trucks.isna().sum().sum()
     assert list(report.loc["missing"]) == list(trucks.isna().sum().nlargest(5))
     assert dict(report.loc["skew"]) == pytest.approx(dict(numbers.skew()[report.loc["skew"].index]))
     assert [report[name, "distinct"] for name in texts.columns[:3]] == list(texts.nunique()[:3])

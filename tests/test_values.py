@@ -43,7 +43,7 @@ def test_constants_survive_the_trip_through_sql(spark):
 
 
 def test_logarithmic_bins_keep_the_order(spark):
-    values = sorted(sign * base * scale for sign in (-1, 1) for base in (0, 1, 1.001, 1.7) for scale in (5e-324, 1, 1e308))
+    values = np.sort(np.outer([-1.7, -1.001, -1, 0, 1, 1.001, 1.7], [5e-324, 1, 1e308]), axis=None)
     bins = evaluate(spark, round_to_bits("value", 8), list(map(float, values)), "double")
     assert bins == sorted(bins)
 
