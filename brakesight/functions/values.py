@@ -1,5 +1,6 @@
 """What counts as missing, and what counts as a number."""
 
+import sys
 from collections.abc import Sequence
 
 from brakesight.functions.sql_text import literal, one_of
@@ -52,7 +53,7 @@ def to_number(text: str) -> str:
 
 def reading(value: str, otherwise: str = "NULL") -> str:
     """A finite value, else ``otherwise``: NaN and the infinities are gaps, not readings."""
-    return f"if(abs({value}) < double('inf'), {value}, {otherwise})"
+    return f"if({_is_finite(value)}, {value}, {otherwise})"
 
 
 def count_in(array: str, condition: str) -> str:
@@ -67,4 +68,9 @@ def round_to_bits(value: str, bits: int) -> str:
     of the data's range and costs three arithmetic operations.
     """
     scaled = f"({value} * {literal(float(2 ** (53 - bits) + 1))})"
-    return f"if(abs({scaled}) < double('inf'), {scaled} - ({scaled} - {value}), {scaled})"
+    return f"if({_is_finite(scaled)}, {scaled} - ({scaled} - {value}), {scaled})"
+
+
+def _is_finite(value: str) -> str:
+    # Spark orders NaN above every number.
+    return f"abs({value}) <= {literal(sys.float_info.max)}"

@@ -16,6 +16,7 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 _POLL_SECONDS = 1
+_ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,13 @@ def upserting(
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregate, or to what ``finish`` makes of it. A replayed batch does no harm."""
-    return totals.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, _: table.upsert(materialise(finish(batch)), keys)
-    )
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        changes = materialise(finish(batch))
+        # A stream's partitions are not merged adaptively, and each would leave a file.
+        table.upsert(changes.coalesce(changes.count() // _ROWS_PER_FILE + 1), keys)
+
+    return totals.writeStream.outputMode(mode).foreachBatch(upsert)
 
 
 def run(spark: SparkSession, folder: str, pace: Pace, **writers: DataStreamWriter) -> None:
