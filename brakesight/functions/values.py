@@ -56,6 +56,11 @@ def reading(value: str, otherwise: str = "NULL") -> str:
     return f"if({_is_finite(value)}, {value}, {otherwise})"
 
 
+def signed_log(value: str) -> str:
+    """The value on a logarithmic scale that passes through 0, which tames a counter's long tail."""
+    return f"signum({value}) * log1p(abs({value}))"
+
+
 def count_in(array: str, condition: str) -> str:
     """The number of an array's elements that meet a condition on ``item``."""
     return f"size(filter({array}, item -> {condition}))"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brakesight.functions.sql_text import literal
+from brakesight.functions.values import signed_log
 from brakesight.models.boosting import BoostingSettings, weighted_rows, with_scores
 from brakesight.models.features import GAP, Examples
 from brakesight.session import side_by_side
@@ -15,9 +16,9 @@ from brakesight.sources.tables import stacked
 
 
 def _for_linear_model(vectors: DataFrame) -> DataFrame:
-    """Readings on a logarithmic scale, which tames the counters' long tails, and a 0/1 column for each one's gaps."""
+    """Readings on a logarithmic scale, and a 0/1 column for each sensor's gaps."""
     is_gap = f"value = {literal(GAP)}"
-    levels = f"transform(features, value -> if({is_gap}, 0D, asinh(value)))"
+    levels = f"transform(features, value -> if({is_gap}, 0D, {signed_log('value')}))"
     gaps = f"transform(features, value -> double({is_gap}))"
     arrays = vectors.withColumn("features", vector_to_array("features"))
     return arrays.withColumn("features", array_to_vector(F.expr(f"concat({levels}, {gaps})")))

@@ -35,7 +35,8 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str | StructType, pace: Pace) -> DataFrame:
     """An input table as a stream of its files."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would pass over a file that arrives with a modification time a week behind the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A file source takes a folder or a pattern. The braces make a pattern, which fits a table of one file too.

@@ -56,6 +56,7 @@ def _readouts(dice: _Dice, first_id: int, first_year: int, days: int) -> pa.Tabl
     values[:, 9:13] = np.nan
     values[0, 10], values[:2, 11], values[:2, 12] = 5.0, (2.0, 9.0), (0.0, 1.0)
     values[:, 13] = np.where(random.random(n) < 0.1, np.nan, random.normal(size=n))
+    values[::50, 14] = -4294967295.0
     nulls = np.isnan(values) & (random.random((n, 170)) < 0.7)
     return pa.table(
         {

@@ -107,6 +107,12 @@ def test_equal_rows_share_a_place_even_on_a_tiny_map(spark):
     assert first == copy != other
 
 
+def test_rows_that_differ_in_one_column_lie_on_a_line(spark):
+    rows = frame_of(spark, {"id": [1, 2, 3], "a": [-4e9, None, 4e9], "b": [2.0, 2.0, 2.0]})
+    low, middle, high = (row[1:] for row in sorted(neighbour_map(rows, ["a", "b"], ["id"]).collect()))
+    assert low < middle == (0, 0) < high
+
+
 def test_every_labelled_readout_is_mapped_and_faults_gather(spark, data_dir):
     placed = preparation.class_neighbour_map(spark, data_dir).toPandas().sort_values("readout_id")
     present = known_class(readouts_in(data_dir, "present"))

@@ -1,5 +1,6 @@
 """Streams end at the batch answer, however their rows are split, repeated and delayed, and wherever they stop."""
 
+import os
 from datetime import datetime
 from itertools import permutations
 
@@ -51,6 +52,15 @@ def test_a_stream_resumes_after_a_stop_in_the_middle_of_a_batch(spark, tmp_path,
     assert_same_rows(resumed, run_sql(statement, data_dir), tolerance=1e-6)
 
 
+def test_a_file_counts_even_if_it_arrives_with_an_old_date(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    scores.stream_daily_model_cost(spark, deliver_part(inbox, 0), str(tmp_path))
+    data_dir = deliver_part(inbox, 1)
+    os.utime(max(inbox.glob("score_log.parquet/*")), (1e9, 1e9))
+    totals = scores.stream_daily_model_cost(spark, data_dir, str(tmp_path))
+    assert_same_rows(totals, run_sql(scores_sql.DAILY_COSTS, data_dir))
+
+
 def test_streamed_uploads_fill_the_same_tables_as_a_batch_load(spark, tmp_path):
     for part in range(2):
         data_dir = deliver_part(tmp_path / "inbox", part, of=2)
