@@ -1,4 +1,4 @@
-"""Rank correlation of very many columns within a guaranteed error, without shuffling any readings.
+"""Rank correlation of very many columns within a guaranteed error, from two scans that shuffle only counts and sums.
 
 Each column is cut into bins of about equal counts. One scan counts every bin among the rows of every other column,
 which gives each bin its average rank within each pair. A second scan sums the products of these ranks.
@@ -40,6 +40,7 @@ class _Bins:
 
     @property
     def starts(self) -> np.ndarray:
+        """The number of each column's first bin, and then the number of all bins."""
         return np.cumsum([0, *(len(edges) + 1 for edges in self.upper_edges)])
 
     def can_differ(self, column_no: int) -> np.ndarray:
@@ -87,6 +88,7 @@ def estimate_spearman(
         own_counts = counts[:, start : end - 1]
         ranks[:, start : end - 1] = own_ranks = centred_ranks(own_counts)
         n[number], squares[number] = own_counts.sum(axis=1), (own_counts * own_ranks**2).sum(axis=1)
+        # The most that ranking the readings inside each bin could add to the squares.
         hidden_squares[number] = (own_counts**3 - own_counts) / 3 @ bins.can_differ(number)
 
     def products_of(block: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from brakesight.functions.sql_text import exprs
 from brakesight.operators.ordering import latest_rows, numbered
 from brakesight.operators.outcomes import (
     ACCURACY,
+    calibration,
     class_measures,
     class_report,
     confusion_cells,
@@ -114,6 +115,14 @@ def classification_report(spark: SparkSession, data_dir: str, threshold: float =
     return class_report(outcome_counts(read_judged_scores(spark, data_dir), _MODEL, reaches(threshold)), _MODEL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores beside the fault rates that followed, in bands.
+
+    Where the two agree, the threshold follows from the prices alone; where they do not, it has to be tuned.
+    """
+    return calibration(read_judged_scores(spark, data_dir), _MODEL)
+
+
 def roc_auc_by_depot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of each model at each depot."""
     return area_under(roc_points(read_judged_scores(spark, data_dir), _MODEL_AND_DEPOT), _MODEL_AND_DEPOT)

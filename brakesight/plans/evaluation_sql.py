@@ -65,6 +65,13 @@ UNION ALL SELECT model_name, 'weighted avg', weighted_avg(p, support), weighted_
     weighted_avg(f1, support), sum(support)::BIGINT, max(accuracy) FROM classes GROUP BY model_name
 """
 
+SCORE_CALIBRATION = f"""
+WITH bands AS (SELECT unnest([0, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5, 0.8]::DOUBLE[]) AS band_start)
+SELECT model_name, band_start, count(*) AS n, sum(label)::BIGINT AS n_pos, avg(score) AS mean_score,
+    n_pos / n AS fault_rate
+FROM {JUDGED_SCORES} ASOF JOIN bands ON score >= band_start GROUP BY model_name, band_start
+"""
+
 ROC_AUC_BY_DEPOT = f"SELECT * FROM {areas('model_name, depot_id')}"
 
 ROC_CURVES = f"""

@@ -160,7 +160,8 @@ class Table(VersionedFolder):
     def _write_files(self, rows: DataFrame, folder: str) -> list[str | None]:
         """Write the rows and tell the months that they fill."""
         if not self.time_column:
-            rows.write.parquet(folder)
+            # A few constant rows would otherwise be spread over a file per core.
+            (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(folder)
             return [None]
         # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
         dated = rows.selectExpr("*", f"{_month_name(self.time_column)} AS {_MONTH}").hint("rebalance", _MONTH)
