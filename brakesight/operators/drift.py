@@ -20,14 +20,15 @@ def distribution_drift(previous: DataFrame, present: DataFrame, columns: Sequenc
     That is the Kolmogorov-Smirnov distance: the widest gap between the two cumulative distributions. Equal
     readings are counted before anything is shuffled, and no column is sorted in one task.
     """
-
-    def counted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        counts = {own: "count(value)", f"{own}_rows": "count(*)", other: "0L", f"{other}_rows": "0L"}
-        return reading_cells(rows, columns).groupBy("column_no", "value").agg(*exprs(**counts))
-
-    sides = counted(previous, "old", "new").unionByName(counted(present, "new", "old"))
-    sums = {name: f"sum({name})" for name in ("old", "old_rows", "new", "new_rows")}
-    steps = sides.groupBy("column_no", "value").agg(*exprs(**sums))
+    both = previous.selectExpr("*", "false AS is_new").unionByName(
+        present.selectExpr("*", "true AS is_new"), allowMissingColumns=True
+    )
+    steps = (
+        reading_cells(both, columns, ["is_new"])
+        .groupBy("column_no", "value")
+        .agg(*exprs(old_rows="count_if(NOT is_new)", new_rows="count_if(is_new)"))
+        .select("*", *exprs(old="if(value IS NULL, 0, old_rows)", new="if(value IS NULL, 0, new_rows)"))
+    )
     old_gaps, new_gaps = (percentage(f"sum({side}_rows - {side})", f"sum({side}_rows)") for side in ("old", "new"))
     figures = exprs(
         n_previous="sum(old)",
