@@ -4,6 +4,7 @@ import math
 from datetime import date
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from brakesight.functions.formats import money_label
