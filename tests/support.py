@@ -35,7 +35,9 @@ def deliver(data_dir: Path, **tables: pa.Table) -> str:
     for name, rows in tables.items():
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+        # Spark ignores the hidden name, so a running stream never sees half a file.
+        pq.write_table(rows, folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
     return str(data_dir)
 
 
