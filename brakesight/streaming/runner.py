@@ -1,10 +1,12 @@
 """Reading input tables as streams, and running queries on them."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -43,6 +45,20 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str | Str
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
+def each_once(rows: DataFrame, key: str) -> DataFrame:
+    """The stream without the repeats of a whole-number ``key``, however late they come.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of copies of one row would all go to one
+    task. They are first cut to one per Arrow batch.
+    """
+
+    def thin_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin_copies, rows.schema).dropDuplicates([key])
+
+
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append the stream's rows to a Parquet folder, each exactly once."""
     return rows.writeStream.format("parquet").option("path", path)

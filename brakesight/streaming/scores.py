@@ -10,7 +10,7 @@ from brakesight.sources.store import Table
 from brakesight.sources.tables import read_table
 from brakesight.sources.workspace import output_folder
 from brakesight.streaming.alerts import ENTRY, AlertLedger
-from brakesight.streaming.runner import CATCH_UP, Pace, read_stream, run, upserting
+from brakesight.streaming.runner import CATCH_UP, Pace, each_once, read_stream, run, upserting
 
 _THRESHOLD_SCHEMA = "model_name string, district string, n bigint, idx int, threshold double, cost bigint"
 
@@ -27,12 +27,12 @@ def stream_daily_model_cost(
     ``n_late`` counts the rows that were logged more than 24 hours after their check.
     """
     folder = output_folder(spark, output_dir, "stream-daily-cost")
-    n_late = "count_if(logged_at > scored_at + INTERVAL 24 HOURS)"
+    dated = _judged_stream(spark, data_dir, pace).where("scored_at IS NOT NULL")
+    timing = exprs(day="date(scored_at)", is_late="logged_at > scored_at + INTERVAL 24 HOURS")
     totals = (
-        _judged_once(spark, data_dir, pace)
-        .where("scored_at IS NOT NULL")
-        .groupBy("model_name", *exprs(day="date(scored_at)"))
-        .agg(*exprs(**outcome_counters(reaches(threshold)), n_late=n_late))
+        each_once(dated.select("score_id", "model_name", "label", "score", *timing), "score_id")
+        .groupBy("model_name", "day")
+        .agg(*exprs(**outcome_counters(reaches(threshold)), n_late="count_if(is_late)"))
         .select("model_name", "day", "tp", "fp", "fn", "tn", *exprs(cost=STANDARD_PRICES.total()), "n_late")
     )
     table = Table(spark, f"{folder}/daily_costs", schema=totals.schema)
@@ -45,18 +45,22 @@ def stream_best_threshold(
 ) -> DataFrame:
     """Keep ``thresholds``: the cheapest threshold of the grid per model and district, over all outcomes so far.
 
-    The stream counts outcomes per bucket between thresholds; after each batch those few counts give the choice.
+    The stream counts outcomes per depot and bucket between thresholds; after each batch those few counts give the
+    choice.
     """
     folder = output_folder(spark, output_dir, "stream-threshold")
     groups = ["model_name", "district"]
 
     def choose(buckets: DataFrame) -> DataFrame:
-        best = cheapest(curves_from_buckets(buckets, groups), groups)
+        located = buckets.join(read_table(spark, data_dir, "depots"), "depot_id", "left")
+        pooled = located.groupBy(*groups, "n_reached").agg(*exprs(pos="sum(pos)", neg="sum(neg)"))
+        best = cheapest(curves_from_buckets(pooled, groups), groups)
         return best.selectExpr(*groups, "tp + fp + fn + tn AS n", "idx", "threshold", "cost")
 
-    located = _judged_once(spark, data_dir, pace).join(read_table(spark, data_dir, "depots"), "depot_id", "left")
+    entries = _judged_stream(spark, data_dir, pace).select("score_id", "model_name", "depot_id", "label", "score")
+    counts = threshold_buckets(each_once(entries, "score_id"), ["model_name", "depot_id"])
     table = Table(spark, f"{folder}/thresholds", schema=_THRESHOLD_SCHEMA)
-    writer = upserting(threshold_buckets(located, groups), table, groups, "complete", choose)
+    writer = upserting(counts, table, groups, "complete", choose)
     run(spark, folder, pace, thresholds=writer)
     return table.read()
 
@@ -79,6 +83,5 @@ def stream_repair_alerts(
     return ledger.alerts.read().drop("scored_at")
 
 
-def _judged_once(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    log = read_stream(spark, data_dir, "score_log", SCORE_SCHEMA, pace)
-    return with_known_outcome(log).dropDuplicates(["score_id"])
+def _judged_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return with_known_outcome(read_stream(spark, data_dir, "score_log", SCORE_SCHEMA, pace))
