@@ -13,7 +13,7 @@ from brakesight.operators.filling import median_fills
 from brakesight.operators.ordering import with_position
 from brakesight.operators.quantiles import MEDIAN
 from brakesight.operators.roc import area_under, roc_points
-from brakesight.operators.selection import Drop, drop_table, redundant_columns
+from brakesight.operators.selection import Drop, drop_table, keep_strategy, redundant_columns
 from brakesight.operators.summary import ColumnProfile, count_readings, most_complete, profile_columns
 from brakesight.session import side_by_side
 from brakesight.sources.store import Table
@@ -64,10 +64,11 @@ def drop_correlated_by_variance(
 
     Returns the decisions in order, and writes the unfilled table without the dropped sensors as ``screened``.
     """
+    strategy = keep_strategy(keep)
     previous, sensors = read_readouts(spark, data_dir, "previous")
     numeric = most_complete(profile_columns(previous, sensors, MEDIAN))
     filled = median_fills(numeric).apply(previous)
-    drops = redundant_columns(filled, [profile.filled_with(profile.median) for profile in numeric], keep=keep)
+    drops = redundant_columns(filled, [profile.filled_with(profile.median) for profile in numeric], keep=strategy)
     return _store_without(previous, drops, output_dir)
 
 

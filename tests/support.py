@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from brakesight.sources import files
 from brakesight.sources.workspace import materialise
@@ -41,6 +41,11 @@ def deliver(data_dir: Path, **tables: pa.Table) -> str:
     return str(data_dir)
 
 
+def rows_of(table: pa.Table) -> list[Row]:
+    """An Arrow table as Spark rows."""
+    return [Row(**fields) for fields in table.to_pylist()]
+
+
 def readings_of(readouts: pd.DataFrame) -> pd.DataFrame:
     """The sensor columns with NaN in every gap."""
     return readouts[SENSORS].replace([math.inf, -math.inf], math.nan)

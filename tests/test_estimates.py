@@ -9,7 +9,7 @@ from brakesight.operators.sketches import estimate_distinct, estimate_percentile
 from brakesight.plans import estimates
 from brakesight.plans.evaluation_sql import MONTHLY_SCORES
 from brakesight.plans.shared_sql import areas
-from tests.support import assert_same_rows, frame_of, load_table, readings_of, roc_auc, run_sql
+from tests.support import assert_same_rows, frame_of, load_table, readings_of, roc_auc, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -40,9 +40,10 @@ def assert_frequent_values_are_found(cells, found):
         assert abs(counts[value] - n) <= 0.005 * cells.count()
 
 
-def test_sensor_quartiles(spark, data_dir):
+@pytest.mark.runs(job=estimates.approx_sensor_quartiles)
+def test_sensor_quartiles(result, data_dir):
     readings = {dataset: readings_in(data_dir, dataset) for dataset in ("previous", "present")}
-    found = estimates.approx_sensor_quartiles(spark, data_dir).collect()
+    found = rows_of(result)
     assert len(found) == 3 * sum(table.notna().any().sum() for table in readings.values())
     for row in found:
         assert_rank_is_close(readings[row.dataset][row.sensor].dropna(), row)
@@ -58,9 +59,10 @@ def test_the_errors_of_many_blocks_stay_within_the_bound(spark):
         assert_rank_is_close(values[row.column], row)
 
 
-def test_distinct_values(spark, data_dir):
+@pytest.mark.runs(job=estimates.approx_distinct_values)
+def test_distinct_values(result, data_dir):
     tables = {"readouts_previous": readings_in(data_dir, "previous"), "trucks": attributes_in(data_dir)}
-    found = estimates.approx_distinct_values(spark, data_dir).collect()
+    found = rows_of(result)
     assert len(found) == 188
     for row in found:
         cells = tables[row.table_name][row.column_name]
@@ -73,8 +75,9 @@ def test_distinct_values_far_beyond_the_size_of_the_sketch(spark):
     assert (found.n_distinct, found.cardinality) == (pytest.approx(300_000, rel=0.05), "high")
 
 
-def test_frequent_categories(spark, data_dir):
-    found = estimates.approx_frequent_categories(spark, data_dir).collect()
+@pytest.mark.runs(job=estimates.approx_frequent_categories)
+def test_frequent_categories(result, data_dir):
+    found = rows_of(result)
     for name, cells in attributes_in(data_dir).items():
         assert {row.n_present for row in found if row.attribute == name} <= {cells.count()}
         assert_frequent_values_are_found(cells, {row.value: row.n_trucks for row in found if row.attribute == name})
@@ -88,10 +91,11 @@ def test_a_value_is_found_that_most_blocks_hardly_hold(spark):
     assert_frequent_values_are_found(rows.toPandas().tag, found)
 
 
-def test_rank_correlation_of_all_sensors(spark, data_dir):
+@pytest.mark.runs(job=estimates.approx_spearman_all_sensors)
+def test_rank_correlation_of_all_sensors(result, data_dir):
     readings = readings_in(data_dir, "previous")
     numeric = readings.loc[:, (readings.notna() & ~readings.isin([0, 1])).any()]
-    found = estimates.approx_spearman_all_sensors(spark, data_dir).toPandas().sort_values(["sensor_a", "sensor_b"])
+    found = result.to_pandas().sort_values(["sensor_a", "sensor_b"])
     pairs, present = np.triu_indices(numeric.shape[1], 1), numeric.notna().to_numpy(float)
     exact = numeric.corr("spearman").to_numpy()[pairs]
     np.testing.assert_array_equal(found.n, (present.T @ present)[pairs])
@@ -99,9 +103,10 @@ def test_rank_correlation_of_all_sensors(spark, data_dir):
     np.testing.assert_allclose(found.r[promised], exact[promised], atol=0.03)
 
 
-def test_monthly_roc_auc(spark, data_dir):
+@pytest.mark.runs(job=estimates.approx_roc_auc_by_month)
+def test_monthly_roc_auc(result, data_dir):
     exact = run_sql(f"SELECT * FROM {areas('model_name, month_start', MONTHLY_SCORES)}", data_dir)
-    assert_same_rows(estimates.approx_roc_auc_by_month(spark, data_dir), exact, tolerance=0.002)
+    assert_same_rows(result, exact, tolerance=0.002)
 
 
 def test_roc_auc_holds_wherever_the_scores_crowd(spark):

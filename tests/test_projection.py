@@ -5,7 +5,7 @@ import pytest
 
 from brakesight.operators.neighbour_map import neighbour_map
 from brakesight.plans import preparation, projection
-from tests.support import frame_of, known_class, load_table, readings_of
+from tests.support import frame_of, known_class, load_table, readings_of, rows_of
 
 
 class PlainComponents:
@@ -28,11 +28,6 @@ class PlainComponents:
         return self.scaled(readouts) @ self.loadings.T
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def readouts_in(data_dir, dataset):
     return load_table(data_dir, f"readouts_{dataset}").to_pandas().sort_values("readout_id")
 
@@ -54,18 +49,20 @@ def test_scores_and_loadings(spark, data_dir):
     np.testing.assert_allclose(table.total_ratio, plain.ratios.sum(), rtol=1e-6)
 
 
-def test_class_density(spark, data_dir):
+@pytest.mark.runs(job=projection.pca_class_density)
+def test_class_density(result, data_dir):
     present = known_class(readouts_in(data_dir, "present"))
     x, y = np.floor(PlainComponents(present).scores(present)).T
     expected = present.assign(x=x, y=y).groupby(["label", "x", "y"]).size().to_dict()
-    assert {row[:3]: row.n_readouts for row in projection.pca_class_density(spark, data_dir).collect()} == expected
+    assert {row[:3]: row.n_readouts for row in rows_of(result)} == expected
 
 
-def test_outliers(spark, data_dir):
+@pytest.mark.runs(job=projection.pca_outliers)
+def test_outliers(result, data_dir):
     plain, present = PlainComponents(readouts_in(data_dir, "previous")), readouts_in(data_dir, "present")
     distances = np.linalg.norm(plain.scaled(present) - plain.scores(present) @ plain.loadings, axis=1)
     expected = present.assign(distance=distances.round(9)).nlargest(100, "distance")
-    found = {row.readout_id: row.distance for row in projection.pca_outliers(spark, data_dir).collect()}
+    found = {row.readout_id: row.distance for row in rows_of(result)}
     assert found == pytest.approx(dict(zip(expected.readout_id, expected.distance, strict=True)))
 
 
@@ -113,8 +110,9 @@ def test_rows_that_differ_in_one_column_lie_on_a_line(spark):
     assert low < middle == (0, 0) < high
 
 
-def test_every_labelled_readout_is_mapped_and_faults_gather(spark, data_dir):
-    placed = preparation.class_neighbour_map(spark, data_dir).toPandas().sort_values("readout_id")
+@pytest.mark.runs(job=preparation.class_neighbour_map)
+def test_every_labelled_readout_is_mapped_and_faults_gather(result, data_dir):
+    placed = result.to_pandas().sort_values("readout_id")
     present = known_class(readouts_in(data_dir, "present"))
     assert placed[["readout_id", "class"]].values.tolist() == present[["readout_id", "class"]].values.tolist()
     labels = placed.label.to_numpy()

@@ -58,13 +58,12 @@ def test_groups_too_large_for_a_task_get_the_same_quartiles(spark, awkward, task
     assert_same_rows(found.withColumnRenamed("column", "sensor"), run_sql(profiling_sql.PROFILE_BY_DEPOT, awkward))
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_density_curves_follow_the_sum_over_all_readings(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.runs(job=profiling.sensor_density_curves)
+def test_density_curves_follow_the_sum_over_all_readings(result, data_dir):
     readings = readings_of(load_table(data_dir, "readouts_previous").to_pandas())
     numeric = readings.loc[:, (readings.notna() & ~readings.isin([0, 1])).any()]
     chosen = numeric[numeric.count().sort_values(ascending=False, kind="stable").index[:6]]
-    curves = profiling.sensor_density_curves(spark, data_dir).toPandas().sort_values("idx")
+    curves = result.to_pandas().sort_values("idx")
     assert set(curves.sensor) == set(chosen.columns[chosen.nunique() > 1])
     for sensor, curve in curves.groupby("sensor"):
         values = readings[sensor].dropna().to_numpy()
@@ -101,22 +100,20 @@ def typed_register(data_dir):
     return cells.assign(**numbers.replace([math.inf, -math.inf], math.nan))
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_the_register_is_filled_as_its_audit_says(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.runs(job=cleaning.fill_truck_register)
+def test_the_register_is_filled_as_its_audit_says(result, data_dir):
     before = typed_register(data_dir)
-    after = cleaning.fill_truck_register(spark, data_dir).toPandas().set_index("truck_id").sort_index()
+    after = result.to_pandas().set_index("truck_id").sort_index()
     for fill in run_sql(cleaning_sql.REGISTER_FILL_AUDIT, data_dir).to_pylist():
         name = fill["attribute"]
         pd.testing.assert_series_equal(after[name], before[name].fillna(fill["fill_text"] or fill["fill_number"]))
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_the_register_report_treats_numbers_held_as_text_as_numbers(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.runs(job=profiling.register_summary_report)
+def test_the_register_report_treats_numbers_held_as_text_as_numbers(result, data_dir):
     trucks = typed_register(data_dir)
     numbers, texts = trucks.select_dtypes(float), trucks.select_dtypes(object)
-    report = profiling.register_summary_report(spark, data_dir).toPandas().set_index(["section", "item"]).value
+    report = result.to_pandas().set_index(["section", "item"]).value
     shape = report.loc["shape"]
     assert (shape.rows, shape.categorical) == texts.shape
     assert shape.missing_cells == trucks.isna().sum().sum()
