@@ -42,6 +42,7 @@ def upload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kind = f"if({one_of('field', CSV_MISSING_TOKENS)}, 'missing', if({is_number('field')}, 'number', 'junk'))"
     junk = exprs(junk="if(kind = 'junk', field, NULL)", junk_file="if(kind = 'junk', file_name, NULL)")
+    # The outer explode keeps Spark from adding a filter that would split every line a second time.
     counts = materialise(
         complete.selectExpr("file_name", "posexplode_outer(fields) AS (column_no, field)")
         .select("*", *exprs(kind=kind))
