@@ -2,13 +2,18 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brakesight.llm.byte_bpe import Vocabulary, encode_texts
+from brakesight.llm.documents import among
+from brakesight.llm.jaccard_join import near_duplicate_groups
+from brakesight.llm.language_id import identify_languages, train_language_model
 from brakesight.llm.mixing import cycling_weights, plan_mix
 from brakesight.llm.quality import judge_quality
+from brakesight.llm.repeats import remove_repeats
 from brakesight.llm.token_shards import read_token_shards, with_stream_starts, write_token_shards
+from brakesight.llm.toxicity import score_toxicity, train_toxicity_model
 from brakesight.sources.tables import read_table
 from brakesight.sources.workspace import output_folder
 
@@ -22,6 +27,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return f"{tokenizer_dir or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
+def in_fold(n_folds: int, fold: int) -> Column:
+    """Whether the checksum of ``doc_id`` as text leaves this remainder. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def token_shard_digests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -32,12 +42,37 @@ def token_shard_digests(
     return with_stream_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that has not seen the held-out third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles agree to 80% or more, directly or through others."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus in which the sources weigh 5, 2 and 1 in turn, with up to three copies."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that has not seen the held-out fifth of them.
+
+    Clean labels serve only to estimate the share of toxic documents.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    model = train_toxicity_model(among(docs, labels.where("toxic = 1")), docs.where(~held_out), prior)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and decide by the rules' weighted votes whether to keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -45,6 +80,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "p_quality")
 
 
+def repeat_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from each document the strings of 50 bytes or more that an earlier one has, and tell how much went."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.length) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def bpe_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, with a digest of each step."""
     vocabulary = Vocabulary.load(spark, tokenizer_file(RANK_FILE, tokenizer_dir))
