@@ -87,7 +87,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, likeliest language ``lang_pred``, its calibrated ``score``, and whether it is ``rejected``.
+    """Each row's ``doc_id``, likeliest language ``lang_pred``, calibrated ``score``, and whether it is ``rejected``.
 
     A text that is null or has no letter is 'und', with score 0, and rejected. Of tied languages the first by name
     wins. Null and repeated ids pass through, an empty table stays empty, and other columns are ignored.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brakesight.llm.arrays import flat_lists, list_column, offsets_of, owners_of, ranges, text_blocks
+from brakesight.llm.arrays import flat_lists, list_column, owners_of, text_blocks
 from brakesight.llm.documents import uniform_draw
 from brakesight.llm.subwords import BLOCK_BYTES, Subwords
 from brakesight.sources.workspace import materialise
@@ -25,12 +25,13 @@ from brakesight.sources.workspace import materialise
 _SIZES = (4, 6, 8)
 _BITS = 22
 _MAX_MARKERS = 4096
+_MIN_SURPRISE = 2.5
 # A text counts as so many words longer, so that one marker in a few words is not overwhelming.
-_EXTRA_WORDS = 50
+_EXTRA_WORDS = 15
 _STEPS = 600
 _TEXTS_PER_SIDE = 512
 _LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 2e-3
 
 
 @dataclass(frozen=True)
@@ -120,8 +121,8 @@ def _markers(sample: DataFrame) -> np.ndarray:
     surprising = totals.where("found >= 2 * expected").selectExpr(
         "bucket", "found * ln(found / expected) - found + expected AS surprise"
     )
-    surest = surprising.where("surprise >= 3").orderBy(F.desc("surprise"), "bucket").limit(_MAX_MARKERS)
-    return surest.toArrow()["bucket"].to_numpy() if n_toxic else np.zeros(0, np.int32)
+    surest = surprising.where(f"surprise >= {_MIN_SURPRISE}").orderBy(F.desc("surprise"), "bucket").limit(_MAX_MARKERS)
+    return surest.toArrow()["bucket"].to_numpy() if n_toxic and n_other else np.zeros(0, np.int32)
 
 
 def _marker_densities(sample: DataFrame, markers: np.ndarray) -> DataFrame:
@@ -135,8 +136,8 @@ def _marker_densities(sample: DataFrame, markers: np.ndarray) -> DataFrame:
             texts, buckets, counts = subwords.occurrences(columns >= 0)
             offsets = np.searchsorted(texts, np.arange(len(block) + 1))
             values = (counts * _per_hundred_words(subwords)[texts]).astype(np.float32)
-            described = block.select(["draw", "is_toxic"]).append_column("columns", list_column(columns[buckets], offsets))
-            yield described.append_column("values", list_column(values, offsets))
+            described = {"columns": list_column(columns[buckets], offsets), "values": list_column(values, offsets)}
+            yield pa.record_batch({"draw": block["draw"], "is_toxic": block["is_toxic"], **described})
 
     return sample.mapInArrow(densities, "draw double, is_toxic boolean, columns array<smallint>, values array<float>")
 
@@ -154,26 +155,29 @@ class SparseRows:
         return SparseRows(self._rows.take(random.permutation(len(self._rows))[:_TEXTS_PER_SIDE]))
 
     def loss(self, parameters: np.ndarray, sign: int) -> tuple[float, np.ndarray]:
-        """The mean logistic loss of taking all rows as toxic (``sign`` 1) or clean (-1), and its gradient."""
+        """The mean sigmoid loss of taking all rows as toxic (``sign`` 1) or clean (-1), and its gradient."""
         n_rows = len(self._rows)
         margins = np.bincount(self._owners, parameters[self._columns] * self._values, n_rows) + parameters[-1]
-        slopes = -sign * _sigmoid(-sign * margins) / n_rows
+        losses = _sigmoid(-sign * margins)
+        slopes = -sign * losses * (1 - losses) / n_rows
         by_weight = np.bincount(self._columns, slopes[self._owners] * self._values, len(parameters) - 1)
-        return np.logaddexp(0, -sign * margins).mean(), np.append(by_weight, slopes.sum())
+        return losses.mean(), np.append(by_weight, slopes.sum())
 
 
 def minimise_risk(toxic: SparseRows, unlabelled: SparseRows, n_columns: int, prior: float, seed: int) -> np.ndarray:
-    """Weights of at least zero and a bias that minimise the non-negative risk, by Adam on small batches."""
+    """Weights of at least zero and a bias that minimise the non-negative risk, by Adam on small batches.
+
+    The risk weighs both classes alike, so that toxic text is not passed over for being rare.
+    """
     random = np.random.default_rng(seed)
-    parameters = np.append(np.zeros(n_columns), np.log(prior / (1 - prior)))
-    mean, square = np.zeros((2, n_columns + 1))
+    parameters, mean, square = np.zeros((3, n_columns + 1))
     for step in range(1, _STEPS + 1):
         examples = toxic.batch(random)
         _, on_toxic = examples.loss(parameters, 1)
         mixed_loss, on_mixed = unlabelled.batch(random).loss(parameters, -1)
         share_loss, on_share = examples.loss(parameters, -1)
         on_clean = on_mixed - prior * on_share
-        gradient = prior * on_toxic + on_clean if mixed_loss >= prior * share_loss else -on_clean
+        gradient = (1 - prior) * on_toxic + on_clean if mixed_loss >= prior * share_loss else -on_clean
         gradient[:-1] += _WEIGHT_DECAY * parameters[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
