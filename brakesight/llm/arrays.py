@@ -63,9 +63,14 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def list_offsets(lists: ArrowColumn) -> np.ndarray:
+    """The offsets of some lists once they are flattened. A null list is empty."""
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def flat_lists(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all lists end to end, and their offsets. A null list is empty."""
-    return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    """The numbers of all lists end to end, and their offsets."""
+    return pc.list_flatten(lists).to_numpy(), list_offsets(lists)
 
 
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -81,6 +86,6 @@ def word_table(word_lists: ArrowColumn) -> tuple[pa.Array, np.ndarray, np.ndarra
     word_lists = word_lists.combine_chunks() if isinstance(word_lists, pa.ChunkedArray) else word_lists
     words = word_lists.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
-    offsets = offsets_of(is_word)[offsets_of(word_lists.value_lengths().fill_null(0).to_numpy())]
+    offsets = offsets_of(is_word)[list_offsets(word_lists)]
     coded = words.filter(is_word).dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(), offsets

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brakesight.llm.arrays import flat_bytes, flat_lists, list_column, offsets_of, owners_of, run_offsets, text_blocks
+from brakesight.llm.arrays import flat_bytes, flat_lists, list_column, list_offsets, owners_of, run_offsets, text_blocks
 from brakesight.llm.pieces import SPLIT_PATTERN, PieceEncoder
 from brakesight.sources import files
 
@@ -125,11 +125,11 @@ class Codec:
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null if an id is unknown."""
-        _, offsets = flat_lists(id_lists)
+        offsets = list_offsets(id_lists)
         return pa.concat_arrays([self._spell_out(id_lists[first:stop]) for first, stop in _query_slices(offsets)])
 
     def _spell_out(self, id_lists: pa.Array) -> pa.Array:
-        owners = owners_of(flat_lists(id_lists)[1])
+        owners = owners_of(list_offsets(id_lists))
         placed = {"text": owners, "position": np.arange(len(owners), dtype=np.int32), "id": id_lists.flatten()}
         self._database.register("placed_ids", pa.table(placed))
         spelt = self._database.sql(SPELL_OUT).to_arrow_table()
