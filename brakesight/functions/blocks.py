@@ -37,8 +37,3 @@ def packed(array: np.ndarray, starts: Iterable[int]) -> pa.Array:
     array = np.ascontiguousarray(array)
     offsets = (np.append(starts, len(array)) * array[:1].nbytes).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(array)])
-
-
-def unpacked(runs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The numbers of some :func:`packed` runs, end to end."""
-    return np.frombuffer(b"".join(runs.to_pylist()), dtype)

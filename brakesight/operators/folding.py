@@ -2,56 +2,33 @@
 
 As SQL aggregates the 14,000 pairs of 170 sensors would cost as many buffer updates per row; as a matrix product over
 a block of rows they cost microseconds. Each task folds its blocks into one matrix. The tasks' matrices are cut into
-chunks and merged chunk by chunk after a shuffle, so only the finished matrix is collected, whatever the number of
-tasks. Its size depends on the columns alone.
+chunks and merged in two levels, so no task gets a chunk from all the others and only the finished matrix is
+collected. Its size depends on the columns alone.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brakesight.functions.blocks import in_blocks, packed, reading_block
 from brakesight.operators.cells import as_arrays
 
-PARTIAL_SCHEMA = "first_row bigint, numbers binary"
+_PARTIAL_COLUMNS = ["branch", "first_row", "numbers"]
+_PARTIAL_SCHEMA = "branch bigint, first_row bigint, numbers binary"
 
 _BLOCK_ROWS = 10_000
 _CHUNK_NUMBERS = 4096
+# The first level merges each chunk over so many neighbouring tasks.
+_FAN_IN = 512
 
 type Measure = Callable[[np.ndarray], np.ndarray]
 type Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def as_partial(figures: np.ndarray) -> pa.RecordBatch:
-    """One task's matrix as rows of ``PARTIAL_SCHEMA``."""
-    starts = np.arange(0, len(figures), max(_CHUNK_NUMBERS // figures.shape[1], 1))
-    return pa.record_batch({"first_row": starts, "numbers": packed(figures.astype(float, copy=False), starts)})
-
-
-def combine_partials(partials: DataFrame, shape: tuple[int, int], merge: Merge = np.add) -> np.ndarray:
-    """Merge the tasks' matrices; zeros if there are none. ``merge`` must treat each row of a matrix by itself."""
-
-    def matrix(numbers: bytes) -> np.ndarray:
-        return np.frombuffer(numbers).reshape(-1, shape[1])
-
-    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = {}
-        for batch in batches:
-            for first_row, numbers in zip(batch["first_row"].to_pylist(), batch["numbers"].to_pylist(), strict=True):
-                part = matrix(numbers)
-                chunks[first_row] = merge(chunks[first_row], part) if first_row in chunks else part
-        if chunks:
-            yield pa.record_batch({"first_row": list(chunks), "numbers": [part.tobytes() for part in chunks.values()]})
-
-    combined = np.zeros(shape)
-    for first_row, numbers in partials.repartition("first_row").mapInArrow(combine, PARTIAL_SCHEMA).collect():
-        chunk = matrix(numbers)
-        combined[first_row : first_row + len(chunk)] = chunk
-    return combined
-
-
 def fold_blocks(
     rows: DataFrame, columns: Sequence[str], measure: Measure, shape: tuple[int, int], merge: Merge = np.add
 ) -> np.ndarray:
@@ -59,15 +36,42 @@ def fold_blocks(
     return fold_arrays(as_arrays(rows, columns), measure, shape, merge)
 
 
-def fold_arrays(arrays: DataFrame, measure: Measure, shape: tuple[int, int], merge: Merge = np.add) -> np.ndarray:
-    """Like :func:`fold_blocks`, for a table whose columns are already the array ``cells``."""
+def fold_arrays(
+    arrays: DataFrame, measure: Measure, shape: tuple[int, int], merge: Merge = np.add, block_rows: int = _BLOCK_ROWS
+) -> np.ndarray:
+    """Like :func:`fold_blocks`, for a table whose columns are already the array ``cells``.
+
+    ``merge`` must treat each row of a matrix by itself. A table without rows gives zeros.
+    """
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for block in in_blocks(batches, _BLOCK_ROWS):
+        for block in in_blocks(batches, block_rows):
             figures = measure(reading_block(block["cells"]))
             total = figures if total is None else merge(total, figures)
         if total is not None:
-            yield as_partial(total)
+            starts = np.arange(0, len(total), max(_CHUNK_NUMBERS // shape[1], 1))
+            branch = np.full(len(starts), TaskContext.get().partitionId() // _FAN_IN)
+            yield pa.record_batch([branch, starts, packed(total.astype(float, copy=False), starts)], _PARTIAL_COLUMNS)
+
+    branches = _merged(arrays.mapInArrow(fold, _PARTIAL_SCHEMA), shape[1], merge)
+    combined = np.zeros(shape)
+    for _, first_row, numbers in _merged(branches.withColumn("branch", F.lit(0)), shape[1], merge).collect():
+        chunk = np.frombuffer(numbers).reshape(-1, shape[1])
+        combined[first_row : first_row + len(chunk)] = chunk
+    return combined
+
+
+def _merged(partials: DataFrame, width: int, merge: Merge) -> DataFrame:
+    """One chunk per ``branch`` and ``first_row``. A task holds one running result for each, not their parts."""
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = {}
+        for batch in batches:
+            for branch, first_row, numbers in zip(*batch.to_pydict().values(), strict=True):
+                key, part = (branch, first_row), np.frombuffer(numbers).reshape(-1, width)
+                chunks[key] = merge(chunks[key], part) if key in chunks else part
+        for (branch, first_row), chunk in chunks.items():
+            yield pa.record_batch([[branch], [first_row], [chunk.tobytes()]], _PARTIAL_COLUMNS)
 
-    return combine_partials(arrays.mapInArrow(fold, PARTIAL_SCHEMA), shape, merge)
+    return partials.repartition("branch", "first_row").mapInArrow(combine, _PARTIAL_SCHEMA)

@@ -21,9 +21,6 @@ from brakesight.operators.ranks import centred_ranks
 from brakesight.operators.sketches import cut_points
 from brakesight.operators.summary import ColumnProfile, names_of
 
-# The table of ranks goes to every executor. Wider tables get fewer bins, to keep it within about this many numbers.
-_MOST_RANKS = 32_000_000
-
 
 @dataclass(frozen=True)
 class _Bins:
@@ -71,13 +68,13 @@ def estimate_spearman(
     enough_rows: int = 200,
     n_bins: int = 256,
 ) -> Correlations:
-    """Rank correlations that are within ``tolerance`` of the exact ones for pairs that share ``enough_rows`` rows."""
+    """Rank correlations that are within ``tolerance`` of the exact ones for pairs that share ``enough_rows`` rows.
+
+    Every task holds ``n_bins`` numbers per ordered pair of columns, however many rows there are.
+    """
     columns, width = names_of(profiles), len(profiles)
     if width < 2:
         return Correlations.undefined()
-    n_bins = min(n_bins, _MOST_RANKS // width**2)
-    if n_bins < 2:
-        raise ValueError(f"{width} columns are too many to correlate at once.")
     bins = _Bins.at(cut_points(rows, columns, n_bins, profiles[0].n_rows))
     counts = fold_blocks(rows, columns, bins.counts, (width, bins.starts[-1]))
 

@@ -5,37 +5,44 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brakesight.functions.formats import percentage
-from brakesight.functions.sql_text import WHOLE, exprs, over
+from brakesight.functions.sql_text import WHOLE, exprs, literal, over
 from brakesight.operators.cells import named, reading_cells
 from brakesight.operators.quantiles import COARSE_BIN, exact_quantiles
 
-# Counts, extremes, the mean, and the mean squared (m2) and cubed (m3) deviations of some cells.
-_MOMENTS = {
+_COUNTS = {
     "n_rows": "count(*)",
     "n": "count(value)",
     "is_numeric": "bool_or(value != 0 AND value != 1)",
     "min_value": "min(value)",
     "max_value": "max(value)",
-    "mean": "avg(value)",
-    "m2": "var_pop(value)",
-    "m3": "coalesce(skewness(value), 0D) * pow(var_pop(value), 1.5D)",
 }
 
-_STATISTICS = {
+# The mean, and the mean squared (m2) and cubed (m3) deviations of some cells, measured in their common ``unit``.
+_MOMENTS = {
+    "mean": "avg(scaled)",
+    "m2": "var_pop(scaled)",
+    "m3": "coalesce(skewness(scaled), 0D) * pow(var_pop(scaled), 1.5D)",
+}
+
+_COUNT_STATISTICS = {
     "n": "n",
     "n_missing": "n_rows - n",
     "missing_pct": percentage("n_rows - n", "n_rows"),
     "is_numeric": "coalesce(is_numeric, false)",
-    "mean": "if(min_value = max_value, min_value, mean)",
-    "std": "CASE WHEN n < 2 THEN NULL WHEN min_value = max_value THEN 0D ELSE sqrt(m2 * n / (n - 1)) END",
+}
+
+_MOMENT_STATISTICS = {
+    "mean": "if(min_value = max_value, min_value, mean * unit)",
+    "std": "CASE WHEN n < 2 THEN NULL WHEN min_value = max_value THEN 0D ELSE sqrt(m2 * n / (n - 1)) * unit END",
     "skew": """CASE WHEN n < 3 THEN NULL WHEN min_value = max_value THEN 0D
         ELSE try_divide(m3 * sqrt(n * (n - 1D)), pow(m2, 1.5D) * (n - 2)) END""",
-    "min_value": "min_value",
-    "max_value": "max_value",
 }
 
+_RANGE = ("min_value", "max_value")
+
 # A distribution whose skewness is smaller than this, either way, counts as symmetric.
 SYMMETRY_LIMIT = 0.5
 
@@ -76,15 +83,16 @@ class ColumnProfile:
     def filled_with(self, value: float) -> "ColumnProfile":
         """The counts, mean, spread and range that the column has once a value from its range fills its gaps."""
         gap = value - self.mean
-        own_spread = self.std or 0.0
-        squares = own_spread * own_spread * (self.n - 1) + gap * gap * self.n * self.n_missing / self.n_rows
+        degrees = max(self.n_rows - 1, 1)
+        within = (self.std or 0.0) * math.sqrt((self.n - 1) / degrees)
+        between = gap * math.sqrt(self.n * self.n_missing / self.n_rows / degrees)
         return ColumnProfile(
             self.column,
             self.n_rows,
             missing_pct=0.0,
             is_numeric=self.is_numeric,
-            mean=self.mean + gap * self.n_missing / self.n_rows,
-            std=math.sqrt(squares / (self.n_rows - 1)) if self.n_rows > 1 else None,
+            mean=self.mean + gap * (self.n_missing / self.n_rows),
+            std=math.hypot(within, between) if self.n_rows > 1 else None,
             min_value=self.min_value,
             max_value=self.max_value,
         )
@@ -100,14 +108,17 @@ def summarise(
     column of only zeros and ones. A table without rows has no summary.
     """
     keys = [*by, "column_no"]
-    cells = reading_cells(rows, columns, by)
+    cells = reading_cells(rows, columns, by).select("*", *exprs(unit=_unit_for("abs(value)")))
+    # With quantiles, the scan that counts their histogram takes the moments of each bin too.
+    parts = ["unit", *exprs(bin=COARSE_BIN)] if quantiles else ["unit"]
+    measured = cells.selectExpr("*", "value / unit AS scaled").groupBy(*keys, *parts).agg(*exprs(**_COUNTS, **_MOMENTS))
+    pooled = _with_pooled_moments(measured, keys)
     if quantiles:
-        # The scan that counts the histogram takes the moments of each bin too, which are then pooled.
-        histogram = _with_pooled_moments(cells.groupBy(*keys, *exprs(bin=COARSE_BIN)).agg(*exprs(**_MOMENTS)), keys)
-        moments = exact_quantiles(rows, columns, by, histogram, quantiles, ["pooled"]).selectExpr("*", "pooled.*")
+        groups = exact_quantiles(rows, columns, by, pooled, quantiles, ["pooled"])
     else:
-        moments = cells.groupBy(*keys).agg(*exprs(**_MOMENTS))
-    return named(moments.select(*keys, *exprs(**_STATISTICS), *(quantiles or ())), columns)
+        groups = pooled.groupBy(*keys).agg(*exprs(pooled="first(pooled)"))
+    figures = exprs(**_COUNT_STATISTICS, **_MOMENT_STATISTICS)
+    return named(groups.selectExpr("*", "pooled.*").select(*keys, *figures, *_RANGE, *(quantiles or ())), columns)
 
 
 def profile_columns(
@@ -118,8 +129,9 @@ def profile_columns(
 
 
 def count_readings(rows: DataFrame, columns: Sequence[str]) -> list[ColumnProfile]:
-    """Profiles of just the counts and ``is_numeric``, which is all that choosing the most complete columns takes."""
-    return _as_profiles(summarise(rows, columns).select("column", "n", "n_missing", "is_numeric"), columns)
+    """Profiles without moments, which is all that choosing and correlating the most complete columns takes."""
+    counted = reading_cells(rows, columns).groupBy("column_no").agg(*exprs(**_COUNTS))
+    return _as_profiles(named(counted.select("column_no", *exprs(**_COUNT_STATISTICS), *_RANGE), columns), columns)
 
 
 def most_complete(profiles: Iterable[ColumnProfile], limit: int | None = None) -> list[ColumnProfile]:
@@ -138,6 +150,12 @@ def _as_profiles(summary: DataFrame, columns: Sequence[str]) -> list[ColumnProfi
     return [found.get(name) or ColumnProfile(name) for name in columns]
 
 
+def _unit_for(size: str) -> str:
+    """A power of two in which readings of this size can be cubed and squared again; 1 for all ordinary ones."""
+    is_extreme = f"{size} > {literal(2.0**64)} OR {size} < {literal(2.0**-64)} AND {size} > 0"
+    return f"if({is_extreme}, pow(2D, 128 * greatest(-7D, least(7D, rint(log2({size}) / 128)))), 1D)"
+
+
 def _with_pooled_moments(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to every bin ``pooled``, the moments of its whole group."""
     group = over(keys, ["min_value"], WHOLE)
@@ -151,7 +169,13 @@ def _with_pooled_moments(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
         max(is_numeric) {group} AS is_numeric,
         min(min_value) {group} AS min_value,
         max(max_value) {group} AS max_value,
+        group_unit AS unit,
         {weighted("mean")} AS mean,
         {weighted("m2 + gap * gap")} AS m2,
         {weighted("m3 + gap * (3 * m2 + gap * gap)")} AS m3)"""
-    return bins.select("*", *exprs(gap=f"mean - {weighted('mean')}")).select("*", *exprs(pooled=pooled))
+    sized = bins.select("*", *exprs(largest=f"max(greatest(-min_value, max_value)) {group}"))
+    ratio = "least(unit / group_unit, 1D)"
+    converted = sized.select("*", *exprs(group_unit=_unit_for("largest"))).withColumns(
+        {name: F.expr(f"{name} * pow({ratio}, {power})") for power, name in enumerate(_MOMENTS, 1)}
+    )
+    return converted.select("*", *exprs(gap=f"mean - {weighted('mean')}")).select("*", *exprs(pooled=pooled))

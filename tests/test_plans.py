@@ -37,12 +37,13 @@ def test_the_years_of_a_trend_reach_the_invoice_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(repaired_at", plan)
 
 
-def test_a_summary_reads_each_sensor_once_in_vectorised_scans_and_shuffles_once(spark, sample, plan_of):
+def test_a_summary_reads_each_sensor_once_in_vectorised_scans_and_shuffles_only_aggregates(spark, sample, plan_of):
     readouts, sensors = read_readouts(spark, sample, "previous")
     plan = plan_of(summarise(readouts, sensors))
     assert [name for strip in columns_read(plan) for name in strip] == sensors
     assert "Batched: false" not in plan
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    steps = re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan)
+    assert steps[:3] == ["HashAggregate", "Exchange", "HashAggregate"] and steps.count("Exchange") == 2
 
 
 def test_a_hot_key_is_cut_to_its_latest_row_before_the_shuffle(spark, sample, plan_of):

@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 
 from brakesight.operators.filling import FillPlan, fit_fills
-from brakesight.operators.group_quartiles import quartiles_by_group
+from brakesight.operators.components import fit_components
+from brakesight.operators.correlation import pearson
 from brakesight.operators.quantiles import QUARTILES
 from brakesight.operators.summary import profile_columns
-from brakesight.plans import cleaning, cleaning_sql, profiling, profiling_sql
-from brakesight.sources.tables import read_both_readouts
-from tests.support import assert_same_rows, frame_of, load_table, readings_of, run_sql
+from brakesight.plans import cleaning, cleaning_sql, profiling
+from tests.support import frame_of, load_table, readings_of, run_sql
 
 
 def test_statistics_of_a_few_known_values(spark):
@@ -51,11 +51,25 @@ def test_a_profile_foresees_its_column_after_filling(spark):
     assert (foreseen.mean, foreseen.std) == pytest.approx((values.fillna(4).mean(), values.fillna(4).std()))
 
 
-@pytest.mark.parametrize("task_rows", [0, 60])
-def test_groups_too_large_for_a_task_get_the_same_quartiles(spark, awkward, task_rows):
-    previous, present, sensors = read_both_readouts(spark, awkward)
-    found = quartiles_by_group(previous.union(present), sensors, "depot_id", task_rows)
-    assert_same_rows(found.withColumnRenamed("column", "sensor"), run_sql(profiling_sql.PROFILE_BY_DEPOT, awkward))
+@pytest.mark.parametrize("quantiles", [None, QUARTILES])
+@pytest.mark.parametrize("extreme", [1e60, -1e200, 1.7e308])
+def test_one_extreme_reading_spoils_no_moment(spark, extreme, quantiles):
+    values = pd.Series([*np.random.default_rng(1).normal(5, 2, 299), extreme])
+    columns = {"huge": values, "tiny": values[:-1].reindex(values.index, fill_value=0) * 1e-250}
+    profiles = profile_columns(frame_of(spark, columns), list(columns), quantiles)
+    for found, column in zip(profiles, columns.values(), strict=True):
+        unit = column.abs().max()
+        expected = [(column / unit).mean(), (column / unit).std(), (column / unit).skew()]
+        assert [found.mean / unit, found.std / unit, found.skew] == pytest.approx(expected)
+
+
+def test_an_extreme_reading_spoils_no_component_or_correlation(spark):
+    columns = pd.DataFrame(np.random.default_rng(2).normal(5, 2, (50, 3)), columns=["a", "b", "c"])
+    columns.loc[0, "a"] = 1e200
+    rows = frame_of(spark, columns)
+    profiles = profile_columns(rows, list(columns))
+    assert np.isfinite([row.coordinates for row in fit_components(rows, profiles).project(rows, []).collect()]).all()
+    np.testing.assert_allclose(pearson(rows, profiles).r, (columns / columns.max()).corr(), atol=1e-12)
 
 
 @pytest.mark.runs(job=profiling.sensor_density_curves)
