@@ -67,7 +67,7 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], valu
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` from 1 within its group, however large that is."""
     counted = running_totals(rows.selectExpr("*", "1 AS one"), by, order, ["one"])
-    return counted.selectExpr(*map(quoted, rows.columns), "int(running_one) AS position")
+    return counted.selectExpr(*map(quoted, rows.columns), "running_one AS position")
 
 
 def with_position(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

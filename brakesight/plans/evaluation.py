@@ -93,7 +93,7 @@ def repair_worklist(spark: SparkSession, data_dir: str, threshold: float = REPAI
     due = latest.where(reaches(threshold)).select("model_name", "truck_id", "score_id", "score", "depot_id")
     queued = numbered(due, _MODEL_AND_DEPOT, ["score DESC", "truck_id"])
     depots = read_table(spark, data_dir, "depots")
-    return queued.join(depots, "depot_id", "left").select(*due.columns, "depot_name", "position")
+    return queued.join(depots, "depot_id", "left").select(*due.columns, "depot_name", *exprs(position="int(position)"))
 
 
 def business_cost_by_depot(

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from brakesight.operators.neighbour_map import neighbour_map
+from brakesight.operators.neighbour_map import MapSettings, neighbour_map
 from brakesight.plans import preparation, projection
 from tests.support import frame_of, known_class, load_table, readings_of, rows_of
 
@@ -87,7 +87,8 @@ def test_the_map_keeps_neighbours_that_a_linear_projection_mixes_up(spark):
     points[:, 12], points[:, 13] = np.cos(angle), np.sin(angle)
     columns = {f"c{number}": values for number, values in enumerate(points.T)}
     rows = frame_of(spark, {"id": np.arange(900), **columns})
-    places = neighbour_map(rows, list(columns), ["id"], n_landmarks=300).toPandas().sort_values("id")[["x", "y"]]
+    mapped = neighbour_map(rows, list(columns), ["id"], MapSettings(bucket_rows=300))
+    places = mapped.toPandas().sort_values("id")[["x", "y"]]
 
     scaled = (points - points.mean(axis=0)) / points.std(axis=0)
 
@@ -98,6 +99,22 @@ def test_the_map_keeps_neighbours_that_a_linear_projection_mixes_up(spark):
     assert kept_neighbours(places) > max(0.8, kept_neighbours(scaled @ np.linalg.svd(scaled)[2][:2].T))
 
 
+@pytest.mark.parametrize(("scale", "least_kept"), [("sf0.01", 0.33), ("sf0.1", 0.2)])
+def test_the_map_keeps_true_neighbours_as_the_table_grows(spark, scale, least_kept):
+    readings = readings_of(readouts_in(sample_folder(scale), "present"))
+    readings = readings.loc[:, readings.nunique() > 2].fillna(readings.median())
+    rows = frame_of(spark, readings.assign(id=readings.index))
+    places = neighbour_map(rows, list(readings), ["id"]).toPandas().sort_values("id")[["x", "y"]].to_numpy()
+    damped = np.sign(readings) * np.log1p(readings.abs())
+    scaled = ((damped - damped.mean()) / damped.std()).to_numpy()
+
+    def neighbours(points, row):
+        return set(np.argsort(np.square(points - points[row]).sum(axis=1))[:16]) - {row}
+
+    tried = range(0, len(places), len(places) // 400)
+    assert np.mean([len(neighbours(scaled, row) & neighbours(places, row)) / 15 for row in tried]) > least_kept
+
+
 def test_equal_rows_share_a_place_even_on_a_tiny_map(spark):
     rows = frame_of(spark, {"id": [1, 2, 3], "a": [5.0, 5.0, 9.0], "b": [2.0, 2.0, None], "c": [3.0, 3.0, 4.0]})
     first, copy, other = (row[1:] for row in sorted(neighbour_map(rows, ["a", "b", "c"], ["id"]).collect()))
