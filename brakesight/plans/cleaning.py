@@ -9,7 +9,7 @@ from brakesight.functions.values import count_in, is_number, present_text
 from brakesight.operators.cells import value_array
 from brakesight.operators.filling import FillPlan, fit_category_fills, fit_fills
 from brakesight.operators.roles import coerce_to_numbers, column_roles, normalise_missing
-from brakesight.sources.store import Table
+from brakesight.sources.store import save_table
 from brakesight.sources.tables import read_both_readouts, read_readouts, read_trucks, stacked
 from brakesight.sources.workspace import output_folder
 
@@ -89,11 +89,15 @@ def register_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_truck_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole register with the fills of :func:`register_fill_audit` applied and its numeric attributes typed."""
+    """The whole register with the fills of :func:`register_fill_audit` applied.
+
+    All attributes but the categorical ones become numbers. Flags and unused attributes are not filled: gaps are null.
+    """
     trucks, attributes = read_trucks(spark, data_dir)
-    return fit_fills(trucks, attributes).apply(trucks)
+    plan = fit_fills(trucks, attributes)
+    return coerce_to_numbers(plan.apply(trucks), [name for name in attributes if name not in plan.texts])
 
 
 def _fill_and_store(readouts: DataFrame, plan: FillPlan, folder: str) -> DataFrame:
-    Table(readouts.sparkSession, f"{folder}/filled").write(plan.apply(readouts))
+    save_table(plan.apply(readouts), f"{folder}/filled")
     return plan.filled_readings(readouts, "readout_id").withColumnRenamed("column", "sensor")

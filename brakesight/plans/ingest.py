@@ -1,19 +1,26 @@
 """Turning delivered CSV files into typed tables."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count, groupby
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from brakesight.functions.sql_text import exprs, one_of
-from brakesight.functions.values import CSV_MISSING_TOKENS, count_in, is_number
+from brakesight.functions.sql_text import exprs, literal, one_of
+from brakesight.functions.values import CSV_MISSING_TOKENS, count_in, is_number, present_text, to_number
 from brakesight.operators.cells import one_row_per_column, value_array
-from brakesight.operators.ordering import first_rows
-from brakesight.operators.roles import normalise_missing, with_inferred_types
+from brakesight.operators.joins import broadcast_if_small
+from brakesight.operators.ordering import first_rows, running_totals
 from brakesight.sources import uploads
-from brakesight.sources.store import save_table, save_tables
-from brakesight.sources.tables import read_table, spread
+from brakesight.sources.csv_files import parse_records, read_csv_files
+from brakesight.sources.store import save_tables
+from brakesight.sources.tables import read_table, small_frame
 from brakesight.sources.workspace import materialise, output_folder
 
+_RECORD_KEY = ("file_id", "record_no")
+
 
 def ingest_readout_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
@@ -24,7 +31,7 @@ def ingest_readout_files(
     and lines without a class are dropped; a field that is not a number becomes null. Returns the stored rows with
     their sensors as one array.
     """
-    lines = uploads.read_csv_lines(spark, csv_dir) if csv_dir else _upload_lines(spark, data_dir)
+    lines = uploads.read_csv_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "upload_lines")
     classified = uploads.classify_lines(lines)
     tables = {"readouts": uploads.accepted_readouts(classified), "quarantine": uploads.malformed_lines(classified)}
     stored = save_tables(tables, output_folder(spark, output_dir, "ingest"))["readouts"]
@@ -38,7 +45,7 @@ def upload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_junk_files`` tells how many files hold junk in the column, and ``top_junk`` is the commonest such text.
     """
     complete = uploads.sensor_fields(
-        uploads.classify_lines(_upload_lines(spark, data_dir)), [uploads.ACCEPTED, uploads.UNLABELLED]
+        uploads.classify_lines(read_table(spark, data_dir, "upload_lines")), [uploads.ACCEPTED, uploads.UNLABELLED]
     )
     kind = f"if({one_of('field', CSV_MISSING_TOKENS)}, 'missing', if({is_number('field')}, 'number', 'junk'))"
     junk = exprs(junk="if(kind = 'junk', field, NULL)", junk_file="if(kind = 'junk', file_name, NULL)")
@@ -64,22 +71,53 @@ def upload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_csv_table(
-    spark: SparkSession, data_dir: str, csv_path: str, name: str, texts: Sequence[str] = ("class",)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dirs: str | Sequence[str] = (),
+    id_column: str | None = None,
 ) -> DataFrame:
-    """Make CSV files with a header the new input table ``name`` in the data folder, whatever their columns.
+    """Load folders of CSV files with any headers into typed tables, and return every field that was loaded.
 
-    Words for a missing value become null. Columns that then hold only numbers become doubles, except those named
-    in ``texts``. Rows get a ``readout_id`` if they have none. An existing table is never replaced.
+    The files come from the real folders ``csv_dirs``, or else from the table ``csv_files``. Each folder becomes
+    ``tables/<folder>.parquet``, its files' columns matched by name; so ``tables`` can serve as a data folder. A column
+    of nothing but numbers and words for a missing value becomes a double. With ``id_column``, rows get a unique number
+    under that name. Records with a wrong number of fields, and files with an empty or repeated name in their header,
+    go to ``quarantine``.
     """
-    fields = spark.read.csv(csv_path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
-    cleaned = normalise_missing(fields, fields.columns, CSV_MISSING_TOKENS)
-    identity = "bigint(readout_id)" if "readout_id" in fields.columns else "monotonically_increasing_id()"
-    # Type inference reads a few columns at a time, which only a columnar copy makes cheap.
-    parsed = save_table(cleaned.withColumn("readout_id", *exprs(id=identity)), output_folder(spark, None, "import"))
-    candidates = [column for column in fields.columns if column not in texts]
-    with_inferred_types(parsed, candidates).write.parquet(f"{data_dir}/{name}.parquet")
-    return read_table(spark, data_dir, name)
-
-
-def _upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "upload_lines"), "line_id")
+    folders = [read_csv_files(spark, path) for path in ([csv_dirs] if isinstance(csv_dirs, str) else csv_dirs)]
+    records = materialise(parse_records(reduce(DataFrame.union, folders or [read_table(spark, data_dir, "csv_files")])))
+    sound = records.where("problem IS NULL")
+    fields = sound.selectExpr("folder", *_RECORD_KEY, "fields", "posexplode(names) AS (place, column_name)")
+    cells = fields.select("*", *exprs(text=present_text("get(fields, place)", CSV_MISSING_TOKENS))).drop("fields")
+    kinds = cells.groupBy("folder", "column_name").agg(
+        *exprs(is_numeric=f"bool_and(text IS NULL OR {is_number('text')})", first_place="min(place)")
+    )
+    columns = sorted(kinds.collect(), key=lambda column: (column.folder, column.first_place, column.column_name))
+
+    tables = {"quarantine": records.where("problem IS NOT NULL")}
+    for folder, own_columns in groupby(columns, lambda column: column.folder):
+        accepted = sound.where(f"folder = {literal(folder)} AND record_no > 0")
+        tables[f"tables/{quote(folder, safe=' ')}.parquet"] = _typed_table(accepted, list(own_columns), id_column)
+    save_tables(tables, output_folder(spark, output_dir, "import"))
+
+    types = broadcast_if_small(small_frame(spark, columns, kinds.schema), len(columns))
+    values = exprs(number_value=f"if(is_numeric, {to_number('text')}, NULL)", text_value="if(is_numeric, NULL, text)")
+    typed = cells.where("record_no > 0").join(types, ["folder", "column_name"])
+    return typed.select("folder", *_RECORD_KEY, "column_name", "is_numeric", *values)
+
+
+def _typed_table(records: DataFrame, columns: Sequence[Row], id_column: str | None) -> DataFrame:
+    """One folder's records with a column per name. A name that is taken, in any case of letters, gets a number."""
+    values = {name: name for name in _RECORD_KEY}
+    if id_column:
+        sizes = records.groupBy("file_id").agg(*exprs(n="max(record_no)"))
+        records = records.join(running_totals(sizes, [], ["file_id"], ["n"]), "file_id")
+        values[id_column] = "running_n - n + record_no"
+    for _, name, is_numeric, _ in columns:
+        taken = {other.lower() for other in values}
+        spellings = (f"{name}_{number}" if number > 1 else name for number in count(1))
+        field = f"by_name[{literal(name)}]"
+        value = to_number(field) if is_numeric else present_text(field, CSV_MISSING_TOKENS)
+        values[next(spelling for spelling in spellings if spelling.lower() not in taken)] = value
+    return records.withColumn("by_name", F.map_from_arrays("names", "fields")).select(*exprs(**values))

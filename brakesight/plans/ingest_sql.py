@@ -27,3 +27,27 @@ SELECT sensor, count(*) FILTER (is_number) AS n_numbers, count(*) FILTER (is_mis
 FROM {SENSOR_NAMES} LEFT JOIN judged USING (sensor) LEFT JOIN commonest USING (sensor)
 GROUP BY sensor, top_junk
 """
+
+IMPORTED_FIELDS = rf"""
+WITH lines AS (
+    SELECT folder, file_id, unnest(texts) AS line, generate_subscripts(texts, 1) - 1 AS record_no
+    FROM (SELECT *, regexp_extract_all(regexp_replace(content, '^\x{{FEFF}}', ''), '(?:[^"\r\n]|"[^"]*")+') AS texts
+        FROM csv_files)
+), records AS MATERIALIZED (
+    SELECT folder, file_id, record_no, list_transform(
+        regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1),
+        lambda field: if(field[1] = '"', replace(field[2:-2], '""', '"'), field)) AS fields
+    FROM lines
+), cells AS (
+    SELECT record.folder, file_id, record.record_no, unnest(header.fields) AS column_name,
+        unnest(record.fields) AS field
+    FROM records AS record JOIN records AS header USING (file_id)
+    WHERE header.record_no = 0 AND record.record_no > 0 AND len(record.fields) = len(header.fields)
+        AND list_unique(list_append(header.fields, '')) > len(header.fields)
+), typed AS (
+    SELECT *, bool_and(text IS NULL OR number IS NOT NULL) OVER (PARTITION BY folder, column_name) AS is_numeric
+    FROM (SELECT *, if(field IN {CSV_MISSING}, NULL, field) AS text, {number("field")} AS number FROM cells))
+SELECT folder, file_id, record_no, column_name, is_numeric, if(is_numeric, number, NULL) AS number_value,
+    if(is_numeric, NULL, text) AS text_value
+FROM typed
+"""

@@ -16,7 +16,7 @@ from brakesight.operators.roc import area_under, roc_points
 from brakesight.operators.selection import Drop, drop_table, keep_strategy, redundant_columns
 from brakesight.operators.summary import ColumnProfile, count_readings, most_complete, profile_columns
 from brakesight.session import side_by_side
-from brakesight.sources.store import Table
+from brakesight.sources.store import save_table
 from brakesight.sources.tables import read_readouts, small_frame
 from brakesight.sources.workspace import output_folder
 
@@ -50,15 +50,28 @@ def high_correlation_pairs(
     return small_frame(spark, lines, "method string, position int, sensor_a string, sensor_b string, r double")
 
 
-def top_pair_density(spark: SparkSession, data_dir: str, n_pairs: int = 5) -> DataFrame:
-    """Scatter charts of the training set's most rank-correlated pairs, as point counts on a 50 by 50 grid."""
-    previous, screened = _most_complete_sensors(spark, data_dir, "previous", SCREENED_COLUMNS)
-    strongest = correlate(previous, screened).strong_pairs()[:n_pairs]
+def top_pair_density(
+    spark: SparkSession,
+    data_dir: str,
+    n_pairs: int = 5,
+    threshold: float = STRONG_CORRELATION,
+    n_sensors: int | None = SCREENED_COLUMNS,
+    method: str = "spearman",
+) -> DataFrame:
+    """Scatter charts of the training set's most correlated pairs, as point counts on a 50 by 50 grid."""
+    previous, screened = _most_complete_sensors(spark, data_dir, "previous", n_sensors)
+    strongest = correlate(previous, screened, method).strong_pairs(threshold)[:n_pairs]
     return pair_grids(previous, [(pair.column_a, pair.column_b) for pair in strongest]).withColumnsRenamed(_SENSOR_PAIR)
 
 
 def drop_correlated_by_variance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep: str = "higher_variance"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep: str = "higher_variance",
+    threshold: float = STRONG_CORRELATION,
+    n_sensors: int | None = None,
+    method: str = "spearman",
 ) -> DataFrame:
     """Screen all numeric training sensors, median-filled, by rank correlation; keep the one that varies more.
 
@@ -66,28 +79,43 @@ def drop_correlated_by_variance(
     """
     strategy = keep_strategy(keep)
     previous, sensors = read_readouts(spark, data_dir, "previous")
-    numeric = most_complete(profile_columns(previous, sensors, MEDIAN))
+    numeric = most_complete(profile_columns(previous, sensors, MEDIAN), n_sensors)
     filled = median_fills(numeric).apply(previous)
-    drops = redundant_columns(filled, [profile.filled_with(profile.median) for profile in numeric], keep=strategy)
-    return _store_without(previous, drops, output_dir)
+    profiles = [profile.filled_with(profile.median) for profile in numeric]
+    return _store_without(previous, redundant_columns(filled, profiles, method, strategy, threshold), output_dir)
 
 
-def drop_correlated_by_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drop_correlated_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = STRONG_CORRELATION,
+    n_sensors: int | None = SCREENED_COLUMNS,
+    method: str = "spearman",
+) -> DataFrame:
     """Screen the 20 most complete training sensors by rank correlation; keep the alphabetically first of a pair.
 
     Returns the decisions in order, and writes the table without the dropped sensors as ``screened``.
     """
-    previous, screened = _most_complete_sensors(spark, data_dir, "previous", SCREENED_COLUMNS)
-    return _store_without(previous, redundant_columns(previous, screened, keep="first"), output_dir)
+    previous, screened = _most_complete_sensors(spark, data_dir, "previous", n_sensors)
+    return _store_without(previous, redundant_columns(previous, screened, method, "first", threshold), output_dir)
 
 
-def drop_correlated_by_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drop_correlated_by_missing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = STRONG_CORRELATION,
+    n_sensors: int | None = None,
+    method: str = "pearson",
+) -> DataFrame:
     """Screen all numeric training sensors by linear correlation; keep the more complete one of a pair.
 
     Returns the decisions in order, and writes the table without the dropped sensors as ``screened``.
     """
-    previous, numeric = _most_complete_sensors(spark, data_dir, "previous")
-    return _store_without(previous, redundant_columns(previous, numeric, "pearson", "lower_missing"), output_dir)
+    previous, screened = _most_complete_sensors(spark, data_dir, "previous", n_sensors)
+    drops = redundant_columns(previous, screened, method, "lower_missing", threshold)
+    return _store_without(previous, drops, output_dir)
 
 
 def sensor_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +138,5 @@ def _most_complete_sensors(
 def _store_without(readouts: DataFrame, drops: Sequence[Drop], output_dir: str | None) -> DataFrame:
     spark = readouts.sparkSession
     screened = readouts.drop(*[drop.dropped for drop in drops])
-    Table(spark, f"{output_folder(spark, output_dir, 'screen')}/screened").write(screened)
+    save_table(screened, f"{output_folder(spark, output_dir, 'screen')}/screened")
     return drop_table(spark, drops)

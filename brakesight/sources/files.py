@@ -27,10 +27,30 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The length of a file."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.exists(location)
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder and below it, hidden ones included."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,8 +1,8 @@
 """Parquet output that a stopped or repeated run cannot spoil.
 
-Every write goes to a new numbered subfolder, which counts only once its marker file is there. Readers therefore
-see all of a write or none of it, and a job can read a table while it writes the next version. Nothing is
-overwritten or deleted. A table has one writer at a time.
+Results are ordinary Parquet folders. What a job updates while reading it, and saved models, are kept in numbered
+versions instead, each of which counts only once its marker file is there. Nothing is ever overwritten or deleted. A
+table has one writer at a time.
 """
 
 import json
@@ -24,6 +24,7 @@ from brakesight.sources.tables import small_frame
 _MARKERS = "_committed"
 _CONTENTS = "_contents.json"
 _MONTH = "stored_month"
+_DRAFTS, _SUPERSEDED = "_drafts", "_superseded"
 
 
 def _month_name(time: str) -> str:
@@ -62,9 +63,9 @@ class VersionedFolder:
         return _version_number(newest) + 1 if newest else 0
 
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[str]:
+    def new_version(self) -> Iterator[str]:
         """Give an unused folder to write to, and mark it complete if the block ends without an error."""
-        version = f"v{self.next_number() if number is None else number:010d}-{uuid.uuid4().hex[:8]}"
+        version = f"v{self.next_number():010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{version}"
         files.write_text(self.spark, f"{self.path}/{_MARKERS}/{version}", "")
 
@@ -87,8 +88,7 @@ class Table(VersionedFolder):
     """A Parquet table, partitioned by the month of ``time_column`` if there is one.
 
     Each version lists the folders that make up the table, so an update rewrites only the months it touches, however
-    long the history is. A stream numbers its versions by ``batch_id``, so a batch that is replayed is stored only
-    once. With a ``schema``, a table that was never written reads as empty.
+    long the history is. With a ``schema``, a table that was never written reads as empty.
     """
 
     def __init__(
@@ -98,33 +98,30 @@ class Table(VersionedFolder):
         self.time_column = time_column
         self.schema = schema
 
-    def read(self, months: Collection[str] | None = None, batches: Collection[int] | None = None) -> DataFrame:
-        """The current rows: all, or just those of the named months and appended batches."""
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows: all, or just those of the named months."""
         schema, parts = self._contents()
         if schema is None:
             raise FileNotFoundError(f"No table has been saved in {self.path}")
         if months is not None:
             parts = [part for part in parts if part.month in months]
-        if batches is not None:
-            parts = [part for part in parts if _version_number(part.version) in batches]
         folders = [f"{self.path}/{part.folder}" for part in parts]
         return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
-    def write(self, rows: DataFrame, months: Collection[str] | None = None, batch_id: int | None = None) -> None:
+    def write(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
         """Make the rows the content of the table, or of just the named months."""
         kept = [] if months is None else [part for part in self._contents()[1] if part.month not in months]
-        self._commit(rows, kept, batch_id)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch."""
-        self._commit(rows, self._contents()[1], batch_id)
+        with self.new_version() as folder:
+            added = [_Part(posixpath.basename(folder), month) for month in self._write_files(rows, folder)]
+            contents = {"schema": rows.schema.jsonValue(), "parts": [*kept, *added]}
+            files.write_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep_if: str = "true") -> None:
-        """Remove the rows whose keys occur in ``changes``, and add those changes that meet ``keep_if``.
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Add the changes in place of the rows with the same keys, which must keep their month.
 
-        A key must keep its month. ``changes`` is read more than once.
+        ``changes`` is read more than once.
         """
-        rows, months = changes.where(keep_if), None
+        rows, months = changes, None
         if self.exists():
             months = months_of(changes, self.time_column) if self.time_column else None
             stored = self.read(months)
@@ -132,10 +129,6 @@ class Table(VersionedFolder):
             rows = stored.join(changes, same_key, "left_anti").unionByName(rows)
         self.write(rows, months)
 
-    def last_changes(self) -> dict[str, int]:
-        """For each month with rows, the number of the version that last wrote to it."""
-        return {part.month: _version_number(part.version) for part in self._contents()[1]}
-
     def superseded_folders(self) -> list[str]:
         """The older versions that the table no longer uses. They can be removed once no reader is left on them."""
         newest = self._newest() or ""
@@ -149,19 +142,10 @@ class Table(VersionedFolder):
         contents = json.loads(files.read_text(self.spark, f"{folder}/{_CONTENTS}"))
         return StructType.fromJson(contents["schema"]), [_Part(*part) for part in contents["parts"]]
 
-    def _commit(self, rows: DataFrame, kept: Sequence[_Part], batch_id: int | None) -> None:
-        if batch_id is not None and batch_id < self.next_number():
-            return
-        with self.new_version(batch_id) as folder:
-            added = [_Part(posixpath.basename(folder), month) for month in self._write_files(rows, folder)]
-            contents = {"schema": rows.schema.jsonValue(), "parts": [*kept, *added]}
-            files.write_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
-
     def _write_files(self, rows: DataFrame, folder: str) -> list[str | None]:
         """Write the rows and tell the months that they fill."""
         if not self.time_column:
-            # A few constant rows would otherwise be spread over a file per core.
-            (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(folder)
+            _write_parquet(rows, folder)
             return [None]
         # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
         dated = rows.selectExpr("*", f"{_month_name(self.time_column)} AS {_MONTH}").hint("rebalance", _MONTH)
@@ -169,11 +153,26 @@ class Table(VersionedFolder):
         return [name.partition("=")[2] for name in files.matching_names(self.spark, folder, f"{_MONTH}=*")]
 
 
+def _write_parquet(rows: DataFrame, path: str) -> None:
+    # A few constant rows would otherwise be spread over a file per core.
+    (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(path)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as the table at ``path`` and return them as stored."""
-    table = Table(rows.sparkSession, path)
-    table.write(rows)
-    return table.read()
+    """Write the rows as the Parquet folder ``path`` and return them as stored.
+
+    A folder that is there already stays until the new one is whole, and is then kept in ``_superseded`` beside it.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        folder, name = posixpath.split(path)
+        unique_name = f"{name}-{uuid.uuid4().hex}"
+        _write_parquet(rows, f"{folder}/{_DRAFTS}/{unique_name}")
+        files.move(spark, path, f"{folder}/{_SUPERSEDED}/{unique_name}")
+        files.move(spark, f"{folder}/{_DRAFTS}/{unique_name}", path)
+    else:
+        _write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

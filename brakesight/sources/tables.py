@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from brakesight.functions.sql_text import literal
-from brakesight.sources import files
 
 DATASETS = ("previous", "present")
 
 # Columns that identify or label a row. Every other column of a readout is a sensor, and of a truck an attribute.
-_DESCRIPTIVE_COLUMNS = frozenset(
-    {"readout_id", "truck_id", "depot_id", "read_at", "class", "label", "dataset", "line_id", "file_name"}
-)
-
-# Below the first size a task is over before a shuffle could have helped it. The second is a usual row group.
-_BYTES_WORTH_SPREADING = 2 * 2**20
-_ROW_GROUP_BYTES = 128 * 2**20
+_ORIGIN_COLUMNS = frozenset({"dataset", "line_id", "file_id", "file_name", "record_no"})
+_DESCRIPTIVE_COLUMNS = _ORIGIN_COLUMNS | {"readout_id", "truck_id", "depot_id", "read_at", "class", "label"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,21 +62,6 @@ def stacked(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     return reduce(DataFrame.unionByName, marked)
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Repartition ahead of costly work per row, if the files that the rows come from would keep few cores busy.
-
-    A Parquet row group cannot be split, so a small table written as one is read by one task. A table with a file
-    or a row group for every core is returned untouched, so no more than one wave of tasks is ever shuffled.
-    """
-    spark = rows.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if len(paths) >= cores:
-        return rows
-    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    is_underused = _BYTES_WORTH_SPREADING < size < cores * _ROW_GROUP_BYTES / 2
-    return rows.repartition(cores, *unique_key) if is_underused else rows
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows, such as one per sensor, as a constant relation whose size the optimiser knows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

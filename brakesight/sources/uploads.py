@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brakesight.functions.sql_text import exprs, one_of, quoted
 from brakesight.functions.values import CSV_MISSING_TOKENS, to_number
+from brakesight.operators.ordering import running_totals
+from brakesight.sources.csv_files import read_folder
+from brakesight.sources.workspace import materialise
 
 UPLOAD_SENSORS = tuple(f"s{number:03d}" for number in range(1, 171))
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
@@ -15,15 +18,16 @@ SKIPPED, MALFORMED, UNLABELLED, ACCEPTED = STATUSES = ("skipped", "malformed", "
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's CSV files, in the shape of the line table.
+    """The lines of all files in a folder, in the shape of the line table.
 
-    Line ids are unique, and the same on every run over the same files with the same split size.
+    Lines are numbered from 1 in the order of their files' paths and their places there, however the files are split.
     """
-    return spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz}").selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "value AS line_text",
-    )
+    # Within a split, ids are consecutive. The checkpoint keeps them as they are when they are counted.
+    lines = materialise(read_folder(spark, folder).selectExpr("*", "monotonically_increasing_id() AS id"))
+    split = ["file_name", "split_start"]
+    sizes = lines.groupBy(*split).agg(*exprs(n="count(*)", last_id="max(id)"))
+    placed = lines.join(running_totals(sizes, [], split, ["n"]), split)
+    return placed.selectExpr("running_n - (last_id - id) AS line_id", "file_name", "value AS line_text")
 
 
 def classify_lines(lines: DataFrame, sensors: Sequence[str] = UPLOAD_SENSORS) -> DataFrame:

@@ -1,61 +1,34 @@
 """Repair alerts that stay right when scores arrive out of order.
 
-A late score can land anywhere in a truck's past. That past is unbounded, so it cannot be one value in a state store;
-it is kept as a monthly table. A batch reads the months that it touches, and of all other months just each truck's
-first and last score, the only ones there that can be next to a new score.
+A late score can land anywhere in a truck's past. The stream's state therefore holds the scores, keyed by model, truck
+and day: a busy truck stays split, and a batch touches only the days that it has scores for. Whether a day's first
+score is an alert depends on the day before, so the days are stitched together when the alerts are read.
 """
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from brakesight.functions.costs import reaches
-from brakesight.functions.formats import month_start
-from brakesight.functions.sql_text import exprs
-from brakesight.operators.ordering import with_previous
-from brakesight.sources.store import Table
-from brakesight.sources.workspace import materialise
-
-ENTRY = ["score_id", "model_name", "truck_id", "score", "scored_at"]
-
-_TIMELINE = ["model_name", "truck_id"]
-_ENTRY_SCHEMA = "score_id bigint, model_name string, truck_id bigint, score double, scored_at timestamp_ntz"
-
-
-class AlertLedger:
-    """The table of ``alerts`` in a folder, and the scores that it follows from."""
-
-    def __init__(self, spark: SparkSession, folder: str, threshold: float):
-        self.threshold = threshold
-        self.alerts = Table(spark, f"{folder}/alerts", "scored_at", f"{_ENTRY_SCHEMA}, previous_score double")
-        self.seen = Table(spark, f"{folder}/seen_scores", "scored_at", _ENTRY_SCHEMA)
-        self.month_ends = Table(spark, f"{folder}/month_ends", "scored_at", _ENTRY_SCHEMA)
-
-    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store new scores and correct the alerts. Only a new score or the one right after it can gain or lose one."""
-        self.seen.append(batch, batch_id)
-        entries = self._among_neighbours(batch_id)
-        ordered = with_previous(entries, _TIMELINE, ["scored_at", "score_id"], ["score", "is_new"])
-        affected = ordered.where(f"{reaches(self.threshold)} AND (is_new OR previous_is_new)")
-        is_rise = f"previous_score IS NULL OR NOT {reaches(self.threshold, 'previous_score')}"
-        self.alerts.upsert(materialise(affected.select(*ENTRY, "previous_score")), ["score_id"], keep_if=is_rise)
-
-    def _among_neighbours(self, batch_id: int) -> DataFrame:
-        """A batch's scores and the earlier ones that may be next to them, each once and marked by ``is_new``."""
-        last_changes = self.seen.last_changes()
-        touched = {month for month, changed in last_changes.items() if changed == batch_id}
-        new = self.seen.read(batches=[batch_id])
-        earlier = self.seen.read(touched, range(batch_id)).union(self._ends_of(last_changes.keys() - touched, batch_id))
-        past = earlier.join(new.select(*_TIMELINE).distinct(), _TIMELINE, "left_semi")
-        both = new.selectExpr("*", "true AS is_new").unionByName(past.selectExpr("*", "false AS is_new"))
-        return both.groupBy(*ENTRY).agg(*exprs(is_new="bool_and(is_new)"))
-
-    def _ends_of(self, months: Collection[str], batch_id: int) -> DataFrame:
-        """Each truck's first and last score in these months, taken anew only for months that changed since."""
-        changed, taken = self.seen.last_changes(), self.month_ends.last_changes()
-        if stale := {month for month in months if taken.get(month, -1) < changed[month]}:
-            entry = "struct(scored_at, score_id, score)"
-            groups = self.seen.read(stale).groupBy(*_TIMELINE, *exprs(month=month_start("scored_at")))
-            ends = groups.agg(*exprs(ends=f"array_distinct(array(min({entry}), max({entry})))"))
-            self.month_ends.write(ends.selectExpr(*_TIMELINE, "inline(ends)").select(*ENTRY), stale, batch_id)
-        return self.month_ends.read(months)
+from brakesight.functions.sql_text import exprs, over
+
+TRUCK_DAY = ["model_name", "truck_id", "day"]
+
+
+def rises_by_day(entries: DataFrame, threshold: float) -> DataFrame:
+    """Per model, truck and day: the ``last_score``, and the ``rises``, high scores that follow no high one that day."""
+    # A set, so that a score which is delivered again counts once.
+    days = entries.select("*", *exprs(day="date(scored_at)")).groupBy(*TRUCK_DAY)
+    ordered = days.agg(*exprs(scores="sort_array(collect_set(struct(scored_at, score_id, score)))"))
+    steps = """transform(scores, (entry, at) -> named_struct(
+        'score_id', entry.score_id, 'score', entry.score, 'previous_score', get(scores, at - 1).score))"""
+    is_rise = f"{reaches(threshold, 'step.score')} AND {reaches(threshold, 'step.previous_score')} IS NOT TRUE"
+    summary = exprs(last_score="element_at(scores, -1).score", rises=f"filter({steps}, step -> {is_rise})")
+    return ordered.select(*TRUCK_DAY, *summary)
+
+
+def stitched_alerts(days: DataFrame, threshold: float) -> DataFrame:
+    """The alerts that follow from the current :func:`rises_by_day`. The calendar bounds a truck's rows."""
+    linked = days.select("*", *exprs(score_before=f"lag(last_score) {over(TRUCK_DAY[:2], ['day'])}"))
+    rises = linked.selectExpr("model_name", "truck_id", "score_before", "inline(rises)").selectExpr(
+        "score_id", "model_name", "truck_id", "score", "coalesce(previous_score, score_before) AS previous_score"
+    )
+    return rises.where(f"{reaches(threshold, 'previous_score')} IS NOT TRUE")

@@ -5,17 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from brakesight.functions.costs import MORE_LIKELY_THAN_NOT
-from brakesight.functions.labels import POSITIVE_CLASS
+from brakesight.functions.labels import POSITIVE_CLASS, labelled
 from brakesight.functions.sql_text import exprs, quoted
 from brakesight.models.boosting import COST_WEIGHTED, BoostingSettings, RepairModel
 from brakesight.operators.drift import monthly_shifts
 from brakesight.operators.summary import profile_columns
 from brakesight.sources import uploads
-from brakesight.sources.store import Table
 from brakesight.sources.tables import read_readouts
 from brakesight.sources.workspace import output_folder
-from brakesight.streaming.cases import FINDING_SCHEMA, CaseMatcher
-from brakesight.streaming.runner import CATCH_UP, Pace, appending, read_stream, run, upserting
+from brakesight.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    keep_appending,
+    keep_current,
+    read_batches,
+    read_stream,
+    run,
+    save_batch,
+)
+
+_FINDING_SCHEMA = "finding_id bigint, readout_id bigint, class string, found_at timestamp_ntz"
+
+_LINE_COUNTS = {
+    "n_lines": "count(*)",
+    **{f"n_{status}": f"count_if(status = '{status}')" for status in uploads.STATUSES},
+    "n_pos": f"count_if(status = '{uploads.ACCEPTED}' AND class = '{POSITIVE_CLASS}')",
+}
 
 
 def stream_ingest_uploads(
@@ -23,23 +38,27 @@ def stream_ingest_uploads(
 ) -> DataFrame:
     """Append arriving CSV lines to ``readouts`` as typed rows, or to ``quarantine`` if they are malformed.
 
-    Returns the table ``tally``, which tells for each file what became of its lines.
+    Each batch adds to ``tally`` what became of its lines, per file. Returns the sums per file.
     """
     folder = output_folder(spark, output_dir, "stream-ingest")
     lines = uploads.classify_lines(read_stream(spark, data_dir, "upload_lines", uploads.LINE_SCHEMA, pace))
-    counts = {f"n_{status}": f"count_if(status = '{status}')" for status in uploads.STATUSES}
-    n_pos = f"count_if(status = '{uploads.ACCEPTED}' AND class = '{POSITIVE_CLASS}')"
-    per_file = lines.groupBy("file_name").agg(*exprs(n_lines="count(*)", **counts, n_pos=n_pos))
-    tally = Table(spark, f"{folder}/tally", schema=per_file.schema)
-    run(
-        spark,
-        folder,
-        pace,
-        readouts=appending(uploads.accepted_readouts(lines), f"{folder}/readouts"),
-        quarantine=appending(uploads.malformed_lines(lines), f"{folder}/quarantine"),
-        tally=upserting(per_file, tally, ["file_name"]),
-    )
-    return tally.read()
+
+    def tally(classified: DataFrame) -> DataFrame:
+        return classified.groupBy("file_name").agg(*exprs(**_LINE_COUNTS))
+
+    outputs = {"readouts": uploads.accepted_readouts, "quarantine": uploads.malformed_lines, "tally": tally}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for table, rows_of in outputs.items():
+                save_batch(rows_of(batch), batch_id, f"{folder}/{table}")
+        finally:
+            batch.unpersist()
+
+    run(spark, lines.writeStream.foreachBatch(store), folder, list(outputs), pace)
+    tallies = read_batches(spark, f"{folder}/tally", tally(lines).schema)
+    return tallies.groupBy("file_name").agg(*exprs(**{name: f"sum({name})" for name in _LINE_COUNTS}))
 
 
 def stream_score_readouts(
@@ -58,9 +77,7 @@ def stream_score_readouts(
         spark, f"{folder}/model", None, lambda: RepairModel.train(*read_readouts(spark, data_dir, "previous"), settings)
     )
     scored = model.score(_readout_stream(spark, data_dir, model.features.sensors, pace), ["readout_id", "truck_id"])
-    decisions = scored.select("*", *exprs(send_to_repair=MORE_LIKELY_THAN_NOT))
-    run(spark, folder, pace, decisions=appending(decisions, f"{folder}/decisions"))
-    return spark.read.schema(decisions.schema).parquet(f"{folder}/decisions")
+    return keep_appending(scored.select("*", *exprs(send_to_repair=MORE_LIKELY_THAN_NOT)), folder, "decisions", pace)
 
 
 def stream_sensor_drift(
@@ -74,9 +91,7 @@ def stream_sensor_drift(
     previous, sensors = read_readouts(spark, data_dir, "previous")
     arriving = _readout_stream(spark, data_dir, sensors, pace)
     shifts = monthly_shifts(arriving, profile_columns(previous, sensors)).withColumnRenamed("column", "sensor")
-    table = Table(spark, f"{folder}/monthly_drift", schema=shifts.schema)
-    run(spark, folder, pace, monthly_drift=upserting(shifts, table, ["month_start", "sensor"]))
-    return table.read()
+    return keep_current(shifts, ["month_start", "sensor"], folder, "monthly_drift", pace)
 
 
 def stream_label_readouts(
@@ -88,13 +103,16 @@ def stream_label_readouts(
 ) -> DataFrame:
     """Append to ``cases`` each workshop verdict given within 30 days of its readout, with that readout's sensors.
 
-    Either side may come first, however late. Each ``finding_id`` counts once.
+    Either side may come first, however late, so the join keeps both in its state. Each ``finding_id`` counts once.
     """
     folder = output_folder(spark, output_dir, "stream-label")
-    findings = read_stream(spark, data_dir, "workshop_findings", FINDING_SCHEMA, pace)
-    matcher = CaseMatcher(_readout_stream(spark, data_dir, sensors, pace), findings, folder)
-    run(spark, folder, pace, cases=matcher.arrivals.writeStream.foreachBatch(matcher.take_batch))
-    return matcher.cases.read().select("finding_id", "readout_id", "truck_id", "label", "delay_seconds")
+    findings = read_stream(spark, data_dir, "workshop_findings", _FINDING_SCHEMA, pace)
+    verdicts = labelled(findings).drop("class").dropna().dropDuplicates(["finding_id"])
+    matches = _readout_stream(spark, data_dir, sensors, pace).join(verdicts, "readout_id")
+    timely = matches.where("found_at BETWEEN read_at AND read_at + INTERVAL 30 DAYS")
+    delay = "(found_at - read_at) DIV INTERVAL 1 SECOND AS delay_seconds"
+    cases = timely.selectExpr("finding_id", "readout_id", "truck_id", "label", delay, *map(quoted, sensors))
+    return keep_appending(cases, folder, "cases", pace).drop(*sensors)
 
 
 def _readout_stream(spark: SparkSession, data_dir: str, sensors: Sequence[str], pace: Pace) -> DataFrame:

@@ -1,24 +1,24 @@
-"""Reading input tables as streams, and running queries on them."""
+"""Reading input tables as streams, storing their batches, and running queries on them."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from brakesight.sources.store import Table
-from brakesight.sources.workspace import materialise
+from brakesight.operators.ordering import latest_rows
+from brakesight.sources import files
+from brakesight.sources.tables import small_frame
+
+BATCH = "batch"
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
-_POLL_SECONDS = 1
-_ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -45,56 +45,64 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str | Str
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def each_once(rows: DataFrame, key: str) -> DataFrame:
-    """The stream without the repeats of a whole-number ``key``, however late they come.
-
-    A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of copies of one row would all go to one
-    task. They are first cut to one per Arrow batch.
-    """
+def save_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Add a batch to a Parquet table as its own partition. It appears whole, and only once if it is replayed."""
+    partition, draft = f"{path}/{BATCH}={batch_id}", f"{path}/_draft-{uuid.uuid4().hex}"
+    if files.exists(rows.sparkSession, partition):
+        # Spark saves a batch's state only as its rows are consumed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        rows.write.parquet(draft)
+        files.move(rows.sparkSession, draft, partition)
 
-    def thin_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return rows.mapInArrow(thin_copies, rows.schema).dropDuplicates([key])
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All that :func:`save_batch` has stored at a path, if anything, with each row's ``batch``."""
+    schema = StructType([*schema, StructField(BATCH, LongType())])
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_frame(spark, [], schema)
 
 
-def appending(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append the stream's rows to a Parquet folder, each exactly once."""
-    return rows.writeStream.format("parquet").option("path", path)
+def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest ``batch`` that changed it."""
+    return latest_rows(changes, keys, [BATCH]).drop(BATCH)
 
 
-def upserting(
-    totals: DataFrame,
-    table: Table,
-    keys: Sequence[str],
-    mode: str = "update",
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregate, or to what ``finish`` makes of it. A replayed batch does no harm."""
+def keep_current(totals: DataFrame, keys: Sequence[str], folder: str, table: str, pace: Pace) -> DataFrame:
+    """Run a streaming aggregate, add the rows that each batch changes to a table, and return its current rows."""
+    spark, path = totals.sparkSession, f"{folder}/{table}"
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, number: save_batch(rows, number, path))
+    run(spark, writer, folder, [table], pace)
+    return current_rows(read_batches(spark, path, totals.schema), keys)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        changes = materialise(finish(batch))
-        # A stream's partitions are not merged adaptively, and each would leave a file.
-        table.upsert(changes.coalesce(changes.count() // _ROWS_PER_FILE + 1), keys)
 
-    return totals.writeStream.outputMode(mode).foreachBatch(upsert)
+def keep_appending(rows: DataFrame, folder: str, table: str, pace: Pace) -> DataFrame:
+    """Run a stream, append each of its rows to a Parquet table exactly once, and return the table."""
+    spark, path = rows.sparkSession, f"{folder}/{table}"
+    run(spark, rows.writeStream.format("parquet").option("path", path), folder, [table], pace)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def run(spark: SparkSession, folder: str, pace: Pace, **writers: DataStreamWriter) -> None:
-    """Run the named queries together, with their checkpoints in ``folder``. If one fails, all stop."""
+def run(spark: SparkSession, writer: DataStreamWriter, folder: str, tables: Sequence[str], pace: Pace) -> None:
+    """Run a query that writes the named tables in ``folder`` and keeps its checkpoint there."""
+    checkpoint = f"{folder}/checkpoints/{tables[0]}"
+    for table in tables:
+        _require_same_history(spark, checkpoint, f"{folder}/{table}")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    queries = []
+    with _state_on_disk(spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
-        with _state_on_disk(spark):
-            for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+
+
+def _require_same_history(spark: SparkSession, checkpoint: str, table: str) -> None:
+    """A table without its checkpoint would take new batches for old ones, and the reverse would lack old rows."""
+    if files.exists(spark, table):
+        if not files.exists(spark, f"{checkpoint}/metadata"):
+            raise RuntimeError(f"{table} has lost its checkpoint {checkpoint}; start again in a new folder.")
+    elif files.last_name(spark, f"{checkpoint}/commits", "[0-9]*"):
+        raise RuntimeError(f"The checkpoint {checkpoint} has lost its table {table}; start again in a new folder.")
 
 
 @contextmanager

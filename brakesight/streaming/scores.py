@@ -6,11 +6,11 @@ from brakesight.functions.costs import REPAIR_THRESHOLD, STANDARD_PRICES, outcom
 from brakesight.functions.sql_text import exprs
 from brakesight.operators.thresholds import cheapest, curves_from_buckets, threshold_buckets
 from brakesight.sources.scores import SCORE_SCHEMA, on_truck_timeline, with_known_outcome
-from brakesight.sources.store import Table
+from brakesight.sources.store import Table, save_table
 from brakesight.sources.tables import read_table
 from brakesight.sources.workspace import output_folder
-from brakesight.streaming.alerts import ENTRY, AlertLedger
-from brakesight.streaming.runner import CATCH_UP, Pace, each_once, read_stream, run, upserting
+from brakesight.streaming.alerts import TRUCK_DAY, rises_by_day, stitched_alerts
+from brakesight.streaming.runner import CATCH_UP, Pace, keep_current, read_stream, run
 
 _THRESHOLD_SCHEMA = "model_name string, district string, n bigint, idx int, threshold double, cost bigint"
 
@@ -30,14 +30,13 @@ def stream_daily_model_cost(
     dated = _judged_stream(spark, data_dir, pace).where("scored_at IS NOT NULL")
     timing = exprs(day="date(scored_at)", is_late="logged_at > scored_at + INTERVAL 24 HOURS")
     totals = (
-        each_once(dated.select("score_id", "model_name", "label", "score", *timing), "score_id")
+        dated.select("score_id", "model_name", "label", "score", *timing)
+        .dropDuplicates(["score_id"])
         .groupBy("model_name", "day")
         .agg(*exprs(**outcome_counters(reaches(threshold)), n_late="count_if(is_late)"))
         .select("model_name", "day", "tp", "fp", "fn", "tn", *exprs(cost=STANDARD_PRICES.total()), "n_late")
     )
-    table = Table(spark, f"{folder}/daily_costs", schema=totals.schema)
-    run(spark, folder, pace, daily_costs=upserting(totals, table, ["model_name", "day"]))
-    return table.read()
+    return keep_current(totals, ["model_name", "day"], folder, "daily_costs", pace)
 
 
 def stream_best_threshold(
@@ -46,7 +45,7 @@ def stream_best_threshold(
     """Keep ``thresholds``: the cheapest threshold of the grid per model and district, over all outcomes so far.
 
     The stream counts outcomes per depot and bucket between thresholds; after each batch those few counts give the
-    choice.
+    choice, which takes the place of the one before. So a district that is renamed leaves no row behind.
     """
     folder = output_folder(spark, output_dir, "stream-threshold")
     groups = ["model_name", "district"]
@@ -58,10 +57,10 @@ def stream_best_threshold(
         return best.selectExpr(*groups, "tp + fp + fn + tn AS n", "idx", "threshold", "cost")
 
     entries = _judged_stream(spark, data_dir, pace).select("score_id", "model_name", "depot_id", "label", "score")
-    counts = threshold_buckets(each_once(entries, "score_id"), ["model_name", "depot_id"])
+    counts = threshold_buckets(entries.dropDuplicates(["score_id"]), ["model_name", "depot_id"])
     table = Table(spark, f"{folder}/thresholds", schema=_THRESHOLD_SCHEMA)
-    writer = upserting(counts, table, groups, "complete", choose)
-    run(spark, folder, pace, thresholds=writer)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda buckets, _: table.write(choose(buckets)))
+    run(spark, writer, folder, ["thresholds"], pace)
     return table.read()
 
 
@@ -74,13 +73,13 @@ def stream_repair_alerts(
 ) -> DataFrame:
     """Keep ``alerts``: one for each time a model's score for a truck rises to the threshold, not for every high score.
 
-    A late score takes its place in the truck's past, and may add or withdraw an alert there.
+    A late score takes its place in the truck's past, and may add or withdraw an alert there. Each batch adds the
+    days that it changes to ``alert_days``, from which ``alerts`` is stitched once the stream has caught up.
     """
     folder = output_folder(spark, output_dir, "stream-alerts")
-    ledger = AlertLedger(spark, folder, threshold)
-    entries = on_truck_timeline(read_stream(spark, data_dir, "score_log", SCORE_SCHEMA, pace)).select(*ENTRY)
-    run(spark, folder, pace, alerts=entries.writeStream.foreachBatch(ledger.take_batch))
-    return ledger.alerts.read().drop("scored_at")
+    entries = on_truck_timeline(read_stream(spark, data_dir, "score_log", SCORE_SCHEMA, pace))
+    days = keep_current(rises_by_day(entries, threshold), TRUCK_DAY, folder, "alert_days", pace)
+    return save_table(stitched_alerts(days, threshold), f"{folder}/alerts")
 
 
 def _judged_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -159,6 +159,21 @@ def _workshop_findings(dice: _Dice) -> pa.Table:
     return dice.with_copies(pa.table(rows))
 
 
+def _csv_files() -> pa.Table:
+    contents = {
+        ("orders", "a.csv"): 'no,air.bar,"note, free"\r\n1, 8. ,"two\r\nlines"\r\n\r\n2,+INF,"say ""hi"" \\"\r\n3,4',
+        ("orders", "sub/B 1+2.CSV"): '\ufeff"air.bar","no",No,file_id\n"na","4",x,\n#N/A,5,"",NULL\n6,6,6,6,6\n',
+        ("orders", "twice.txt"): "no,no\n1,2\n",
+        ("orders", "unnamed.csv"): "no,\n",
+        ("orders", "empty.csv"): "",
+        ("orders", "lost.csv"): None,
+        ("leaks", "a.csv"): '\nno\n"12,500"\n""\n7\n7',
+        ("unused", "header.csv"): "only,names",
+    }
+    rows = [(file_id, *place, content) for file_id, (place, content) in enumerate(contents.items())]
+    return pa.table(list(map(list, zip(*rows, strict=True))), ["file_id", "folder", "file_name", "content"])
+
+
 @cache
 def awkward_tables() -> dict[str, pa.Table]:
     """All input tables by name. Some readout ids occur in both readout sets."""
@@ -167,6 +182,7 @@ def awkward_tables() -> dict[str, pa.Table]:
         "readouts_previous": _readouts(_Dice(1, 360), first_id=1, first_year=2022, days=1100),
         "readouts_present": _readouts(_Dice(2, 210), first_id=301, first_year=2025, days=360),
         "upload_lines": _upload_lines(_Dice(3, 150)),
+        "csv_files": _csv_files(),
         "trucks": _trucks(_Dice(4, 300)),
         "score_log": _score_log(_Dice(5, 1500)),
         "repair_invoices": _repair_invoices(_Dice(6, 500)),

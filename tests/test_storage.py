@@ -6,10 +6,10 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 
 from brakesight.plans import cleaning, evaluation, evaluation_sql, ingest, preparation, screening, upkeep, upkeep_sql
-from brakesight.sources.store import Table
+from brakesight.sources.store import Table, save_table
 from brakesight.sources.workspace import output_folder, shared_folder
 from tests.awkward_fleet import awkward_tables
 from tests.support import SENSORS, assert_same_rows, deliver, known_class, readings_of, run_sql, stop_before_commit
@@ -22,7 +22,7 @@ def visits(spark, *rows):
 
 
 def stored(spark, folder, name):
-    return Table(spark, str(folder / name)).read()
+    return spark.read.parquet(str(folder / name))
 
 
 def by_readout(rows):
@@ -33,11 +33,12 @@ def given_readouts(dataset):
     return by_readout(awkward_tables()[f"readouts_{dataset}"].to_pandas())
 
 
-def test_an_upsert_rewrites_only_its_months_and_can_empty_one(spark, tmp_path):
+def test_an_update_rewrites_only_its_months_and_can_empty_one(spark, tmp_path):
     folder = tmp_path / "a table"
     table = Table(spark, str(folder), "at")
     table.write(visits(spark, (1, JANUARY, "old"), (2, MARCH, "old"), (None, None, "old")))
-    table.upsert(visits(spark, (2, MARCH, "gone"), (None, None, "new")), ["id"], keep_if="note != 'gone'")
+    table.upsert(visits(spark, (None, None, "new")), ["id"])
+    table.write(visits(spark), ["2025-03-01"])
     assert set(table.read().collect()) == {(1, JANUARY, "old"), (None, None, "new")}
     assert len(list(folder.glob("*/*2025-01-01"))) == 1
 
@@ -56,15 +57,15 @@ def test_only_versions_that_the_table_has_left_behind_are_superseded(spark, tmp_
     for note in ("newer", "newest"):
         table.upsert(visits(spark, (2, MARCH, note)), ["id"])
     assert table.superseded_folders() == [str(folder) for folder in tmp_path.glob("v*1-*")]
-    assert table.last_changes() == {"2025-01-01": 0, "2025-03-01": 2}
 
 
-def test_a_replayed_batch_is_stored_once(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    for batch_id in (0, 1, 1):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert sorted(table.read().collect()) == [(0,), (1,)]
-    assert table.read(batches=range(1)).collect() == [(0,)]
+def test_a_saved_table_is_plain_parquet_that_only_a_whole_write_replaces(spark, tmp_path):
+    for n_rows in (5, 3):
+        save_table(spark.range(n_rows), f"{tmp_path}/result")
+    with pytest.raises(PySparkException):
+        save_table(spark.range(8).selectExpr("if(id = 7, raise_error('stopped'), id) AS id"), f"{tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result", recursiveFileLookup=True).count() == 3
+    assert [len(pd.read_parquet(folder)) for folder in tmp_path.glob("_superseded/*")] == [5]
 
 
 def test_a_table_that_was_never_written_is_an_error_unless_its_schema_is_known(spark, tmp_path):
@@ -97,16 +98,47 @@ def test_csv_files_are_ingested_and_a_rerun_leaves_the_same_tables(spark, tmp_pa
     assert set_aside.collect() == [("depot 1+2.csv", short)]
 
 
-def test_any_csv_table_can_be_imported_but_none_is_replaced(spark, tmp_path):
-    (tmp_path / "raw.csv").write_text('class,air.bar,maker\npos,8.5,"A, ""B"""\nna,na,7\nneg,1e1,NULL\n')
-    imported = ingest.import_csv_table(spark, str(tmp_path), str(tmp_path / "raw.csv"), "readouts_previous")
-    assert sorted(imported.collect(), key=lambda row: row.readout_id) == [
-        ("pos", 8.5, 'A, "B"', 0),
-        (None, None, "7", 1),
-        ("neg", 10.0, None, 2),
+def test_every_file_is_ingested_with_line_ids_that_do_not_depend_on_splits(spark, tmp_path):
+    names = ["D.CSV", "e.txt", "sub/f.csv"]
+    (tmp_path / "delivered" / "sub").mkdir(parents=True)
+    for number, name in enumerate([*names, "_unreadable.csv"]):
+        lines = [f"neg,{40 * number + line}" + ",0" * 169 for line in range(1, 41)]
+        (tmp_path / "delivered" / name).write_text("\n".join(lines))
+    for split_bytes in ("3k", "128m"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        with pytest.warns(UserWarning, match="1 hidden files"):
+            found = ingest.ingest_readout_files(session, "", csv_dir=str(tmp_path / "delivered")).collect()
+        expected = [(line + 1, names[line // 40], line + 1) for line in range(120)]
+        assert sorted((row.line_id, row.file_name, row.sensors[0]) for row in found) == expected
+
+
+def test_real_folders_are_imported_like_the_file_table_and_a_rerun_changes_nothing(spark, awkward, tmp_path):
+    for file in awkward_tables()["csv_files"].to_pylist():
+        path = tmp_path / "exports" / file["folder"] / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((file["content"] or "").encode())
+    folders = [str(folder) for folder in (tmp_path / "exports").iterdir()]
+    first, second = (ingest.import_csv_table(spark, "", str(tmp_path), folders).toArrow() for _ in range(2))
+    assert_same_rows(first, second)
+    assert_same_rows(first.drop_columns("file_id"), ingest.import_csv_table(spark, awkward).drop("file_id"))
+
+    orders = stored(spark, tmp_path, "tables/orders.parquet")
+    assert orders.columns == ["file_id", "record_no", "air.bar", "no", "No_2", "note, free", "file_id_2"]
+    assert [row[2:] for row in orders.orderBy("no").collect()] == [
+        (8.0, 1.0, None, "two\r\nlines", None),
+        (float("inf"), 2.0, None, 'say "hi" \\', None),
+        (None, 4.0, "x", None, None),
+        (None, 5.0, None, None, None),
+    ]
+    assert stored(spark, tmp_path, "tables/unused.parquet").columns[2:] == ["only", "names"]
+    assert sorted(stored(spark, tmp_path, "quarantine").select("file_name", "record_no", "problem").collect()) == [
+        ("a.csv", 3, "wrong field count"),
+        ("sub/B 1+2.CSV", 3, "wrong field count"),
+        ("twice.txt", 0, "bad header"),
+        ("twice.txt", 1, "bad header"),
+        ("unnamed.csv", 0, "bad header"),
     ]
-    with pytest.raises(AnalysisException, match="already exists"):
-        ingest.import_csv_table(spark, str(tmp_path), str(tmp_path / "raw.csv"), "readouts_previous")
 
 
 def test_the_filled_table_keeps_every_reading_and_gains_the_listed_cells(spark, awkward, tmp_path):
@@ -183,7 +215,7 @@ def test_findings_may_be_merged_in_any_batches_and_after_a_stop(spark, awkward,
     for batch in batches:
         merged = upkeep.merge_workshop_findings(spark, batch, output)
     assert_same_rows(merged, run_sql(upkeep_sql.MERGED_FINDINGS, awkward))
-    kept = by_readout(stored(spark, tmp_path, "readouts"))
+    kept = by_readout(Table(spark, f"{tmp_path}/readouts").read())
     pd.testing.assert_frame_equal(kept[SENSORS], given_readouts("present")[SENSORS])
 
 
@@ -194,4 +226,4 @@ def test_the_history_is_the_same_after_a_stop_and_a_rerun(spark, awkward, tmp_pa
         merged = upkeep.merge_present_into_history(spark, awkward, str(tmp_path))
         assert_same_rows(merged, run_sql(upkeep_sql.MERGED_HISTORY, awkward))
     both = pd.concat(map(given_readouts, ("previous", "present")))
-    assert stored(spark, tmp_path, "quarantine").count() == (both.truck_id.isna() | both.read_at.isna()).sum()
+    assert Table(spark, f"{tmp_path}/quarantine").read().count() == (both.truck_id.isna() | both.read_at.isna()).sum()
