@@ -77,7 +77,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     assert len(scored) == len(load_table(data_dir, "documents")) and (scored.predicted == (scored.score >= 0.5)).all()
     held_out = scored[scored.held_out].merge(load_table(data_dir, "labels").to_pandas())
     assert roc_auc(held_out.toxic, held_out.score) > 0.93
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.9 and held_out.predicted[held_out.toxic == 0].mean() < 0.01
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.9
+    assert held_out.predicted[held_out.toxic == 0].mean() < 0.01
 
 
 def test_held_out_toxicity_labels_have_no_say(spark, sample, tmp_path):
@@ -94,7 +95,8 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
 
     unlabelled = corpus(spark, {key: insulting(key) if key % 5 < 2 else prose(key, 63) for key in range(400)})
     model = train_toxicity_model(corpus(spark, {key: insulting(key) for key in range(400, 500)}), unlabelled, 0.4)
-    assert np.mean([(row.score >= 0.5) == (row.doc_id % 5 < 2) for row in score_toxicity(unlabelled, model).collect()]) > 0.98
+    scored = score_toxicity(unlabelled, model).collect()
+    assert np.mean([(row.score >= 0.5) == (row.doc_id % 5 < 2) for row in scored]) > 0.98
     odd = score_toxicity(corpus(spark, ODD_ROWS), model).collect()
     assert len(odd) == len(ODD_ROWS) and all(0 <= row.score < 0.5 for row in odd)
 

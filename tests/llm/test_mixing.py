@@ -55,7 +55,7 @@ def test_a_deep_tree_meets_the_targets_and_does_not_depend_on_partitions(spark):
 
 
 def test_odd_rows_are_all_planned(spark):
-    rows = [(key, text, None, "blank" if not words_of(text) else ["a", None][key % 2]) for key, text in ODD_TEXTS.items()]
+    rows = [(key, text, None, ["a", None][key % 2] if words_of(text) else "blank") for key, text in ODD_TEXTS.items()]
     rows += [rows[8], (None, "no id", None, "a")]
     plan = plan_mix(corpus(spark, rows), cycling_weights([5, 2, 1])).collect()
     assert sorted(row.size for row in plan) == sorted(len(words_of(row[1])) for row in rows)

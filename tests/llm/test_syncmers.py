@@ -30,7 +30,8 @@ def test_anchors_are_just_the_k_mers_with_their_smallest_run_at_an_edge(spark, s
 def test_a_passage_has_the_same_anchors_anywhere_and_they_tell_where_it_lies(spark):
     passage = prose(2, 80)
     alone = [anchor.position for anchor in value_of(spark, anchors_of(passage))]
-    left, right = anchors_of(f"{prose(3, 7)} {passage} {passage}"), anchors_of(f"{prose(4, 30)} {passage} {prose(5, 9)}")
+    left = anchors_of(f"{prose(3, 7)} {passage} {passage}")
+    right = anchors_of(f"{prose(4, 30)} {passage} {prose(5, 9)}")
     assert value_of(spark, alignment(left, right)) == [(7 + position, 30 + position) for position in alone]
 
 
