@@ -6,7 +6,8 @@ import dataclasses
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +18,17 @@ type Job = Callable[..., DataFrame]
 
 
 def available_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that takes a session and a data folder."""
-    modules = [
+    """The batch and streaming jobs."""
+    return jobs_in(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         if not found.name.endswith(("_sql", ".runner"))
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of the modules that takes a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -50,10 +55,10 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return options | {name: dataclasses.replace(defaults[name], **values) for name, values in fields.items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
-    jobs = available_jobs()
-    parser = argparse.ArgumentParser(prog="brakesight", description="Cost-aware repair decisions for a truck fleet.")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default of all available ones, and show or save its result."""
+    jobs = jobs or available_jobs()
+    parser = argparse.ArgumentParser(prog="brakesight", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)

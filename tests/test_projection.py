@@ -5,7 +5,7 @@ import pytest
 
 from brakesight.operators.neighbour_map import MapSettings, neighbour_map
 from brakesight.plans import preparation, projection
-from tests.support import frame_of, known_class, load_table, readings_of, rows_of
+from tests.support import frame_of, known_class, load_table, readings_of, rows_of, sample_folder
 
 
 class PlainComponents:
