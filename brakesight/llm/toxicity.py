@@ -65,9 +65,10 @@ def train_toxicity_model(
     markers = _markers(sample)
     if not len(markers):
         return ToxicityModel(markers, np.zeros(0), float(np.log(prior / (1 - prior))))
-    examples = _marker_densities(sample, markers).toArrow().sort_by("draw")
-    is_toxic = examples["is_toxic"].to_numpy()
-    sides = examples.filter(is_toxic)[:max_toxic], examples.filter(~is_toxic)[:max_unlabelled]
+    sides = [
+        _marker_densities(sample.where(side), markers).orderBy("draw").limit(most).toArrow()
+        for side, most in (("is_toxic", max_toxic), ("NOT is_toxic", max_unlabelled))
+    ]
     parameters = minimise_risk(*map(SparseRows, sides), len(markers), prior, seed)
     return ToxicityModel(markers, parameters[:-1], float(parameters[-1]))
 
@@ -137,9 +138,9 @@ def _marker_densities(sample: DataFrame, markers: np.ndarray) -> DataFrame:
             offsets = np.searchsorted(texts, np.arange(len(block) + 1))
             values = (counts * _per_hundred_words(subwords)[texts]).astype(np.float32)
             described = {"columns": list_column(columns[buckets], offsets), "values": list_column(values, offsets)}
-            yield pa.record_batch({"draw": block["draw"], "is_toxic": block["is_toxic"], **described})
+            yield pa.record_batch({"draw": block["draw"], **described})
 
-    return sample.mapInArrow(densities, "draw double, is_toxic boolean, columns array<smallint>, values array<float>")
+    return sample.mapInArrow(densities, "draw double, columns array<smallint>, values array<float>")
 
 
 class SparseRows:
