@@ -1,6 +1,6 @@
 """A tokenised corpus as binary shard files, coded with Simple-8b.
 
-A shard holds whole documents in ascending ``doc_id`` order::
+A file is some shards end to end. A shard holds whole documents in ascending ``doc_id`` order::
 
     8 bytes   MAGIC
     8 bytes   the shard's number, little-endian; numbers ascend with doc_id but have gaps
@@ -10,10 +10,11 @@ A shard holds whole documents in ascending ``doc_id`` order::
     1 byte    a line feed
 
 A sequence is a :class:`~brakesight.llm.simple8b.Packed`. Spark's own writer and reader move the files, so they may
-lie on any file system, and a task that is run again leaves no second copy.
+lie on any file system, and a task that is run again leaves no second copy. It names them ``part-*.txt``.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -53,18 +54,21 @@ class Shard(NamedTuple):
         return cls(number, pack(steps), pack(np.diff(offsets) + 1), pack(np.insert(ids, offsets[1:], end_id)))
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> Self:
-        """Open a file's content without decoding it."""
-        if content[:8] != MAGIC:
-            raise ValueError("This is not a token shard.")
-        sequences, rest = [], memoryview(content)[16:]
-        for _ in cls._fields[1:]:
-            sequence, rest = Packed.from_bytes(rest)
-            sequences.append(sequence)
-        return cls(int.from_bytes(content[8:16], "little"), *sequences)
+    def all_in(cls, content: bytes) -> Iterator[Self]:
+        """Open the shards of a file's content without decoding them."""
+        rest = memoryview(content)
+        while rest:
+            if rest[:8] != MAGIC:
+                raise ValueError("This is not a token shard.")
+            number, sequences, rest = int.from_bytes(rest[8:16], "little"), [], rest[16:]
+            for _ in cls._fields[1:]:
+                sequence, rest = Packed.from_bytes(rest)
+                sequences.append(sequence)
+            yield cls(number, *sequences)
+            rest = rest[1:]
 
     def to_bytes(self) -> bytes:
-        """The file's content up to the line feed."""
+        """The shard up to its line feed."""
         return b"".join([MAGIC, self.number.to_bytes(8, "little"), *map(Packed.to_bytes, self[1:])])
 
 
@@ -109,7 +113,12 @@ def _splits_by_the_usual_pattern(tokenizer: Tokenizer) -> bool:
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, shard_text_bytes: int = 4 * 2**20
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int = 0,
+    shard_text_bytes: int = 4 * 2**20,
+    shards_per_file: int = 16,
 ) -> None:
     """Tokenise ``text``, end each document with ``end_id``, and write shards to a new folder in ``doc_id`` order.
 
@@ -129,7 +138,8 @@ def write_token_shards(
     ordered = docs.selectExpr("bigint(doc_id)", "string(text)").repartitionByRange(by_id)
     contents = ordered.sortWithinPartitions(by_id, "text").mapInArrow(shards, "content binary")
     # The text writer copies a string's bytes unchecked, and adds only the line feed.
-    contents.selectExpr("string(content)").write.option("maxRecordsPerFile", 1).text(folder, compression="none")
+    writer = contents.selectExpr("string(content)").write.option("maxRecordsPerFile", shards_per_file)
+    writer.text(folder, compression="none")
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +149,8 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (Shard.from_bytes(content.as_py()) for batch in batches for content in batch["content"]):
+        contents = (content.as_py() for batch in batches for content in batch["content"])
+        for shard in chain.from_iterable(map(Shard.all_in, contents)):
             lengths = unpack(shard.lengths).astype(np.int64)
             doc_ids = pa.array(np.cumsum(unpack(shard.doc_id_steps)).view(np.int64))
             offsets = offsets_of(lengths)
@@ -152,7 +163,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    contents = spark.read.format("binaryFile").load(folder).where("length > 0").select("content")
+    contents = spark.read.format("binaryFile").load(folder).select("content")
     return contents.mapInArrow(documents, "doc_id bigint, shard bigint, offset bigint, n_tokens bigint, ids binary")
 
 

@@ -86,13 +86,13 @@ def test_a_tokenizer_that_splits_differently_gets_whole_texts():
 def test_shards_hold_every_row_in_order_and_open_without_spark(spark, tmp_path, ids_of):
     rows = [*sorted([*ODD_TEXTS.items(), (1, "one"), (1, "another")]), (None, "a"), (None, "b")]
     folder, tokenizer = str(tmp_path / "shards"), queries.tokenizer_file(queries.SHARD_TOKENIZER)
-    write_token_shards(corpus(spark, rows), folder, tokenizer, end_id=9, shard_text_bytes=500)
+    write_token_shards(corpus(spark, rows), folder, tokenizer, end_id=9, shard_text_bytes=500, shards_per_file=2)
     expected = [(doc_id, [*ids_of(text), 9]) for doc_id, text in rows]
 
     found = with_stream_starts(read_token_shards(spark, folder)).orderBy("start").collect()
     assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == expected
     assert [row.start + row.n_tokens for row in found] == list(accumulate(len(ids) for _, ids in expected))
-    shards = [Shard.from_bytes(path.read_bytes()) for path in sorted(Path(folder).glob("part-*"))]
+    shards = [shard for path in sorted(Path(folder).glob("part-*")) for shard in Shard.all_in(path.read_bytes())]
     assert len(shards) > 2
     assert [one for shard in shards for one in unpack(shard.ids)] == [one for _, ids in expected for one in ids]
 
@@ -104,7 +104,7 @@ def test_an_empty_table_reads_back_empty(spark, tmp_path):
 
 def test_another_kind_of_file_is_refused():
     with pytest.raises(ValueError, match="not a token shard"):
-        Shard.from_bytes(bytes(100))
+        next(Shard.all_in(bytes(100)))
 
 
 def test_the_digests_are_those_of_the_sample(spark, sample, ids_of):
