@@ -33,7 +33,10 @@ def equal_width_bin(value: str, low: str, high: str, n_bins: str | int) -> str:
 
 
 def automatic_bin_count(profile: ColumnProfile) -> int:
-    """The larger of the counts by Sturges' rule and by the Freedman-Diaconis rule. Needs the quartiles."""
+    """The larger of the counts by Sturges' rule and by the Freedman-Diaconis rule. Needs the quartiles.
+
+    A count beyond 2**62, which a bin's number could not hold, becomes 2**62. All readings are binned either way.
+    """
     if not profile.varies:
         return 1
     sturges = (profile.n - 1).bit_length() + 1
