@@ -28,8 +28,8 @@ class Components(NamedTuple):
         return joined.withColumn(name, F.coalesce("_root", node)).drop("_node", "_root")
 
     def joined_by(self, links: DataFrame) -> Self:
-        """The components once the two nodes of each row are linked. The rounds needed are logarithmic in a size."""
-        components, edges = self, links.toDF("node", "root")
+        """The components once ``low`` and ``high`` of each row are linked, in logarithmically many rounds."""
+        components, edges = self, links.selectExpr("high AS node", "low AS root")
         while True:
             labelled = components.label(components.label(edges, "node", "node"), "root", "root")
             between = labelled.where("node != root")

@@ -4,8 +4,12 @@ A row per occurrence would make the shuffle several times the corpus. Instead th
 groups of a few megabytes, and the things' hashes into as many shards. A group counts its hashes and sends each shard
 one row of arrays; the shard adds them up and answers only for those that occur more than once. A hash that a third of
 all documents have reaches its shard once per group.
+
+Groups grow with the root of the corpus, so that such a row always stands for the same amount of text. Once they have
+reached their greatest size the rows get shorter, down to one hash each.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple, Self
 
@@ -18,10 +22,12 @@ from pyspark.sql.types import StructType
 from brakesight.llm.arrays import flat_lists, list_column, offsets_of, run_offsets, scrambled
 
 GROUP = "_group"
-GROUP_BYTES = 2 * 2**20
+# A task needs about forty times this much memory.
+MAX_GROUP_BYTES = 8 * 2**20
 
 _TALLY_SCHEMA = f"{GROUP} int, shard int, keys array<int>, counts array<int>"
 _ROW_BYTES = 64
+_TEXT_BYTES_PER_MESSAGE = 4096
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
@@ -33,10 +39,11 @@ class Groups(NamedTuple):
     n_groups: int
 
     @classmethod
-    def deal(cls, docs: DataFrame, group_bytes: int) -> Self:
-        """Deal documents into groups with about ``group_bytes`` of ``text``. Copies of a text are scattered too."""
+    def deal(cls, docs: DataFrame, max_group_bytes: int) -> Self:
+        """Deal documents into groups with up to about so much ``text``. Copies of a text are scattered too."""
         n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        n_groups = ((n_bytes or 0) + n_rows * _ROW_BYTES) // group_bytes + 1
+        size = (n_bytes or 0) + n_rows * _ROW_BYTES
+        n_groups = max(math.isqrt(size // _TEXT_BYTES_PER_MESSAGE), size // max_group_bytes) + 1
         group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)).cast("int")
         return cls(docs.withColumn(GROUP, group).repartition(GROUP), n_groups)
 

@@ -5,10 +5,10 @@ into one segment per fragment. Two documents' segments meet fragment by fragment
 overlaps are summed per pair.
 
 Which pairs to count follows from prefix filtering: linked documents share one of their rarest shingles. The documents
-that have a shingle among their rarest form its list. Only groups are asked for, so a list is never expanded into all
-its pairs. In each round a few of its members, the pivots, are compared with those outside their component and then
-leave it. A list is finished when what remains lies in one component. A group of a million near copies thus costs about
-a million comparisons, and no link that would join two components is missed.
+that have a shingle among their rarest form its list. To find groups, a list is never expanded into all its
+pairs. In each round a few of its members, the pivots, are compared with those outside their component and then leave
+it. A list is finished when what remains lies in one component. A group of a million near copies thus costs about a
+million comparisons, and no link that would join two components is missed.
 """
 
 from functools import partial
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from brakesight.llm.arrays import ArrowColumn, list_column, offsets_of, owners_of, ranges, scrambled, word_table
 from brakesight.llm.components import Components
 from brakesight.llm.documents import one_row_per_id, text_or_empty, uniform_draw, without
-from brakesight.llm.groups import GROUP_BYTES, CountOf, Groups
+from brakesight.llm.groups import MAX_GROUP_BYTES, CountOf, Groups
 from brakesight.operators.joins import broadcast_if_small
 from brakesight.sources.workspace import materialise
 
@@ -31,35 +31,53 @@ _SET_SCHEMA = "doc_id bigint, size bigint, n_shared bigint, prefix array<bigint>
 
 # A list's pivots in the first round, and the factor by which they grow from round to round.
 _PIVOT_GROWTH = 8
+# A document in more pairs than this is copied, so that several tasks hand out its segments.
+_PAIRS_PER_COPY = 64
 
 
 def near_duplicate_groups(
-    docs: DataFrame, min_percent: int = 80, shingle_words: int = 5, n_fragments: int = 8, group_bytes: int = GROUP_BYTES
+    docs: DataFrame,
+    min_percent: int = 80,
+    shingle_words: int = 5,
+    n_fragments: int = 8,
+    max_group_bytes: int = MAX_GROUP_BYTES,
 ) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that it reaches by links.
 
     Words lie between ASCII white space, and A to Z are lower-cased. A document's set holds its distinct runs of
     ``shingle_words`` words, or its one shorter sequence. Two are linked if they share at least ``min_percent`` of
-    their union. ``n_fragments`` and ``group_bytes`` share out the work and change no result.
+    their union. ``n_fragments`` and ``max_group_bytes`` share out the work and change no result.
 
     A text that is null or has no word has an empty set and no link. Rows without an id are left out, and rows that
     share one count once, with the first text. An empty table gives no rows, and other columns are ignored.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("The similarity must be above 0 and at most 100 percent.")
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")))
-    members = _with_first_copy(texts)
-    groups = Groups.deal(without(texts, members.where("doc_id != first_copy")), group_bytes)
-    cut_sets = partial(_cut_sets, shingle_words=shingle_words, min_percent=min_percent, n_fragments=n_fragments)
-    sets = materialise(
-        groups.with_counts(lambda group: shingle_sets(group["text"], shingle_words)[0], cut_sets, _SET_SCHEMA)
-    )
-    components = _linked_components(sets, min_percent)
+    members, sets = _distinct_sets(docs, min_percent, shingle_words, n_fragments, max_group_bytes)
     firsts = sets.selectExpr("doc_id AS first_copy", "size AS n_shingles")
-    labelled = members.join(components.label(firsts, "first_copy", "component"), "first_copy")
+    components = _linked_components(sets, min_percent).label(firsts, "first_copy", "component")
+    labelled = _beside(members, components, "first_copy")
     return labelled.selectExpr("doc_id", "n_shingles", "if(n_shingles > 0, component, doc_id) AS component_id")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    min_percent: int = 80,
+    shingle_words: int = 5,
+    n_fragments: int = 8,
+    max_group_bytes: int = MAX_GROUP_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and each ``doc_id`` with the ``first_copy`` that stands for its text.
+
+    A link is the ids ``low`` and ``high`` of two first copies and their ``jaccard`` similarity. Sets and odd rows are
+    as in :func:`near_duplicate_groups`, which is the one to use for deduplication: its work does not grow with the
+    number of links.
+    """
+    members, sets = _distinct_sets(docs, min_percent, shingle_words, n_fragments, max_group_bytes)
+    entries = _list_entries(sets)
+    pivots = entries.select("shingle", F.struct("doc_id", "size", "reach").alias("pivot"))
+    candidates = _beside(entries, pivots, "shingle").where(f"pivot.doc_id < doc_id AND {_may_link(min_percent)}")
+    return _links(candidates, sets, min_percent), members
+
+
 def shingle_sets(texts: ArrowColumn, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles in ascending order, end to end, and the texts' offsets."""
     words, numbers, word_offsets = word_table(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
@@ -83,12 +101,20 @@ def shingle_sets(texts: ArrowColumn, shingle_words: int) -> tuple[np.ndarray, np
     return hashes[is_new[:-1]], offsets_of(is_new)[offsets]
 
 
-def _with_first_copy(texts: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with ``first_copy``, the smallest id of the same text."""
+def _distinct_sets(
+    docs: DataFrame, min_percent: int, shingle_words: int, n_fragments: int, max_group_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc_id`` with ``first_copy``, the smallest id of the same text, and the sets of these first copies."""
+    if not 0 < min_percent <= 100:
+        raise ValueError("The similarity must be above 0 and at most 100 percent.")
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")))
     digests = materialise(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_copy"))
-    # With both sides stored, neither arrives partitioned, and Spark is free to split the rows of a common text.
-    return materialise(digests.join(materialise(firsts.hint("rebalance")), "digest").drop("digest"))
+    members = materialise(_beside(digests, firsts, "digest").drop("digest"))
+    groups = Groups.deal(without(texts, members.where("doc_id != first_copy")), max_group_bytes)
+    cut_sets = partial(_cut_sets, shingle_words=shingle_words, min_percent=min_percent, n_fragments=n_fragments)
+    sets = groups.with_counts(lambda group: shingle_sets(group["text"], shingle_words)[0], cut_sets, _SET_SCHEMA)
+    return members, materialise(sets)
 
 
 def _cut_sets(group: pa.Table, count_of: CountOf, shingle_words: int, min_percent: int, n_fragments: int) -> pa.Table:
@@ -116,22 +142,25 @@ def _cut_sets(group: pa.Table, count_of: CountOf, shingle_words: int, min_percen
     return pa.table(columns)
 
 
-def _linked_components(sets: DataFrame, min_percent: int) -> Components:
-    # If a shingle is the rarest that two documents share, they overlap in no more than the ``reach`` of either.
+def _list_entries(sets: DataFrame) -> DataFrame:
+    """The prefixes' shingles. If one is the rarest that two documents share, they overlap in ``reach`` at most."""
     entries = sets.select("doc_id", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
-    entries = entries.selectExpr("shingle", "doc_id", "size", "n_shared - place AS reach")
-    may_link = _are_linked("least(reach, pivot.reach)", "size + pivot.size", min_percent)
+    return entries.selectExpr("shingle", "doc_id", "size", "n_shared - place AS reach")
+
+
+def _linked_components(sets: DataFrame, min_percent: int) -> Components:
+    entries, may_link = _list_entries(sets), _may_link(min_percent)
 
     # One comparison per document, with the first member of any of its lists, settles most groups.
     heads = entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "size", "reach")).alias("pivot"))
-    partners = _beside(entries, heads).where(f"doc_id != pivot.doc_id AND {may_link}")
+    partners = _beside(entries, heads, "shingle").where(f"doc_id != pivot.doc_id AND {may_link}")
     chosen = partners.groupBy("doc_id", "size").agg(F.min("pivot").alias("pivot"))
     components = Components.apart(sets.sparkSession).joined_by(_links(chosen, sets, min_percent))
 
     n_pivots = _PIVOT_GROWTH
     while (entries := _unfinished(components.label(entries, "doc_id", "component"), n_pivots)).count():
         pivot = F.struct("doc_id", "size", "reach", "component").alias("pivot")
-        compared = _beside(entries, entries.where("is_pivot").select("shingle", pivot))
+        compared = _beside(entries, entries.where("is_pivot").select("shingle", pivot), "shingle")
         candidates = compared.where(f"component != pivot.component AND {may_link}")
         components = components.joined_by(_links(candidates, sets, min_percent))
         entries, n_pivots = entries.where("NOT is_pivot").drop("is_pivot"), n_pivots * _PIVOT_GROWTH
@@ -142,9 +171,13 @@ def _are_linked(overlap: str, sizes: str, min_percent: int) -> str:
     return f"100 * {overlap} >= {min_percent} * ({sizes} - {overlap})"
 
 
-def _beside(entries: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join entries to rows about their lists, dealing these anew so that Spark may split a long list over tasks."""
-    return entries.join(facts.hint("rebalance"), "shingle")
+def _may_link(min_percent: int) -> str:
+    return _are_linked("least(reach, pivot.reach)", "size + pivot.size", min_percent)
+
+
+def _beside(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Join rows to facts about their key. These are dealt anew, or Spark could not split a hot key over tasks."""
+    return rows.join(facts.hint("rebalance"), key)
 
 
 def _unfinished(entries: DataFrame, n_pivots: int) -> DataFrame:
@@ -155,7 +188,7 @@ def _unfinished(entries: DataFrame, n_pivots: int) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("n_outside"),
     )
     is_pivot = (F.col("component") != F.col("largest")) & (uniform_draw("doc_id") * F.col("n_outside") < n_pivots)
-    unfinished = _beside(entries, lists.where("n_outside > 0"))
+    unfinished = _beside(entries, lists.where("n_outside > 0"), "shingle")
     return materialise(unfinished.select(*entries.columns, is_pivot.alias("is_pivot")))
 
 
@@ -163,14 +196,19 @@ def _links(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
     """Those pairs of a document and a pivot whose partial overlaps add up to a link."""
     ends = ["least(doc_id, pivot.doc_id) AS low", "greatest(doc_id, pivot.doc_id) AS high"]
     pairs = materialise(candidates.selectExpr(*ends, "size + pivot.size AS sizes").distinct())
-    counted = broadcast_if_small(pairs, pairs.count())
-    low, high = (
-        sets.selectExpr(f"doc_id AS {end}", "segments")
-        .join(counted, end)
-        .select(*pairs.columns, F.posexplode("segments").alias("fragment", f"{end}_segment"))
-        for end in ("low", "high")
-    )
+    n_pairs = pairs.count()
+
+    def segments_at(end: str) -> DataFrame:
+        loads = pairs.groupBy(end).agg(F.ceil(F.count("*") / _PAIRS_PER_COPY).alias("n_copies"))
+        loads = broadcast_if_small(loads, n_pairs)
+        needed = sets.selectExpr(f"doc_id AS {end}", "segments").join(loads, end)
+        copies = needed.selectExpr(end, "segments", "explode(sequence(0, n_copies - 1)) AS copy")
+        dealt = pairs.join(loads, end).selectExpr(*pairs.columns, "pmod(xxhash64(low, high), n_copies) AS copy")
+        segments = F.posexplode("segments").alias("fragment", f"{end}_segment")
+        return dealt.join(copies.hint("merge"), [end, "copy"]).select(*pairs.columns, segments)
+
     partial_overlap = F.size(F.array_intersect("low_segment", "high_segment"))
-    met = low.join(high, [*pairs.columns, "fragment"])
+    met = segments_at("low").join(segments_at("high"), [*pairs.columns, "fragment"])
     overlaps = met.groupBy(*pairs.columns).agg(F.sum(partial_overlap).alias("overlap"))
-    return overlaps.where(_are_linked("overlap", "sizes", min_percent)).select("low", "high")
+    linked = overlaps.where(_are_linked("overlap", "sizes", min_percent))
+    return linked.selectExpr("low", "high", "overlap / (sizes - overlap) AS jaccard")

@@ -26,15 +26,17 @@ from brakesight.llm.arrays import (
     flat_bytes,
     flat_lists,
     list_column,
+    list_offsets,
     offsets_of,
     owners_of,
     ranges,
     run_offsets,
 )
-from brakesight.llm.groups import GROUP, GROUP_BYTES, CountOf, Groups, cells_of
+from brakesight.llm.groups import GROUP, MAX_GROUP_BYTES, CountOf, Groups, cells_of
 from brakesight.llm.suffix_sort import Q, equal_prefix_runs, q_grams, sort_suffixes
 
-# Places count bytes within a group's texts, end to end. A row with no snippet carries spans settled in the group.
+# Places count bytes within a group's texts, end to end. A row with no snippet
+# carries the spans that were settled in the group.
 _SNIPPET_SCHEMA = (
     f"{GROUP} int, shard int, bytes binary, lengths array<int>, doc_ids array<bigint>, n_places array<int>, "
     "places array<int>, starts array<int>, stops array<int>"
@@ -51,14 +53,14 @@ def remove_repeats(
     length: int = 50,
     keep: Sequence[str] = (),
     whole_characters: bool = False,
-    group_bytes: int = GROUP_BYTES,
+    max_group_bytes: int = MAX_GROUP_BYTES,
     common_count: int = 5000,
 ) -> DataFrame:
     """Remove every byte of ``text`` that lies in a string of ``length`` bytes found under a smaller ``doc_id`` too.
 
     Returns, per row, ``doc_id``, the ``keep`` columns, ``n_bytes``, the maximal ``removed`` spans and the ``kept``
     bytes. Strings are judged on the input and never cross documents. With ``whole_characters`` the spans are widened
-    so that what is kept is valid UTF-8. ``group_bytes`` and ``common_count`` share out the work and change no result.
+    so that what is kept is valid UTF-8. ``max_group_bytes`` and ``common_count`` only share out the work.
 
     A null text is an empty one. Rows that share an id do not count against each other, and rows without one come
     after all others. An empty table gives no rows, and other columns are ignored.
@@ -66,7 +68,7 @@ def remove_repeats(
     if length < Q:
         raise ValueError(f"A repeat must be at least {Q} bytes long.")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *keep)
-    groups = Groups.deal(texts, group_bytes)
+    groups = Groups.deal(texts, max_group_bytes)
     snippets = groups.with_counts(
         lambda group: _anchored_runs(*flat_bytes(group["text"]), length)[0],
         partial(_snippets, length=length, n_shards=groups.n_groups, common_count=common_count),
@@ -131,50 +133,55 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.A
 
 
 def _snippets(group: pa.Table, count_of: CountOf, length: int, n_shards: int, common_count: int) -> pa.Table:
-    """A group's snippets around repeated anchors, by shard."""
+    """A group's snippets around repeated anchors, by shard. They are cut out in batches of a bounded size."""
     data, offsets = flat_bytes(group["text"])
     anchors, starts, sizes = _anchored_runs(data, offsets, length)
-    counts = count_of(anchors)
-    anchors, starts, sizes, counts = (values[counts > 1] for values in (anchors, starts, sizes, counts))
-    runs, starts, sizes = _divided(starts, sizes, np.where(counts >= common_count, 1, sizes))
-    routes, singles = anchors[runs], np.flatnonzero(counts[runs] >= common_count)
-    if len(singles):
-        grams = q_grams(data)
-        routes[singles] = _string_hashes([grams[starts[singles] + at] for at in (*range(0, length - Q, Q), length - Q)])
-    shards = (cells_of(routes, n_shards) >> 32).astype(np.int32)
-    doc_ids = group["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+    counts, grams = count_of(anchors), q_grams(data)
+    repeated, is_common = np.flatnonzero(counts > 1), counts >= common_count
+    most_windows = np.where(is_common, 1, sizes)
+    batch_edges = run_offsets(offsets_of((sizes // most_windows)[repeated])[:-1] // _BATCH_SNIPPETS)
+
+    def rows_of(batch: np.ndarray) -> pa.Table:
+        parts, places, n_windows = _divided(starts[batch], sizes[batch], most_windows[batch])
+        routes, is_single = anchors[batch[parts]], is_common[batch[parts]]
+        gram_offsets = (*range(0, length - Q, Q), length - Q)
+        routes[is_single] = _string_hashes([grams[places[is_single] + at] for at in gram_offsets])
+        return _addressed(group, data, offsets, places, n_windows + length - 1, cells_of(routes, n_shards) >> 32)
+
+    return pa.concat_tables(map(rows_of, np.split(repeated, batch_edges[1:-1])))
 
-    def rows_of(batch: slice) -> pa.Table:
-        places, lengths = starts[batch], sizes[batch] + length - 1
-        owners = doc_ids[np.searchsorted(offsets, places, "right") - 1]
-        coded = _excerpts(data, places, lengths).dictionary_encode()
-        kinds = coded.indices.to_numpy()
-        is_later = owners > _earliest_by_kind(kinds, owners)[kinds]
-        settled = _merged(places[is_later], (places + lengths)[is_later], offsets)
-
-        keys = shards[batch].astype(np.int64) << 32 | kinds
-        sent = np.flatnonzero(~is_later)[np.argsort(keys[~is_later])]
-        place_offsets = run_offsets(keys[sent])
-        firsts = sent[place_offsets[:-1]]
-        row_offsets = np.append(0, run_offsets(shards[batch][firsts]))
-        settled_offsets = np.append(0, np.full(len(row_offsets) - 1, len(settled[0])))
-        content, content_offsets = flat_bytes(coded.dictionary.take(kinds[firsts]))
-        number = np.int32(group[GROUP][0].as_py())
-        columns = {
-            GROUP: np.full(len(row_offsets) - 1, number),
-            "shard": np.append(number, shards[batch][firsts[row_offsets[1:-1]]]),
-            "bytes": binary_column(content, content_offsets[row_offsets]),
-            "lengths": list_column(lengths[firsts].astype(np.int32), row_offsets),
-            "doc_ids": list_column(owners[firsts], row_offsets),
-            "n_places": list_column(np.diff(place_offsets).astype(np.int32), row_offsets),
-            "places": list_column(places[sent].astype(np.int32), place_offsets[row_offsets]),
-            "starts": list_column(settled[0].astype(np.int32), settled_offsets),
-            "stops": list_column(settled[1].astype(np.int32), settled_offsets),
-        }
-        return pa.table(columns)
-
-    batches = [slice(first, first + _BATCH_SNIPPETS) for first in range(0, len(starts) + 1, _BATCH_SNIPPETS)]
-    return pa.concat_tables(map(rows_of, batches))
+
+def _addressed(
+    group: pa.Table, data: np.ndarray, offsets: np.ndarray, places: np.ndarray, lengths: np.ndarray, shards: np.ndarray
+) -> pa.Table:
+    """A row with the spans of snippets that the group has in an earlier document, and one per shard for the rest."""
+    doc_ids = group["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+    doc_ids = doc_ids[np.searchsorted(offsets, places, "right") - 1]
+    coded = _excerpts(data, places, lengths).dictionary_encode()
+    kinds = coded.indices.to_numpy()
+    is_later = doc_ids > _earliest_by_kind(kinds, doc_ids)[kinds]
+    settled_starts, settled_stops = _merged(places[is_later], (places + lengths)[is_later], offsets)
+
+    keys = shards << 32 | kinds
+    sent = np.flatnonzero(~is_later)[np.argsort(keys[~is_later])]
+    place_offsets = run_offsets(keys[sent])
+    firsts = sent[place_offsets[:-1]]
+    row_offsets = np.append(0, run_offsets(shards[firsts]))
+    settled_offsets = np.append(0, np.full(len(row_offsets) - 1, len(settled_starts)))
+    content, content_offsets = flat_bytes(coded.dictionary.take(kinds[firsts]))
+    number = group[GROUP][0].as_py()
+    columns = {
+        GROUP: np.full(len(row_offsets) - 1, number, np.int32),
+        "shard": np.append(number, shards[firsts[row_offsets[1:-1]]]).astype(np.int32),
+        "bytes": binary_column(content, content_offsets[row_offsets]),
+        "lengths": list_column(lengths[firsts].astype(np.int32), row_offsets),
+        "doc_ids": list_column(doc_ids[firsts], row_offsets),
+        "n_places": list_column(np.diff(place_offsets).astype(np.int32), row_offsets),
+        "places": list_column(places[sent].astype(np.int32), place_offsets[row_offsets]),
+        "starts": list_column(settled_starts.astype(np.int32), settled_offsets),
+        "stops": list_column(settled_stops.astype(np.int32), settled_offsets),
+    }
+    return pa.table(columns)
 
 
 def _repeated_stretches(snippets: pa.Array, doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +217,7 @@ def _search_shard(rows: pa.Table, length: int) -> pa.Table:
     found = [rows[GROUP], list_column(starts[is_found], offsets), list_column(stops[is_found], offsets)]
     settled = rows.select([GROUP, "starts", "stops"])
     spans = pa.concat_tables([pa.table(found, schema=settled.schema), settled])
-    return spans.filter(np.diff(flat_lists(spans["starts"])[1]) > 0)
+    return spans.filter(np.diff(list_offsets(spans["starts"])) > 0)
 
 
 def _merged(starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -43,17 +43,18 @@ def test_suffixes_are_sorted_to_the_depth_asked(parts, depth):
 
 
 @pytest.mark.parametrize(
-    ("length", "group_bytes", "common_count"), [(50, 2**21, 5000), (50, 2000, 5000), (50, 2000, 9), (8, 3000, 30), (77, 900, 2)]
+    ("length", "group_bytes", "common_count"),
+    [(50, 2**21, 5000), (50, 2000, 5000), (50, 2000, 9), (8, 3000, 30), (77, 900, 2)],
 )
 def test_the_result_is_exact_however_the_work_is_shared(spark, length, group_bytes, common_count):
     texts = patchwork(group_bytes + common_count)
-    found = remove_repeats(corpus(spark, texts), length, group_bytes=group_bytes, common_count=common_count)
+    found = remove_repeats(corpus(spark, texts), length, max_group_bytes=group_bytes, common_count=common_count)
     assert outcome_of(found) == without_repeats(texts, length)
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS | {11: "a" * 300_000, 12: ODD_TEXTS[10][9:]}, {1: None}, {}], ids=len)
 def test_odd_texts(spark, texts):
-    assert outcome_of(remove_repeats(corpus(spark, texts), group_bytes=50_000)) == without_repeats(texts)
+    assert outcome_of(remove_repeats(corpus(spark, texts), max_group_bytes=50_000)) == without_repeats(texts)
 
 
 def test_fifty_bytes_count_but_not_forty_nine_nor_a_match_across_documents(spark):
@@ -88,7 +89,7 @@ def test_the_texts_are_shuffled_once(spark, sample, capsys):
 def test_the_digests_are_those_of_the_sample(spark, sample):
     texts = texts_in(sample)
     expected = {
-        (key, len(texts[key].encode()), sum(length for _, length in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (key, len(texts[key].encode()), sum(size for _, size in spans), len(spans), hashlib.sha256(kept).hexdigest())
         for key, (spans, kept) in without_repeats(texts).items()
     }
     assert set(queries.repeat_removal_digests(spark, sample).collect()) == expected
