@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,7 +36,7 @@ from brakesight.llm.arrays import (
 from brakesight.llm.groups import GROUP, MAX_GROUP_BYTES, CountOf, Groups, cells_of
 from brakesight.llm.suffix_sort import Q, equal_prefix_runs, q_grams, sort_suffixes
 
-# Places count bytes within a group's texts, end to end. A row with no snippet
+# The snippets' bytes are compressed. Places count bytes within a group's texts, end to end. A row with no snippet
 # carries the spans that were settled in the group.
 _SNIPPET_SCHEMA = (
     f"{GROUP} int, shard int, bytes binary, lengths array<int>, doc_ids array<bigint>, n_places array<int>, "
@@ -169,11 +170,11 @@ def _addressed(
     row_offsets = np.append(0, run_offsets(shards[firsts]))
     settled_offsets = np.append(0, np.full(len(row_offsets) - 1, len(settled_starts)))
     content, content_offsets = flat_bytes(coded.dictionary.take(kinds[firsts]))
-    number = group[GROUP][0].as_py()
+    compress, number = zstandard.ZstdCompressor(level=1).compress, group[GROUP][0].as_py()
     columns = {
         GROUP: np.full(len(row_offsets) - 1, number, np.int32),
         "shard": np.append(number, shards[firsts[row_offsets[1:-1]]]).astype(np.int32),
-        "bytes": binary_column(content, content_offsets[row_offsets]),
+        "bytes": list(map(compress, np.split(content, content_offsets[row_offsets[1:-1]]))),
         "lengths": list_column(lengths[firsts].astype(np.int32), row_offsets),
         "doc_ids": list_column(doc_ids[firsts], row_offsets),
         "n_places": list_column(np.diff(place_offsets).astype(np.int32), row_offsets),
@@ -204,7 +205,8 @@ def _search_shard(rows: pa.Table, length: int) -> pa.Table:
     """The spans to remove, addressed to their groups."""
     lengths, row_offsets = flat_lists(rows["lengths"])
     doc_ids, n_places, places = (flat_lists(rows[name])[0] for name in ("doc_ids", "n_places", "places"))
-    coded = binary_column(flat_bytes(rows["bytes"])[0], offsets_of(lengths)).dictionary_encode()
+    content = b"".join(map(zstandard.ZstdDecompressor().decompress, rows["bytes"].to_pylist()))
+    coded = binary_column(np.frombuffer(content, np.uint8), offsets_of(lengths)).dictionary_encode()
     kinds = coded.indices.to_numpy()
     earliest = _earliest_by_kind(kinds, doc_ids)
     starts, stops = _repeated_stretches(coded.dictionary, earliest, length)
