@@ -5,9 +5,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brakesight.llm.documents import stored_and_counted
 from brakesight.operators.joins import broadcast_if_small
 from brakesight.sources.tables import small_frame
-from brakesight.sources.workspace import materialise
 
 
 class Components(NamedTuple):
@@ -32,21 +32,20 @@ class Components(NamedTuple):
         components, edges = self, links.selectExpr("high AS node", "low AS root")
         while True:
             labelled = components.label(components.label(edges, "node", "node"), "root", "root")
-            between = labelled.where("node != root")
-            edges = materialise(between.selectExpr("greatest(node, root) AS node", "least(node, root) AS root"))
-            if not edges.count():
+            between = labelled.where("node != root").selectExpr("greatest(node, root)", "least(node, root)")
+            edges, n_edges = stored_and_counted(between.toDF("node", "root"))
+            if not n_edges:
                 return components
             hooked = self._flattened(edges.groupBy("node").agg(F.min("root").alias("root")))
             roots = hooked.label(components.roots, "root", "root").union(hooked.roots)
-            components = type(self)(materialise(roots.hint("rebalance")), components.n_nodes + hooked.n_nodes)
+            components = type(self)(*stored_and_counted(roots))
 
     @classmethod
     def _flattened(cls, parents: DataFrame) -> Self:
         """A forest with each node pointing at its tree's root. Every pass halves the depth."""
-        stored = materialise(parents)
-        forest = cls(stored, stored.count())
+        forest = cls(*stored_and_counted(parents))
         while True:
-            jumped = materialise(forest.label(forest.roots, "root", "above"))
+            jumped, _ = stored_and_counted(forest.label(forest.roots, "root", "above"))
             if not jumped.where("above != root").count():
                 return forest
             forest = cls(jumped.selectExpr("node", "above AS root"), forest.n_nodes)

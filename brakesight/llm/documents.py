@@ -14,6 +14,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_NARROW_ROWS_PER_TASK = 100_000
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A string column with the empty string in place of null."""
@@ -30,6 +32,13 @@ def uniform_draw(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
 
 
+def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Narrow rows checkpointed, in no more partitions than they need, and their number."""
+    stored = materialise(rows)
+    n_rows = stored.count()
+    return stored.coalesce(n_rows // _NARROW_ROWS_PER_TASK + 1), n_rows
+
+
 def among(rows: DataFrame, listed: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The rows whose keys are listed. Null is a key too. The list is counted first, so it is read twice."""
     return _filtered(rows, listed, keys, "left_semi")
@@ -52,7 +61,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     Only the rows of repeated ids are sorted for this.
     """
     named = docs.where("doc_id IS NOT NULL")
-    repeated = materialise(named.groupBy("doc_id").count().where("count > 1"))
-    if not repeated.count():
+    repeated, n_repeated = stored_and_counted(named.groupBy("doc_id").count().where("count > 1"))
+    if not n_repeated:
         return named
     return without(named, repeated).unionByName(first_rows(among(named, repeated), ["doc_id"], docs.columns))

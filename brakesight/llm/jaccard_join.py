@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from brakesight.llm.arrays import ArrowColumn, list_column, offsets_of, owners_of, ranges, scrambled, word_table
 from brakesight.llm.components import Components
-from brakesight.llm.documents import one_row_per_id, text_or_empty, uniform_draw, without
+from brakesight.llm.documents import one_row_per_id, stored_and_counted, text_or_empty, uniform_draw, without
 from brakesight.llm.groups import MAX_GROUP_BYTES, CountOf, Groups
 from brakesight.operators.joins import broadcast_if_small
 from brakesight.sources.workspace import materialise
@@ -158,13 +158,15 @@ def _linked_components(sets: DataFrame, min_percent: int) -> Components:
     components = Components.apart(sets.sparkSession).joined_by(_links(chosen, sets, min_percent))
 
     n_pivots = _PIVOT_GROWTH
-    while (entries := _unfinished(components.label(entries, "doc_id", "component"), n_pivots)).count():
+    while True:
+        entries, n_entries = stored_and_counted(_unfinished(components.label(entries, "doc_id", "component"), n_pivots))
+        if not n_entries:
+            return components
         pivot = F.struct("doc_id", "size", "reach", "component").alias("pivot")
         compared = _beside(entries, entries.where("is_pivot").select("shingle", pivot), "shingle")
         candidates = compared.where(f"component != pivot.component AND {may_link}")
         components = components.joined_by(_links(candidates, sets, min_percent))
         entries, n_pivots = entries.where("NOT is_pivot").drop("is_pivot"), n_pivots * _PIVOT_GROWTH
-    return components
 
 
 def _are_linked(overlap: str, sizes: str, min_percent: int) -> str:
@@ -189,14 +191,13 @@ def _unfinished(entries: DataFrame, n_pivots: int) -> DataFrame:
     )
     is_pivot = (F.col("component") != F.col("largest")) & (uniform_draw("doc_id") * F.col("n_outside") < n_pivots)
     unfinished = _beside(entries, lists.where("n_outside > 0"), "shingle")
-    return materialise(unfinished.select(*entries.columns, is_pivot.alias("is_pivot")))
+    return unfinished.select(*entries.columns, is_pivot.alias("is_pivot"))
 
 
 def _links(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those pairs of a document and a pivot whose partial overlaps add up to a link."""
     ends = ["least(doc_id, pivot.doc_id) AS low", "greatest(doc_id, pivot.doc_id) AS high"]
-    pairs = materialise(candidates.selectExpr(*ends, "size + pivot.size AS sizes").distinct())
-    n_pairs = pairs.count()
+    pairs, n_pairs = stored_and_counted(candidates.selectExpr(*ends, "size + pivot.size AS sizes").distinct())
 
     def segments_at(end: str) -> DataFrame:
         loads = pairs.groupBy(end).agg(F.ceil(F.count("*") / _PAIRS_PER_COPY).alias("n_copies"))

@@ -31,7 +31,7 @@ ODD_TEXTS = {
     0: " \t\r\n\x0b\x0c ",
     1: "one",
     2: "ONE",
-    3: "no break wide  space 　 \x1c\x85 é É ß 漢字かな 🙂🙂 \x00 nul",
+    3: "no\u00a0break\u2003wide  space \u3000 \x1c\x85 é É ß 漢字かな 🙂🙂 \x00 nul",
     4: "it's 'll I'M don't  \n\n  x\n12,345.6 <|endoftext|> a&b|c #$%*<>   ",
     5: prose(1, 80),
     6: prose(1, 80),
