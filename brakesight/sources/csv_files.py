@@ -70,7 +70,7 @@ def parse_records(csv_files: DataFrame) -> DataFrame:
 
 
 def _records(content: str) -> Iterator[tuple[int, list[str], list[str], str | None]]:
-    rows = filter(None, csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")))
+    rows = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))
     if names := next(rows, None):
         file_problem = BAD_HEADER if "" in names or len(set(names)) < len(names) else None
         yield 0, names, [], file_problem

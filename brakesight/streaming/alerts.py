@@ -5,11 +5,13 @@ and day: a busy truck stays split, and a batch touches only the days that it has
 score is an alert depends on the day before, so the days are stitched together when the alerts are read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from brakesight.functions.costs import reaches
+from brakesight.functions.costs import REPAIR_THRESHOLD, reaches
 from brakesight.functions.sql_text import exprs, over
+from brakesight.streaming.runner import current_rows
 
+DAY_TABLE = "alert_days"
 TRUCK_DAY = ["model_name", "truck_id", "day"]
 
 
@@ -32,3 +34,8 @@ def stitched_alerts(days: DataFrame, threshold: float) -> DataFrame:
         "score_id", "model_name", "truck_id", "score", "coalesce(previous_score, score_before) AS previous_score"
     )
     return rises.where(f"{reaches(threshold, 'previous_score')} IS NOT TRUE")
+
+
+def current_alerts(spark: SparkSession, output_dir: str, threshold: float = REPAIR_THRESHOLD) -> DataFrame:
+    """The alerts as of the last batch of a stream that may still be running."""
+    return stitched_alerts(current_rows(spark.read.parquet(f"{output_dir}/{DAY_TABLE}"), TRUCK_DAY), threshold)

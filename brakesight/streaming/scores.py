@@ -9,7 +9,7 @@ from brakesight.sources.scores import SCORE_SCHEMA, on_truck_timeline, with_know
 from brakesight.sources.store import Table, save_table
 from brakesight.sources.tables import read_table
 from brakesight.sources.workspace import output_folder
-from brakesight.streaming.alerts import TRUCK_DAY, rises_by_day, stitched_alerts
+from brakesight.streaming.alerts import DAY_TABLE, TRUCK_DAY, rises_by_day, stitched_alerts
 from brakesight.streaming.runner import CATCH_UP, Pace, keep_current, read_stream, run
 
 _THRESHOLD_SCHEMA = "model_name string, district string, n bigint, idx int, threshold double, cost bigint"
@@ -74,11 +74,12 @@ def stream_repair_alerts(
     """Keep ``alerts``: one for each time a model's score for a truck rises to the threshold, not for every high score.
 
     A late score takes its place in the truck's past, and may add or withdraw an alert there. Each batch adds the
-    days that it changes to ``alert_days``, from which ``alerts`` is stitched once the stream has caught up.
+    days that it changes to ``alert_days``, from which ``alerts`` is stitched once the stream has caught up. While it
+    runs, :func:`~brakesight.streaming.alerts.current_alerts` reads them.
     """
     folder = output_folder(spark, output_dir, "stream-alerts")
     entries = on_truck_timeline(read_stream(spark, data_dir, "score_log", SCORE_SCHEMA, pace))
-    days = keep_current(rises_by_day(entries, threshold), TRUCK_DAY, folder, "alert_days", pace)
+    days = keep_current(rises_by_day(entries, threshold), TRUCK_DAY, folder, DAY_TABLE, pace)
     return save_table(stitched_alerts(days, threshold), f"{folder}/alerts")
 
 

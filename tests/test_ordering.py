@@ -35,4 +35,6 @@ def test_previous_values(rows):
 
 def test_positions(rows):
     order = ["score DESC", "turn"]
-    assert_same_rows(ordering.numbered(rows, ["team"], order), ordering.with_position(rows, order, ["team"]))
+    plain = ordering.with_position(rows, order, ["team"])
+    expected = plain.withColumn("position", plain.position.cast("bigint"))
+    assert_same_rows(ordering.numbered(rows, ["team"], order), expected)

@@ -17,6 +17,7 @@ from brakesight.models.boosting import RepairModel
 from brakesight.plans import ingest
 from brakesight.sources.tables import read_table
 from brakesight.streaming import readouts, readouts_sql, scores, scores_sql
+from brakesight.streaming.alerts import current_alerts
 from brakesight.streaming.runner import Pace, save_batch
 from tests.awkward_fleet import awkward_tables
 from tests.support import SENSORS, assert_same_rows, deliver, run_sql, stop_before_commit
@@ -184,6 +185,7 @@ def test_alerts_are_right_when_each_batch_touches_only_some_months(spark, tmp_pa
         data_dir = deliver(tmp_path / "inbox", score_log=arriving)
         alerts = scores.stream_repair_alerts(spark, data_dir, str(tmp_path))
     assert_same_rows(alerts, run_sql(scores_sql.REPAIR_ALERTS, data_dir))
+    assert_same_rows(current_alerts(spark, str(tmp_path)), alerts)
 
 
 @pytest.mark.parametrize("order", list(permutations(["readouts_present", "workshop_findings"])))
