@@ -77,7 +77,7 @@ def plan_mix(
     share: float = 1.0,
     max_copies: int = 3,
     seed: int = 0,
-    node_rows: int = 20_000,
+    node_rows: int = 1000,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``copies`` and words ``taken``.
 
