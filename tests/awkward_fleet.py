@@ -15,7 +15,9 @@ from tests.support import SENSORS
 
 _CLASSES = ["neg"] * 12 + ["pos"] * 4 + [None, "", "na", "NA", "POS", "pos ", "N/A"]
 _NUMBERS = ["7", ".5", "8.", "1.5e+3", "+5", "-0", " 2 ", "\t3\n", "\x0b4\x0c", "inf", "-Infinity", "+INF", "0", "1"]
-_JUNK = ["nan", "12,500", "1_000", "0x10", "2d", "2.0f", "900 kg", "True", "٣", "\u00a02", ".", "1e", "+", "ınf", "1\n2"]
+_JUNK = [
+    "nan", "12,500", "1_000", "0x10", "2d", "2.0f", "900 kg", "True", "٣", "\u00a02", ".", "1e", "+", "ınf", "1\n2"
+]
 _MISSING = [None, "", "na", "NA"]
 _WORDS = ["Na", " na", "N/A", "Missing", "é", "é", "～", "😀", "it's", "back\\slash", "${spark.app.name}"]
 
