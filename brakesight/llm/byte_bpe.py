@@ -16,13 +16,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brakesight.llm.arrays import flat_bytes, flat_lists, list_column, list_offsets, owners_of, run_offsets, text_blocks
-from brakesight.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from brakesight.llm.pieces import PieceEncoder, word_splitter
 from brakesight.sources import files
 
 # A row is a token that covers the bytes from start to stop. It carries its right neighbour's id and the rank of the
@@ -111,7 +110,6 @@ class Codec:
         self._byte_ids = ids[is_byte][np.argsort(data[offsets[:-1][is_byte]])]
         self._overlap = 2 * int(self._lengths.max())
         self._window = 4 * self._overlap
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._pieces = PieceEncoder(self._encode_pieces)
 
     def close(self) -> None:
@@ -138,7 +136,7 @@ class Codec:
         return pc.if_else(places.is_valid(), decoded, b"")
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        matches = pa.array(list(map(self._split, pieces.to_pylist())), pa.list_(pa.string()))
+        matches = pa.array(list(map(word_splitter(), pieces.to_pylist())), pa.list_(pa.string()))
         words = matches.flatten().cast(pa.binary()).dictionary_encode()
         ids, offsets = flat_lists(self._encode_words(words.dictionary).take(words.indices))
         return list_column(ids, offsets[matches.offsets.to_numpy()])
@@ -211,7 +209,7 @@ def encode_texts(
 
     A null or empty text has no ids, and special tokens are plain text. Rows are encoded one by one, so null and
     repeated keys pass through, and an empty table stays empty. Other columns are ignored. Which characters are
-    letters and digits follows the Unicode version of the ``regex`` package.
+    letters and digits follows the Unicode version of Arrow.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,19 +5,22 @@ show in two neighbouring bytes, whatever surrounds them. Texts are cut there wit
 seen before go to the tokenizer, which finds any further boundaries. The ids are those of encoding each text whole.
 """
 
+import re
 import string
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from brakesight.llm.arrays import ArrowColumn, binary_column, flat_bytes, flat_lists, list_column
+from brakesight.llm.arrays import ArrowColumn, binary_column, flat_bytes, flat_lists, list_column, run_offsets
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The first bytes, in UTF-8, of the white space beyond ASCII.
+# The characters that Unicode calls white space, and the first bytes, in UTF-8, of those beyond ASCII.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 _AT_FIRST, _AT_SECOND = 1, 2
@@ -36,6 +39,26 @@ def _sure_boundaries() -> np.ndarray:
 _BOUNDARIES = _sure_boundaries()
 
 
+@cache
+def word_splitter() -> Callable[[str], list[str]]:
+    """A function from a text to its matches of ``SPLIT_PATTERN``.
+
+    Letters and digits are listed from Arrow's Unicode tables. An engine with tables of another version than the
+    tokenizer's would split the characters added in between differently.
+    """
+    points = np.r_[1:0xD800, 0xE000:0x110000].astype("<u4")
+    characters = pa.array(points.view("<U1"))
+
+    def listed(is_member: pa.Array) -> str:
+        members = points[is_member.to_numpy(False)]
+        runs = np.split(members, run_offsets(members - np.arange(len(members)))[1:-1])
+        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+    letters, digits = listed(pc.utf8_is_alpha(characters)), listed(pc.utf8_is_numeric(characters))
+    words = f" ?[{letters}]+| ?[{digits}]+| ?[^{_SPACES}{letters}{digits}]+"
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|{words}|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+").findall
+
+
 def strung_together(pieces: pa.Array, most: int) -> pa.Array:
     """The pieces end to end as fewer strings of up to ``most`` pieces, which split into the same matches."""
     data, offsets = flat_bytes(pieces)

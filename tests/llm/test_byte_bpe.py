@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from brakesight.llm import queries
 from brakesight.llm.byte_bpe import Codec, Vocabulary, decode_ids, encode_texts
-from brakesight.llm.pieces import SPLIT_PATTERN
+from brakesight.llm.pieces import SPLIT_PATTERN, word_splitter
 from tests.llm.corpora import ODD_TEXTS, corpus, texts_in
 from tests.llm.test_token_shards import TRICKY_CHARACTERS
 
@@ -40,13 +40,22 @@ def ids_of(vocabulary):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.none() | st.text(TRICKY_CHARACTERS) | st.text(st.characters(max_codepoint=0x4FF))))
+@given(st.lists(st.none() | st.text(TRICKY_CHARACTERS) | st.text(st.characters(max_codepoint=0x4FF)) | st.text()))
 def test_any_texts_get_the_ids_of_tiktoken_and_come_back(codec, ids_of, texts):
     ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(ids_of, texts))
     assert codec.decode(ids).to_pylist() == [(text or "").encode() for text in texts]
 
 
+@pytest.mark.parametrize("kind, example", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_is_classed_as_by_tiktoken(kind, example):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    split = word_splitter()
+    joining = "".join(character for character in characters if len(split(example + character)) == 1)
+    assert joining == matcher.decode(matcher.encode_ordinary(characters))
+
+
 @pytest.mark.parametrize(
     "word",
     [" " + "a" * 50_001, "x" + "ab" * 9000, "-" * 7777, " " * 3000, "漢字" * 2000, "é" * 999 + "e" * 999],
