@@ -28,6 +28,7 @@ from brakesight.operators.joins import broadcast_if_small
 from brakesight.sources.workspace import materialise
 
 _SET_SCHEMA = "doc_id bigint, size bigint, n_shared bigint, prefix array<bigint>, segments array<array<bigint>>"
+_GROUP_COLUMNS = ("doc_id", "n_shingles", "if(n_shingles > 0, component, doc_id) AS component_id")
 
 # A list's pivots in the first round, and the factor by which they grow from round to round.
 _PIVOT_GROWTH = 8
@@ -54,8 +55,7 @@ def near_duplicate_groups(
     members, sets = _distinct_sets(docs, min_percent, shingle_words, n_fragments, max_group_bytes)
     firsts = sets.selectExpr("doc_id AS first_copy", "size AS n_shingles")
     components = _linked_components(sets, min_percent).label(firsts, "first_copy", "component")
-    labelled = _beside(members, components, "first_copy")
-    return labelled.selectExpr("doc_id", "n_shingles", "if(n_shingles > 0, component, doc_id) AS component_id")
+    return _beside(members, components, "first_copy").selectExpr(*_GROUP_COLUMNS)
 
 
 def similar_pairs(
@@ -72,10 +72,31 @@ def similar_pairs(
     number of links.
     """
     members, sets = _distinct_sets(docs, min_percent, shingle_words, n_fragments, max_group_bytes)
-    entries = _list_entries(sets)
-    pivots = entries.select("shingle", F.struct("doc_id", "size", "reach").alias("pivot"))
-    candidates = _beside(entries, pivots, "shingle").where(f"pivot.doc_id < doc_id AND {_may_link(min_percent)}")
-    return _links(candidates, sets, min_percent), members
+    return _all_links(sets, min_percent), members
+
+
+def link_counts(
+    docs: DataFrame,
+    min_percent: int = 80,
+    shingle_words: int = 5,
+    n_fragments: int = 8,
+    max_group_bytes: int = MAX_GROUP_BYTES,
+) -> DataFrame:
+    """The rows of :func:`near_duplicate_groups` with ``n_links``, the number of other documents that each is linked to.
+
+    Copies of a text are counted without being paired. Links between different texts are all found, as in
+    :func:`similar_pairs`.
+    """
+    members, sets = _distinct_sets(docs, min_percent, shingle_words, n_fragments, max_group_bytes)
+    links = materialise(_all_links(sets, min_percent))
+    ends = links.selectExpr("stack(2, low, high, high, low) AS (first_copy, partner)")
+    partners = ends.union(sets.selectExpr("doc_id AS first_copy", "doc_id AS partner"))
+    copies = members.groupBy(F.col("first_copy").alias("partner")).count()
+    reached = _beside(partners, copies, "partner").groupBy("first_copy").agg(F.sum("count").alias("n_reached"))
+    firsts = sets.selectExpr("doc_id AS first_copy", "size AS n_shingles").join(reached, "first_copy")
+    components = Components.apart(docs.sparkSession).joined_by(links).label(firsts, "first_copy", "component")
+    labelled = _beside(members, components, "first_copy")
+    return labelled.selectExpr(*_GROUP_COLUMNS, "if(n_shingles > 0, n_reached - 1, 0) AS n_links")
 
 
 def shingle_sets(texts: ArrowColumn, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +169,13 @@ def _list_entries(sets: DataFrame) -> DataFrame:
     return entries.selectExpr("shingle", "doc_id", "size", "n_shared - place AS reach")
 
 
+def _all_links(sets: DataFrame, min_percent: int) -> DataFrame:
+    entries = _list_entries(sets)
+    pivots = entries.select("shingle", F.struct("doc_id", "size", "reach").alias("pivot"))
+    candidates = _beside(entries, pivots, "shingle").where(f"pivot.doc_id < doc_id AND {_may_link(min_percent)}")
+    return _links(candidates, sets, min_percent)
+
+
 def _linked_components(sets: DataFrame, min_percent: int) -> Components:
     entries, may_link = _list_entries(sets), _may_link(min_percent)
 
