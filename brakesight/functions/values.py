@@ -51,9 +51,14 @@ def to_number(text: str) -> str:
     return f"if({is_number(text)}, try_cast({text} AS double), NULL)"
 
 
+def is_finite(value: str) -> str:
+    """Whether the value is neither infinite nor NaN, which Spark orders above every number."""
+    return f"abs({value}) <= {literal(sys.float_info.max)}"
+
+
 def reading(value: str, otherwise: str = "NULL") -> str:
     """A finite value, else ``otherwise``: NaN and the infinities are gaps, not readings."""
-    return f"if({_is_finite(value)}, {value}, {otherwise})"
+    return f"if({is_finite(value)}, {value}, {otherwise})"
 
 
 def signed_log(value: str) -> str:
@@ -73,9 +78,4 @@ def round_to_bits(value: str, bits: int) -> str:
     of the data's range and costs three arithmetic operations.
     """
     scaled = f"({value} * {literal(float(2 ** (53 - bits) + 1))})"
-    return f"if({_is_finite(scaled)}, {scaled} - ({scaled} - {value}), {scaled})"
-
-
-def _is_finite(value: str) -> str:
-    # Spark orders NaN above every number.
-    return f"abs({value}) <= {literal(sys.float_info.max)}"
+    return f"if({is_finite(scaled)}, {scaled} - ({scaled} - {value}), {scaled})"

@@ -32,21 +32,14 @@ type Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 def fold_blocks(
     rows: DataFrame, columns: Sequence[str], measure: Measure, shape: tuple[int, int], merge: Merge = np.add
 ) -> np.ndarray:
-    """Merge ``measure`` of every block of the table, a rows-by-columns matrix with NaN in the gaps."""
-    return fold_arrays(as_arrays(rows, columns), measure, shape, merge)
-
-
-def fold_arrays(
-    arrays: DataFrame, measure: Measure, shape: tuple[int, int], merge: Merge = np.add, block_rows: int = _BLOCK_ROWS
-) -> np.ndarray:
-    """Like :func:`fold_blocks`, for a table whose columns are already the array ``cells``.
+    """Merge ``measure`` of every block of the table, a rows-by-columns matrix with NaN in the gaps.
 
     ``merge`` must treat each row of a matrix by itself. A table without rows gives zeros.
     """
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for block in in_blocks(batches, block_rows):
+        for block in in_blocks(batches, _BLOCK_ROWS):
             figures = measure(reading_block(block["cells"]))
             total = figures if total is None else merge(total, figures)
         if total is not None:
@@ -54,7 +47,7 @@ def fold_arrays(
             branch = np.full(len(starts), TaskContext.get().partitionId() // _FAN_IN)
             yield pa.record_batch([branch, starts, packed(total.astype(float, copy=False), starts)], _PARTIAL_COLUMNS)
 
-    branches = _merged(arrays.mapInArrow(fold, _PARTIAL_SCHEMA), shape[1], merge)
+    branches = _merged(as_arrays(rows, columns).mapInArrow(fold, _PARTIAL_SCHEMA), shape[1], merge)
     combined = np.zeros(shape)
     for _, first_row, numbers in _merged(branches.withColumn("branch", F.lit(0)), shape[1], merge).collect():
         chunk = np.frombuffer(numbers).reshape(-1, shape[1])
