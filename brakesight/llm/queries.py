@@ -13,7 +13,7 @@ from brakesight.llm.mixing import cycling_weights, plan_mix
 from brakesight.llm.quality import judge_quality
 from brakesight.llm.repeats import remove_repeats
 from brakesight.llm.token_shards import read_token_shards, with_stream_starts, write_token_shards
-from brakesight.llm.toxicity import score_toxicity, train_toxicity_model
+from brakesight.llm.toxicity import score_toxicity, toxic_share, train_toxicity_model
 from brakesight.sources.tables import read_table
 from brakesight.sources.workspace import output_folder
 
@@ -63,11 +63,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity with a model that has not seen the held-out fifth of them.
 
-    Clean labels serve only to estimate the share of toxic documents.
+    Clean labels serve only to estimate the toxic share of the distinct texts.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    prior = toxic_share(docs, labels)
     model = train_toxicity_model(among(docs, labels.where("toxic = 1")), docs.where(~held_out), prior)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brakesight.llm.arrays import flat_lists, list_column, owners_of, text_blocks
-from brakesight.llm.documents import uniform_draw
+from brakesight.llm.documents import text_or_empty, uniform_draw
 from brakesight.llm.subwords import BLOCK_BYTES, Subwords
 from brakesight.sources.workspace import materialise
 
 _SIZES = (4, 6, 8)
 _BITS = 22
-_MAX_MARKERS = 4096
 _MIN_SURPRISE = 2.5
 # A text counts as so many words longer, so that one marker in a few words is not overwhelming.
 _EXTRA_WORDS = 15
@@ -43,6 +42,14 @@ class ToxicityModel:
     bias: float
 
 
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of the distinct labelled texts of which a copy has ``toxic`` 1, or 0 if no text is labelled."""
+    texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("digest"))
+    verdicts = labels.groupBy("doc_id").agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    by_text = texts.join(verdicts, "doc_id").groupBy("digest").agg(F.max("toxic").alias("toxic"))
+    return by_text.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def train_toxicity_model(
     toxic: DataFrame,
     unlabelled: DataFrame,
@@ -53,8 +60,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of at most ``max_toxic`` confirmed and ``max_unlabelled`` arbitrary documents.
 
-    ``prior`` is the share of toxic documents among the unlabelled, and ``doc_id`` only seeds the draw. If either
-    table is empty, or nothing tells them apart, the model gives every text the prior.
+    Copies of a text count once on either side, so ``prior`` is the toxic share of the distinct unlabelled texts. If
+    either table is empty, or nothing tells them apart, the model gives every text the prior.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     sample = materialise(
@@ -100,12 +107,13 @@ def _per_hundred_words(subwords: Subwords) -> np.ndarray:
 
 
 def _drawn(docs: DataFrame, most: int, seed: int) -> DataFrame:
-    drawn = docs.select(F.col("text").cast("string"), uniform_draw("doc_id", "text", F.lit(seed)).alias("draw"))
-    return drawn.where(F.col("draw") * docs.count() < most)
+    """About ``most`` of the distinct texts, each with the same chance however often it is copied."""
+    drawn = docs.select(text_or_empty().alias("text")).withColumn("draw", uniform_draw("text", F.lit(seed)))
+    return drawn.where(F.col("draw") * drawn.select("draw").distinct().count() < most).distinct()
 
 
 def _markers(sample: DataFrame) -> np.ndarray:
-    """The buckets that toxic examples have at least twice as often as unlabelled ones, the surest first."""
+    """All buckets that toxic examples have at least twice as often as unlabelled ones, and hardly by chance."""
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
@@ -122,15 +130,15 @@ def _markers(sample: DataFrame) -> np.ndarray:
     surprising = totals.where("found >= 2 * expected").selectExpr(
         "bucket", "found * ln(found / expected) - found + expected AS surprise"
     )
-    surest = surprising.where(f"surprise >= {_MIN_SURPRISE}").orderBy(F.desc("surprise"), "bucket").limit(_MAX_MARKERS)
-    return surest.toArrow()["bucket"].to_numpy() if n_toxic and n_other else np.zeros(0, np.int32)
+    sure = surprising.where(f"surprise >= {_MIN_SURPRISE}").select("bucket")
+    return np.sort(sure.toArrow()["bucket"].to_numpy()) if n_toxic and n_other else np.zeros(0, np.int32)
 
 
 def _marker_densities(sample: DataFrame, markers: np.ndarray) -> DataFrame:
     """For each sampled text, the ``columns`` (places in ``markers``) that it has and their ``values``."""
 
     def densities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = np.full(1 << _BITS, -1, np.int16)
+        columns = np.full(1 << _BITS, -1, np.int32)
         columns[markers] = np.arange(len(markers))
         for block in text_blocks(batches, BLOCK_BYTES):
             subwords = Subwords(block["text"], _SIZES, _BITS)
@@ -140,7 +148,7 @@ def _marker_densities(sample: DataFrame, markers: np.ndarray) -> DataFrame:
             described = {"columns": list_column(columns[buckets], offsets), "values": list_column(values, offsets)}
             yield pa.record_batch({"draw": block["draw"], **described})
 
-    return sample.mapInArrow(densities, "draw double, columns array<smallint>, values array<float>")
+    return sample.mapInArrow(densities, "draw double, columns array<int>, values array<float>")
 
 
 class SparseRows:

@@ -81,6 +81,32 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.01
 
 
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other(spark, tmp_path):
+    docs, labels = (load_table(sample_folder("sf0.1"), name) for name in ("documents", "labels"))
+    known = docs.filter(~in_fold(docs, 5, 0)).to_pandas().merge(labels.to_pandas())
+    copied = known[(known.toxic == 1) & (known.n_chars > 10_000)].nsmallest(1, "n_chars").doc_id.item()
+    new_ids = 10**9 + np.arange(len(docs) // 2)
+
+    def with_copies(table, ids):
+        copies = table.take([table["doc_id"].to_pylist().index(copied)] * len(ids))
+        return pa.concat_tables([table, with_column(copies, "doc_id", ids)])
+
+    flooded = deliver(tmp_path, documents=with_copies(docs, new_ids), labels=with_copies(labels, new_ids[::2]))
+    held_out = queries.toxicity_scores(spark, flooded).where("held_out").toPandas().merge(labels.to_pandas())
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.9
+    assert held_out.predicted[held_out.toxic == 0].mean() < 0.01
+
+
+def test_every_marker_is_kept_however_many_there_are(spark):
+    # The insults are random letters, made up for the test.
+    insults = ["".join(random.Random(key).choices("bcdfghjklmnpqrstvwxz", k=10)) for key in range(2400)]
+    toxic = corpus(spark, {key: " ".join([prose(key, 20), *insults[key % 4 :: 4]]) for key in range(24)})
+    model = train_toxicity_model(toxic, corpus(spark, {key: prose(key, 60) for key in range(200)}), 0.05)
+    assert len(model.markers) > 2**15
+    assert np.isin(Subwords(pa.array(insults), (4, 6, 8), 22).occurrences()[1], model.markers).mean() > 0.99
+    assert all(row.score >= 0.5 for row in score_toxicity(toxic, model).collect())
+
+
 def test_held_out_toxicity_labels_have_no_say(spark, sample, tmp_path):
     labels = load_table(sample, "labels")
     flipped = with_column(labels, "toxic", labels["toxic"].to_numpy() ^ in_fold(labels, 5, 0))
