@@ -1,9 +1,10 @@
 """Principal components against a singular value decomposition, and the neighbour map against true neighbours."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from brakesight.operators.neighbour_map import MapSettings, neighbour_map
+from brakesight.operators.neighbour_map import MapSettings, _links, neighbour_map
 from brakesight.plans import preparation, projection
 from tests.support import frame_of, known_class, load_table, readings_of, rows_of, sample_folder
 
@@ -115,6 +116,15 @@ def test_the_map_keeps_true_neighbours_as_the_table_grows(spark, scale, least_ke
     assert np.mean([len(neighbours(scaled, row) & neighbours(places, row)) / 15 for row in tried]) > least_kept
 
 
+def test_points_are_linked_to_their_true_neighbours_in_whichever_bucket(spark):
+    coordinates = np.random.default_rng(3).normal(size=(507, 30))
+    points = spark.createDataFrame(pa.table({"point": np.arange(507), "coordinates": coordinates.tolist()}))
+    true = np.argsort(np.square(coordinates[:, None] - coordinates).sum(axis=2))[:, 1:16]
+    pairs = [(point, other) for point, others in enumerate(true.tolist()) for other in others]
+    links = _links(points, MapSettings(bucket_rows=100)).select("point", "other").collect()
+    assert sorted(links) == sorted(pairs + [pair[::-1] for pair in pairs])
+
+
 def test_equal_rows_share_a_place_even_on_a_tiny_map(spark):
     rows = frame_of(spark, {"id": [1, 2, 3], "a": [5.0, 5.0, 9.0], "b": [2.0, 2.0, None], "c": [3.0, 3.0, 4.0]})
     first, copy, other = (row[1:] for row in sorted(neighbour_map(rows, ["a", "b", "c"], ["id"]).collect()))
