@@ -11,19 +11,32 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brakesight.llm.documents import WORD, let
+from brakesight.llm.documents import let
 
-# The unit for scripts without spaces; k = 32 and s = 8 suit it.
+# The finest unit; k = 32 and s = 8 suit it.
 CHARACTER = "(?s)."
 
+# Anything but ASCII white space and the scripts without spaces: Thai to Myanmar, Khmer, Chinese and Japanese.
+_IN_WORD = (
+    r"[\x21-\u0DFF\x00-\x08\x0E-\x1F\u10A0-\u177F\u1800-\u2E7F\uA000-\uD7FF\uE000-\uF8FF\uFB00-\uFEFF"
+    # Java looks behind by whole characters only if the pattern holds one beyond 16 bits unescaped.
+    "\uFFF0-\U0001FFFD\U00040000-\U0010FFFD]"
+)
+# A whole word of up to 32 characters. Longer runs, and the scripts without spaces, fall into single characters, so
+# that their units do not depend on where the run starts.
+WORD_OR_CHARACTER = rf"(?=[^\x20\x09-\x0D])(?:(?<!{_IN_WORD}){_IN_WORD}{{1,32}}+(?!{_IN_WORD})|(?s:.))"
+
 
 @dataclass(frozen=True)
 class Syncmers:
-    """A way of choosing anchors. ``unit`` is a regular expression; about 2 / (k - s + 1) of the k-mers are chosen."""
+    """A way of choosing anchors. ``unit`` is a regular expression; about 2 / (k - s + 1) of the k-mers are chosen.
+
+    Two texts are sure to share an anchor if they share a passage of 2 * k - s - 1 units.
+    """
 
-    k: int = 10
+    k: int = 5
     s: int = 2
-    unit: str = WORD
+    unit: str = WORD_OR_CHARACTER
 
     def __post_init__(self):
         if not 0 < self.s < self.k:
@@ -32,7 +45,8 @@ class Syncmers:
     def anchors(self, text: Column) -> Column:
         """The 48-bit ``hash`` and the ``position``, in units from 0, of each closed syncmer of a text.
 
-        A text too short to have one, also an empty or null text, has all its units as its only anchor.
+        A text too short to have one, also an empty or null text, has one anchor for all its units and one for each
+        of them, so that two such texts can be partly alike.
         """
         units = F.regexp_extract_all(F.coalesce(text.cast("string"), F.lit("")), F.lit(self.unit), 0)
         return let(F.transform(units, lambda unit: F.xxhash64(unit)), self._anchors_of_units)
@@ -43,7 +57,8 @@ class Syncmers:
 
         def anchors_at(places: Column) -> Column:
             chosen = F.transform(places, lambda at: anchor(F.slice(units, at + 1, self.k), at))
-            return F.when(F.size(places) > 0, chosen).otherwise(F.array(anchor(units, F.lit(0))))
+            whole_and_parts = F.concat(F.array(anchor(units, F.lit(0))), F.transform(units, anchor))
+            return F.when(F.size(places) > 0, chosen).otherwise(F.array_distinct(whole_and_parts))
 
         inner = F.transform(_starts(units, self.s), lambda at: F.xxhash64(F.slice(units, at + 1, self.s)))
         return let(let(inner, self._closed_places), anchors_at)

@@ -1,5 +1,7 @@
 """Closed syncmers against their definition, and what fingerprints tell."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,26 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert found == [1, pytest.approx(1800 / 2200, abs=0.04), pytest.approx(1 / 3, abs=0.04), 0]
 
 
+def test_a_shared_passage_of_seven_words_always_gives_an_anchor(spark):
+    texts = [[f"{prose(key + side, 9)} {prose(key, 7)} end{side}" for side in (500, 1000)] for key in range(200)]
+    pairs = spark.createDataFrame(texts, "one string, other string")
+    found = pairs.select(likeness(*(Syncmers().anchors(F.col(name)) for name in pairs.columns))).collect()
+    assert all(row[0] > 0 for row in found)
+
+
+@pytest.mark.parametrize("letters", ["天地人山川日月火水木金土あいうえお", "กขคงจฉชซญดตถทนบป", "abcdefghijklmnop", "🙂🙃😀😁😂🚀🚂🚃🚌🚑"])
+def test_texts_without_spaces_are_partly_alike(spark, letters):
+    # The texts are random letters, made up for the test.
+    text = "".join(random.Random(0).choices(letters, k=1500))
+    left, right = anchors_of(text[:1001]), anchors_of(text[501:])
+    found = value_of(spark, F.struct(likeness(left, right), F.array_max(left["position"])))
+    assert found[0] == pytest.approx(1 / 3, abs=0.05) and found[1] >= 1001 - 7
+
+
+def test_texts_too_short_for_a_syncmer_are_partly_alike(spark):
+    assert 0 < value_of(spark, likeness(anchors_of("one two three"), anchors_of("one two four"))) < 1
+
+
 def test_every_odd_row_gets_a_fingerprint_that_holds_its_anchors(spark):
     docs = corpus(spark, [*ODD_TEXTS.items(), (None, "one"), (1, "one")])
     found = fingerprint_documents(docs)
