@@ -9,6 +9,9 @@ that have a shingle among their rarest form its list. To find groups, a list is
 pairs. In each round a few of its members, the pivots, are compared with those outside their component and then leave
 it. A list is finished when what remains lies in one component. A group of a million near copies thus costs about a
 million comparisons, and no link that would join two components is missed.
+
+Links lie within components. To count them, a component is cut into tiles and every two of its tiles meet. Their
+partial overlaps are matrix products, and only a count per document leaves the task, so no pair ever becomes a row.
 """
 
 from functools import partial
@@ -20,7 +23,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brakesight.llm.arrays import ArrowColumn, list_column, offsets_of, owners_of, ranges, scrambled, word_table
+from brakesight.llm.arrays import (
+    ArrowColumn,
+    flat_lists,
+    list_column,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    scrambled,
+    word_table,
+)
 from brakesight.llm.components import Components
 from brakesight.llm.documents import one_row_per_id, stored_and_counted, text_or_empty, uniform_draw, without
 from brakesight.llm.groups import MAX_GROUP_BYTES, CountOf, Groups
@@ -34,6 +47,8 @@ _GROUP_COLUMNS = ("doc_id", "n_shingles", "if(n_shingles > 0, component, doc_id)
 _PIVOT_GROWTH = 8
 # A document in more pairs than this is copied, so that several tasks hand out its segments.
 _PAIRS_PER_COPY = 64
+# The documents of a tile, on average, and the shingles of one matrix product.
+_TILE_DOCUMENTS, _SLAB_SHINGLES = 128, 4096
 
 
 def near_duplicate_groups(
@@ -84,19 +99,18 @@ def link_counts(
 ) -> DataFrame:
     """The rows of :func:`near_duplicate_groups` with ``n_links``, the number of other documents that each is linked to.
 
-    Copies of a text are counted without being paired. Links between different texts are all found, as in
-    :func:`similar_pairs`.
+    Copies of a text are counted without being paired. Every two different texts of a component are compared, so the
+    work on a component grows with the square of their number.
     """
     members, sets = _distinct_sets(docs, min_percent, shingle_words, n_fragments, max_group_bytes)
-    links = materialise(_all_links(sets, min_percent))
-    ends = links.selectExpr("stack(2, low, high, high, low) AS (first_copy, partner)")
-    partners = ends.union(sets.selectExpr("doc_id AS first_copy", "doc_id AS partner"))
-    copies = members.groupBy(F.col("first_copy").alias("partner")).count()
-    reached = _beside(partners, copies, "partner").groupBy("first_copy").agg(F.sum("count").alias("n_reached"))
-    firsts = sets.selectExpr("doc_id AS first_copy", "size AS n_shingles").join(reached, "first_copy")
-    components = Components.apart(docs.sparkSession).joined_by(links).label(firsts, "first_copy", "component")
-    labelled = _beside(members, components, "first_copy")
-    return labelled.selectExpr(*_GROUP_COLUMNS, "if(n_shingles > 0, n_reached - 1, 0) AS n_links")
+    repeated = members.groupBy("first_copy").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    firsts = sets.selectExpr("doc_id AS first_copy", "size AS n_shingles", "segments")
+    counted = firsts.join(broadcast_if_small(*stored_and_counted(repeated)), "first_copy", "left")
+    texts = _linked_components(sets, min_percent).label(counted.fillna({"n_copies": 1}), "first_copy", "component")
+    reached = broadcast_if_small(*stored_and_counted(_reached(texts, min_percent)))
+    labelled = _beside(members, texts.drop("segments").join(reached, "first_copy", "left"), "first_copy")
+    n_links = "if(n_shingles > 0, n_copies - 1 + coalesce(n_others, 0), 0) AS n_links"
+    return labelled.selectExpr(*_GROUP_COLUMNS, n_links)
 
 
 def shingle_sets(texts: ArrowColumn, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,6 +190,46 @@ def _all_links(sets: DataFrame, min_percent: int) -> DataFrame:
     return _links(candidates, sets, min_percent)
 
 
+def _reached(texts: DataFrame, min_percent: int) -> DataFrame:
+    """For each ``first_copy`` that is not alone in its component, the ``n_others`` linked documents of other texts."""
+    sizes = texts.groupBy("component").count().where("count > 1")
+    tilings, n_tilings = stored_and_counted(sizes.withColumn("n_tiles", F.ceil(F.col("count") / _TILE_DOCUMENTS)))
+    tiled = texts.join(broadcast_if_small(tilings, n_tilings), "component")
+    dealt = tiled.withColumn("tile", F.pmod(F.xxhash64("first_copy"), "n_tiles")).selectExpr(
+        "component",
+        "tile",
+        "first_copy",
+        "n_shingles",
+        "n_copies",
+        "flatten(segments) AS shingles",
+        "explode(transform(sequence(0, n_tiles - 1), met -> least(tile, met) * n_tiles + greatest(tile, met))) meeting",
+    )
+    counts = dealt.groupBy("component", "meeting").applyInArrow(
+        lambda meeting: _reached_in(meeting, min_percent), "first_copy bigint, n_others bigint"
+    )
+    return counts.groupBy("first_copy").agg(F.sum("n_others").alias("n_others"))
+
+
+def _reached_in(meeting: pa.Table, min_percent: int) -> pa.Table:
+    """The number of documents that each text is linked to in the other tile, or in its own if that meets itself."""
+    tiles, sizes, n_copies = (meeting[name].to_numpy() for name in ("tile", "n_shingles", "n_copies"))
+    left, right = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
+    hashes, offsets = flat_lists(meeting["shingles"])
+    order = np.argsort(hashes)
+    owners, runs = owners_of(offsets)[order], run_offsets(hashes[order])
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    for first in range(0, len(runs) - 1, _SLAB_SHINGLES):
+        slab = runs[first : first + _SLAB_SHINGLES + 1]
+        has = np.zeros((len(meeting), len(slab) - 1), np.float32)
+        has[owners[slab[0] : slab[-1]], owners_of(slab)] = 1
+        overlaps += (has[left] @ has[right].T).astype(np.int64)
+
+    is_link = (100 * overlaps >= min_percent * (sizes[left, None] + sizes[right] - overlaps)) & (left[:, None] != right)
+    n_others = np.zeros(len(meeting), np.int64)
+    n_others[left], n_others[right] = is_link @ n_copies[right], n_copies[left] @ is_link
+    return pa.table({"first_copy": meeting["first_copy"], "n_others": n_others})
+
+
 def _linked_components(sets: DataFrame, min_percent: int) -> Components:
     entries, may_link = _list_entries(sets), _may_link(min_percent)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brakesight.llm.byte_bpe import Vocabulary, encode_texts
 from brakesight.llm.documents import among
-from brakesight.llm.jaccard_join import near_duplicate_groups
+from brakesight.llm.jaccard_join import link_counts
 from brakesight.llm.language_id import identify_languages, train_language_model
 from brakesight.llm.mixing import cycling_weights, plan_mix
 from brakesight.llm.quality import judge_quality
@@ -50,8 +50,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles agree to 80% or more, directly or through others."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """Group the documents whose five-word shingles agree to 80% or more, directly or through others.
+
+    ``n_links`` is the number of other documents with which each agrees that much directly.
+    """
+    return link_counts(read_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
