@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from brakesight.functions.sql_text import exprs, over
 from brakesight.functions.values import reading
 from brakesight.operators.cells import as_arrays, named, text_cells
-from brakesight.operators.joins import join_groups
+from brakesight.operators.joins import join_groups, never_broadcast
 from brakesight.operators.ordering import running_totals, with_previous
 
 _READOUT = ["dataset", "readout_id"]
@@ -33,12 +33,14 @@ def history_features(readouts: DataFrame, sensors: Sequence[str], invoices: Data
     events = linked.unionByName(bookings, allowMissingColumns=True)
     timeline = running_totals(events, ["truck_id"], ["read_at", "is_invoice"], ["n", *amounts])
 
-    known = readouts.select(*_READOUT, *_MOMENT).join(timeline.where("NOT is_invoice"), _MOMENT, "left")
+    known = readouts.select(*_READOUT, *_MOMENT).join(
+        never_broadcast(timeline.where("NOT is_invoice")), _MOMENT, "left"
+    )
     values = as_arrays(readouts, sensors, [*_READOUT, "read_at"])
     earlier = values.toDF("earlier_dataset", "earlier_id", "earlier_at", "earlier_cells")
     pointer = {"earlier_dataset": "previous_last.dataset", "earlier_id": "previous_last.readout_id"}
-    with_earlier = known.select("*", *exprs(**pointer)).join(earlier, list(pointer), "left")
-    paired = with_earlier.join(values.drop("read_at"), _READOUT)
+    with_earlier = known.select("*", *exprs(**pointer)).join(never_broadcast(earlier), list(pointer), "left")
+    paired = with_earlier.join(never_broadcast(values.drop("read_at")), _READOUT)
     features = exprs(
         n_earlier="coalesce(running_n - n, 0)",
         gap_seconds="(read_at - earlier_at) DIV INTERVAL 1 SECOND",
