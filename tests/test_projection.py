@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from brakesight.operators.neighbour_map import MapSettings, _links, neighbour_map
+from brakesight.operators.neighbour_map import MapSettings, _bucket_rows, _links, nearest_neighbours, neighbour_map
 from brakesight.plans import preparation, projection
 from tests.support import frame_of, known_class, load_table, readings_of, rows_of, sample_folder
 
@@ -125,6 +125,19 @@ def test_points_are_linked_to_their_true_neighbours_in_whichever_bucket(spark):
     assert sorted(links) == sorted(pairs + [pair[::-1] for pair in pairs])
 
 
+def test_buckets_grow_with_the_table_up_to_a_limit():
+    assert [_bucket_rows(n, MapSettings()) for n in (8_000, 120_000, 10**7)] == [2_500, 10_000, 30_000]
+
+
+def test_neighbours_are_exact_where_single_precision_cannot_tell_them_apart(spark):
+    random, n = np.random.default_rng(4), 1_805
+    coordinates = random.normal(size=(n, 6))
+    coordinates[:600] = 30 + coordinates[:600] / 1000
+    points = spark.createDataFrame(pa.table({"point": np.arange(n), "coordinates": coordinates.tolist()}))
+    found = nearest_neighbours(points, MapSettings(bucket_rows=900)).toPandas().sort_values(["point", "position"])
+    np.testing.assert_array_equal(found.other.to_numpy().reshape(n, 15), nearest(coordinates))
+
+
 def test_equal_rows_share_a_place_even_on_a_tiny_map(spark):
     rows = frame_of(spark, {"id": [1, 2, 3], "a": [5.0, 5.0, 9.0], "b": [2.0, 2.0, None], "c": [3.0, 3.0, 4.0]})
     first, copy, other = (row[1:] for row in sorted(neighbour_map(rows, ["a", "b", "c"], ["id"]).collect()))
