@@ -9,7 +9,7 @@ import pkgutil
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from brakesight import plans, streaming
 from brakesight.session import build_session
@@ -74,7 +74,9 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
     except ValueError as problem:
         parser.error(str(problem))
 
-    result = jobs[given.job](build_session(given.master), given.data_dir, **options)
+    # Building a session anew would overwrite the settings of one that the caller has running.
+    spark = SparkSession.getActiveSession() or build_session(given.master)
+    result = jobs[given.job](spark, given.data_dir, **options)
     if given.save:
         result.write.parquet(given.save)
     else:
