@@ -11,6 +11,7 @@ from brakesight.functions.sql_text import literal
 from brakesight.functions.values import signed_log
 from brakesight.models.boosting import BoostingSettings, weighted_rows, with_scores
 from brakesight.models.features import GAP, Examples
+from brakesight.models.fitting import fit_together
 from brakesight.session import side_by_side
 from brakesight.sources.tables import stacked
 
@@ -24,20 +25,22 @@ def _for_linear_model(vectors: DataFrame) -> DataFrame:
     return arrays.withColumn("features", array_to_vector(F.expr(f"concat({levels}, {gaps})")))
 
 
-def _linear(training: DataFrame, vectors: DataFrame, settings: BoostingSettings) -> DataFrame:
+def _linear(examples: Examples, vectors: DataFrame, settings: BoostingSettings) -> DataFrame:
+    training = weighted_rows(examples, settings.positive_weight)
     estimator = LogisticRegression(weightCol="weight", regParam=0.1, maxIter=30, tol=1e-4)
     return with_scores(estimator.fit(_for_linear_model(training)), _for_linear_model(vectors))
 
 
-def _forest(training: DataFrame, vectors: DataFrame, settings: BoostingSettings) -> DataFrame:
+def _forest(examples: Examples, vectors: DataFrame, settings: BoostingSettings) -> DataFrame:
     estimator = RandomForestClassifier(
         weightCol="weight", numTrees=40, maxDepth=6, minInstancesPerNode=settings.min_leaf_rows, seed=settings.seed
     )
-    return with_scores(estimator.fit(training), vectors)
+    return with_scores(estimator.fit(weighted_rows(examples, settings.positive_weight)), vectors)
 
 
-def _boosted(training: DataFrame, vectors: DataFrame, settings: BoostingSettings) -> DataFrame:
-    return with_scores(settings.estimator().fit(training), vectors)
+def _boosted(examples: Examples, vectors: DataFrame, settings: BoostingSettings) -> DataFrame:
+    (trees,) = fit_together(examples, [settings.estimator()], settings.positive_weight)
+    return with_scores(trees, vectors)
 
 
 _FAMILIES = {"linear": _linear, "forest": _forest, "boosted": _boosted}
@@ -45,6 +48,5 @@ _FAMILIES = {"linear": _linear, "forest": _forest, "boosted": _boosted}
 
 def scores_by_family(examples: Examples, vectors: DataFrame, settings: BoostingSettings) -> DataFrame:
     """The ``vectors`` scored once by each ``family``. All are trained at once, with the settings' class weight."""
-    training = weighted_rows(examples, settings.positive_weight)
-    fits = [partial(family, training, vectors, settings) for family in _FAMILIES.values()]
+    fits = [partial(family, examples, vectors, settings) for family in _FAMILIES.values()]
     return stacked(dict(zip(_FAMILIES, side_by_side(vectors.sparkSession, fits), strict=True)), "family")
