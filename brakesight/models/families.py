@@ -39,7 +39,7 @@ def _forest(examples: Examples, vectors: DataFrame, settings: BoostingSettings)
 
 
 def _boosted(examples: Examples, vectors: DataFrame, settings: BoostingSettings) -> DataFrame:
-    (trees,) = fit_together(examples, [settings.estimator()], settings.positive_weight)
+    ((trees, _),) = fit_together(examples, [settings.estimator()], settings.positive_weight)
     return with_scores(trees, vectors)
 
 
